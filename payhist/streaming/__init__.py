@@ -1,0 +1,8 @@
+"""Streaming jobs.
+
+Client histories here are bounded tables read in batch: every job needs the
+whole observed time span (the split cutoffs are fractions of it), so there is
+no unbounded source, watermark or keyed state to run.  This package is kept
+so that a streaming source can be added next to the batch ones without moving
+code.
+"""
