@@ -14,6 +14,9 @@ ordinal, would then be processed serially.  Here instead:
    small report (at most ``2 x partitions`` rows, a proven bound, so it is
    broadcast), added to the rows of each task's first run.
 
+The single pass of steps 1-2 is checkpointed, so rows and reports share one
+layout even when the input's order is not deterministic.
+
 The result equals the window function's, for every group size.
 """
 
@@ -27,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from payhist.session import checkpoint_dir
 from pyspark.sql.types import BooleanType, ByteType, IntegerType, LongType, StructField, StructType
 
 PID = "_pid"
@@ -143,9 +147,8 @@ def grouped_prefix_sums(
         vn: (F.lit(v) if isinstance(v, int) else v).cast("bigint") for vn, v in zip(value_names, values.values())
     })
     keys = [F.col(g) for g in group_cols] + _order_exprs(order)
-    # An explicit partition count keeps the range layout identical for the
-    # two readers of this exchange below (adaptive execution does not
-    # coalesce a user-sized repartition).
+    # An explicit partition count: adaptive execution keeps a user-sized
+    # repartition as it is, so task ids are range positions.
     ordered = with_vals.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
 
     in_fields = [StructField(f.name, f.dataType, True) for f in ordered.schema.fields]
@@ -156,8 +159,13 @@ def grouped_prefix_sums(
            StructField(FIRST, BooleanType(), False)]
     )
     passed = ordered.mapInArrow(_prefix_task(group_cols, value_names, out_names, out_schema), out_schema)
-    # Both readers below share one plan, so Spark reuses the single range
-    # exchange and both see the same task layout.
+    # The rows and the task reports must come from one and the same range
+    # layout.  Range bounds are sampled from the input, whose order after a
+    # shuffle is not fixed, so the pass is materialized once in the shared
+    # checkpoint folder (this also cuts the lineage: a lost executor re-reads
+    # the written pass instead of recomputing it with other bounds).
+    checkpoint_dir(spark)
+    passed = passed.checkpoint(eager=True)
     local = passed.where(F.col(KIND) == 0)
     report = passed.where(F.col(KIND) == 1).select(*group_cols, PID, FIRST, *out_names)
     w = Window.partitionBy(*group_cols).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
