@@ -8,7 +8,7 @@ attention scores held in memory (heads x L x L per client).
 Training is data-parallel: each optimizer step is one Spark job over the
 rows of one batch; tasks return gradient *sums* and counts, which the
 driver adds and divides once before the Adam update.  Each epoch's batch
-table is written sorted by batch, so a step reads only its own rows.
+table is written partitioned by batch, so a step reads only its own rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -252,31 +251,32 @@ def train(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params:
     history: list[tuple[int, int, float | None]] = []
     for epoch in range(epochs):
         table = epoch_table(epoch)
-        path = store.write_version(table.repartitionByRange("batch").sortWithinPartitions("batch"),
-                                   f"{work_base}/epoch-{epoch}")
-        rows = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n_batches = rows.agg(F.max("batch")).first()[0]
-            losses = []
-            for b in range(int(n_batches) + 1 if n_batches is not None else 0):
-                bc = spark.sparkContext.broadcast(params)
-                parts = rows.where(F.col("batch") == b).mapInArrow(_grad_task(bc, cfg, objective), GRAD_SCHEMA).collect()
-                bc.destroy()
-                items = sum(p["items"] for p in parts)
-                if items == 0:
-                    history.append((epoch, b, None))
-                    continue
-                grads: dict[str, np.ndarray] = {}
-                for p in parts:
-                    for n, v in _unpack(p["grads"]).items():
-                        grads[n] = grads[n] + v if n in grads else v
-                scale = 1.0 / (items * per_item)
-                loss = sum(p["loss"] for p in parts) * scale
-                opt.step(params, {n: g * scale for n, g in grads.items() if n in trainable})
-                history.append((epoch, b, loss))
-                losses.append(loss)
-            mean = float(np.mean(losses)) if losses else None
-            log(f"{objective} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches")
-        finally:
-            rows.unpersist()
+        # One folder per batch: a step reads its own rows and nothing else.
+        path = store.write_version(table.repartition("batch"), f"{work_base}/epoch-{epoch}", partition_by=["batch"])
+        n_batches = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+        losses = []
+        for b in range(int(n_batches) + 1 if n_batches is not None else 0):
+            part_path = f"{path}/batch={b}"
+            if not store.path_exists(spark, part_path):
+                history.append((epoch, b, None))
+                continue
+            bc = spark.sparkContext.broadcast(params)
+            rows = spark.read.parquet(part_path)
+            parts = rows.mapInArrow(_grad_task(bc, cfg, objective), GRAD_SCHEMA).collect()
+            bc.destroy()
+            items = sum(p["items"] for p in parts)
+            if items == 0:
+                history.append((epoch, b, None))
+                continue
+            grads: dict[str, np.ndarray] = {}
+            for p in parts:
+                for n, v in _unpack(p["grads"]).items():
+                    grads[n] = grads[n] + v if n in grads else v
+            scale = 1.0 / (items * per_item)
+            loss = sum(p["loss"] for p in parts) * scale
+            opt.step(params, {n: g * scale for n, g in grads.items() if n in trainable})
+            history.append((epoch, b, loss))
+            losses.append(loss)
+        mean = float(np.mean(losses)) if losses else None
+        log(f"{objective} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches")
     return params, history
