@@ -207,23 +207,29 @@ def _unpack(b: bytes) -> dict[str, np.ndarray]:
 GRAD_SCHEMA = "loss double, items long, grads binary"
 
 
-def _grad_task(bc, cfg: N.NetworkConfig, objective: str):
+def client_objective(cfg: N.NetworkConfig, objective: str):
+    """Per-batch gradient function of the client network: ``pretrain`` or ``finetune``."""
+
+    def grads(b: pa.RecordBatch, P):
+        if objective == "pretrain":
+            _, _, masked, seq_len = sample_arrays(b, cfg, "masked")
+            _, _, target, _ = sample_arrays(b, cfg, "target")
+            mask = _flat(b.column(b.schema.names.index("mask"))).astype(bool).reshape(b.num_rows, -1)
+            return N.pretrain_grads(masked, target, mask, seq_len, P, cfg)
+        x_num, x_cat, events, seq_len = sample_arrays(b, cfg)
+        label = b.column(b.schema.names.index("label")).to_numpy(zero_copy_only=False)
+        return N.finetune_grads(x_num, x_cat, events, seq_len, label, P, cfg)
+
+    return grads
+
+
+def _grad_task(bc, grad_fn):
     def run(batches):
         P = bc.value
         loss, items, acc = 0.0, 0, {}
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK):
-                b = batch.slice(start, CHUNK)
-                if objective == "pretrain":
-                    _, _, masked, seq_len = sample_arrays(b, cfg, "masked")
-                    _, _, target, _ = sample_arrays(b, cfg, "target")
-                    names = b.schema.names
-                    mask = _flat(b.column(names.index("mask"))).astype(bool).reshape(b.num_rows, -1)
-                    l, k, g = N.pretrain_grads(masked, target, mask, seq_len, P, cfg)
-                else:
-                    x_num, x_cat, events, seq_len = sample_arrays(b, cfg)
-                    label = b.column(b.schema.names.index("label")).to_numpy(zero_copy_only=False)
-                    l, k, g = N.finetune_grads(x_num, x_cat, events, seq_len, label, P, cfg)
+                l, k, g = grad_fn(batch.slice(start, CHUNK), P)
                 loss += l
                 items += k
                 for n, v in g.items():
@@ -237,17 +243,33 @@ def _grad_task(bc, cfg: N.NetworkConfig, objective: str):
 def train(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
           cfg: N.NetworkConfig, objective: str, epochs: int, lr: float, work_base: str,
           log: Callable[[str], None] = print) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
-    """Minimize the objective with Adam, one Spark job per batch.
+    """Minimize a client-network objective with Adam, one Spark job per batch.
 
-    ``epoch_table(e)`` returns the rows of epoch ``e`` with a ``batch`` column.
     ``objective`` is ``pretrain`` (masked squared error over masked
-    positions x features) or ``finetune`` (mean cross-entropy of client
-    labels).  A batch with nothing to learn from (nothing masked) is skipped.
-    Returns the weights and ``(epoch, batch, loss)`` per step.
+    positions x features; only event-encoder and reconstruction weights
+    move) or ``finetune`` (mean cross-entropy of client labels; every weight
+    but the reconstruction head moves).
     """
-    opt = N.Adam(lr)
-    trainable = set(N.pretrain_params(cfg) if objective == "pretrain" else N.finetune_params(cfg))
+    trainable = N.pretrain_params(cfg) if objective == "pretrain" else N.finetune_params(cfg)
     per_item = cfg.event_dim if objective == "pretrain" else 1
+    return train_adam(spark, epoch_table, params, client_objective(cfg, objective), trainable, per_item,
+                      epochs, lr, work_base, log, objective)
+
+
+def train_adam(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
+               grad_fn, trainable: Sequence[str], per_item: int, epochs: int, lr: float, work_base: str,
+               log: Callable[[str], None] = print, name: str = "train",
+               ) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
+    """Data-parallel Adam: for each epoch and batch, one job sums gradients over the batch's rows.
+
+    ``epoch_table(e)`` returns the rows of epoch ``e`` with a ``batch`` column;
+    ``grad_fn(arrow_batch, params)`` returns (loss sum, item count, gradient
+    sums).  The loss and gradients are divided by ``items x per_item``.  A
+    batch with no items (e.g. nothing masked) is skipped.  Returns the
+    weights and ``(epoch, batch, loss)`` per step.
+    """
+    opt = N.Adam(lr)
+    trainable = set(trainable)
     history: list[tuple[int, int, float | None]] = []
     for epoch in range(epochs):
         table = epoch_table(epoch)
@@ -262,7 +284,7 @@ def train(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params:
                 continue
             bc = spark.sparkContext.broadcast(params)
             rows = spark.read.parquet(part_path)
-            parts = rows.mapInArrow(_grad_task(bc, cfg, objective), GRAD_SCHEMA).collect()
+            parts = rows.mapInArrow(_grad_task(bc, grad_fn), GRAD_SCHEMA).collect()
             bc.destroy()
             items = sum(p["items"] for p in parts)
             if items == 0:
@@ -278,5 +300,5 @@ def train(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params:
             history.append((epoch, b, loss))
             losses.append(loss)
         mean = float(np.mean(losses)) if losses else None
-        log(f"{objective} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches")
+        log(f"{name} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches")
     return params, history
