@@ -83,23 +83,28 @@ def _prefix_task(group_cols: Sequence[str], value_cols: Sequence[str], out_names
             cont = start_of < 0
             arrays = [batch.column(i) for i in range(n_in)]
             starts = np.flatnonzero(new)
-            if first is None and carry_key is not None and len(starts):
-                first = (carry_key, carry.copy())
+            # The carried run is the task's first run and ends in this batch.
+            closes_first = first is None and carry_key is not None and len(starts) > 0
+            carried = carry.copy()
             totals_first_new = None
             for j, v in enumerate(value_cols):
                 vals = batch.column(v).to_numpy(zero_copy_only=False).astype(np.int64)
                 incl = np.cumsum(vals)
                 excl = incl - vals
                 local = np.where(cont, excl + carry[j], excl - excl[np.maximum(start_of, 0)])
-                if first is None and len(starts) > 1:
-                    # The run beginning at starts[0] ends inside this batch.
+                if closes_first:
+                    carried[j] += incl[starts[0] - 1] if starts[0] > 0 else 0
+                elif first is None and len(starts) > 1:
+                    # The task's first run begins at starts[0] and ends inside this batch.
                     if totals_first_new is None:
                         totals_first_new = np.zeros(len(value_cols), dtype=np.int64)
                     totals_first_new[j] = incl[starts[1] - 1] - excl[starts[0]]
                 last_start = start_of[-1]
                 carry[j] = carry[j] + incl[-1] if last_start < 0 else incl[-1] - excl[last_start]
                 arrays.append(pa.array(local, type=pa.int64()))
-            if totals_first_new is not None:
+            if closes_first:
+                first = (carry_key, carried)
+            elif totals_first_new is not None:
                 first = (tuple(k[starts[0]] for k in keys), totals_first_new)
             arrays.append(pa.array(np.full(n, pid, dtype=np.int32), type=pa.int32()))
             arrays.append(pa.array(np.zeros(n, dtype=np.int8), type=pa.int8()))

@@ -260,3 +260,32 @@ firsts AS (
   FROM prepared GROUP BY split, ClientID)
 SELECT split, ClientID, {_scaled_list(C.PROFILE_NUMERIC, "p.")} AS x_num FROM firsts, st
 """
+
+# Columns of the joined table in order: payment columns, then identity columns other than the id.
+_SCHEMA_CTE = """
+cols AS (
+  SELECT column_name, column_type, 1 AS src, row_number() OVER () AS k FROM (DESCRIBE SELECT * FROM transactions)
+  UNION ALL
+  SELECT column_name, column_type, 2 AS src, k FROM (
+    SELECT column_name, column_type, row_number() OVER () AS k FROM (DESCRIBE SELECT * FROM identity_info))
+  WHERE column_name <> 'TransactionID'),
+kept AS (
+  SELECT *, column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE') AS numeric
+  FROM cols WHERE column_name NOT IN ('isFraud', 'TransactionID', 'TransactionDT', 'ClientID'))
+"""
+
+NUMERIC_FEATURE_COLUMNS_SQL = f"""
+WITH {_SCHEMA_CTE}
+SELECT CAST(row_number() OVER (ORDER BY src, k) AS INTEGER) AS position, column_name FROM kept WHERE numeric
+"""
+
+CAPPED_FEATURES_SQL = f"""
+WITH {_SCHEMA_CTE},
+num AS (SELECT column_name, row_number() OVER (ORDER BY src, k) AS r FROM kept WHERE numeric),
+cat AS (SELECT column_name, row_number() OVER (ORDER BY src, k) AS r FROM kept WHERE NOT numeric),
+picked AS (
+  SELECT r AS position, column_name, 'numerical' AS kind FROM num WHERE r <= 20
+  UNION ALL SELECT (SELECT count(*) FROM num WHERE r <= 20) + r, column_name, 'categorical' FROM cat WHERE r <= 5)
+SELECT CAST(position AS INTEGER) AS position, column_name, kind FROM picked
+UNION ALL SELECT CAST((SELECT count(*) FROM picked) + 1 AS INTEGER), 'isFraud', 'label'
+"""
