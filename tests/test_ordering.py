@@ -24,7 +24,7 @@ def test_row_numbers_match_window(spark, skewed, parts):
     try:
         got = row_numbers(skewed, ["g"], ["t", "id"], "pos", num_partitions=parts)
         ref = skewed.withColumn("ref", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")) - 1)
-        j = got.join(ref, ["g", "t", "id", "v"])
+        j = got.join(ref.select("id", "ref"), "id")
         assert j.count() == 3000
         assert j.where(F.col("pos") != F.col("ref")).count() == 0
     finally:
@@ -36,11 +36,11 @@ def test_global_ordinal_and_sums(spark, skewed):
     try:
         got = row_numbers(skewed, [], ["g", "t", "id"], "ord", start=1, num_partitions=5)
         ref = skewed.withColumn("ref", F.row_number().over(Window.orderBy(F.col("g").asc_nulls_first(), "t", "id")))
-        assert got.join(ref, ["g", "t", "id", "v"]).where(F.col("ord") != F.col("ref")).count() == 0
+        assert got.join(ref.select("id", "ref"), "id").where(F.col("ord") != F.col("ref")).count() == 0
         sums = grouped_prefix_sums(skewed, ["g"], [F.col("t").desc(), "id"], {"cs": F.col("v")}, num_partitions=6)
         w = Window.partitionBy("g").orderBy(F.col("t").desc(), "id").rowsBetween(Window.unboundedPreceding, -1)
         ref2 = skewed.withColumn("ref", F.coalesce(F.sum("v").over(w), F.lit(0)))
-        assert sums.join(ref2, ["g", "t", "id", "v"]).where(F.col("cs") != F.col("ref")).count() == 0
+        assert sums.join(ref2.select("id", "ref"), "id").where(F.col("cs") != F.col("ref")).count() == 0
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
