@@ -130,19 +130,25 @@ def feature_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
-def stats_vectors(stats: DataFrame, cols: Sequence[str]) -> tuple[Column, Column]:
-    """Means and deviations of ``cols`` (in order) from a one-group stats table, as array scalars.
+def stats_scalar(stats: DataFrame, cols: Sequence[str]) -> Column:
+    """Means and deviations of ``cols`` (in order) from a one-group stats table, as one scalar.
 
-    The arrays come from one scalar subquery, run once and used as constants.
+    The value is ``struct<mean: array<double>, std: array<double>>`` from a single
+    scalar subquery: bind it once with ``withColumn`` and read ``.mean[i]`` /
+    ``.std[i]``, so the statistics are computed once and never joined.
     """
     pos = {c: i for i, c in enumerate(cols)}
     idx = F.create_map(*[x for c, i in pos.items() for x in (F.lit(c), F.lit(i))])
     packed = stats.where(F.col("column_name").isin(list(cols))).agg(
         F.array_sort(F.collect_list(F.struct(idx[F.col("column_name")].alias("i"), "mean", "std"))).alias("a"))
-    vec = packed.select(F.struct(
+    return packed.select(F.struct(
         F.transform("a", lambda e: e["mean"]).alias("mean"),
         F.transform("a", lambda e: e["std"]).alias("std"))).scalar()
-    return vec["mean"], vec["std"]
+
+
+def with_stats(df: DataFrame, stats: DataFrame, cols: Sequence[str], name: str) -> tuple[DataFrame, Column, Column]:
+    """``df`` with the statistics bound as column ``name``; returns it and the mean and deviation arrays."""
+    return df.withColumn(name, stats_scalar(stats, cols)), F.col(name)["mean"], F.col(name)["std"]
 
 
 def standardized(cols: Sequence[str], means: Column, stds: Column) -> Column:

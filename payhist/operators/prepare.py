@@ -102,11 +102,12 @@ def assign_split(df: DataFrame, cutoffs: DataFrame, time_col: str = C.TIME, name
     once and uses its values as constants, with no join and no shuffle of the
     labelled table.
     """
-    val_cut = cutoffs.select("val_cutoff").scalar()
-    test_cut = cutoffs.select("test_cutoff").scalar()
+    cut = cutoffs.select(F.struct("val_cutoff", "test_cutoff")).scalar()
     t = F.col(time_col).cast("double")
-    split = F.when(t <= val_cut, F.lit("train")).when(t <= test_cut, F.lit("val")).otherwise(F.lit("test"))
-    return df.where(F.col(time_col).isNotNull()).withColumn(name, split)
+    split = (F.when(t <= F.col("_cut.val_cutoff"), F.lit("train"))
+             .when(t <= F.col("_cut.test_cutoff"), F.lit("val")).otherwise(F.lit("test")))
+    timed = df.where(F.col(time_col).isNotNull()).withColumn("_cut", cut)
+    return timed.withColumn(name, split).drop("_cut")
 
 
 def prepare(transactions: DataFrame, identity: DataFrame) -> DataFrame:

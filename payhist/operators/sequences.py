@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payhist import columns as C
 from payhist.functions.expressions import md5_bucket, md5_u32, md5_uniform
-from payhist.operators.features import standardized, stats_vectors
+from payhist.operators.features import standardized, with_stats
 from payhist.operators.ordering import row_numbers
 from payhist.operators.prepare import latest_label
 
@@ -123,20 +123,19 @@ def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataF
     label over the whole history, even when the sequence is truncated.
     ``*_stats`` are one-group statistics tables (fitted on train by default).
     """
-    e_mean, e_std = stats_vectors(event_stats, event_cols)
-    p_mean, p_std = stats_vectors(profile_stats, num_cols)
     aggs = [first_row_profile(list(num_cols) + list(cat_cols)).alias("p")]
     has_label = C.LABEL in rows.columns
     if has_label:
         aggs.append(latest_label().alias("label"))
-    summary = rows.groupBy(*KEY).agg(*aggs)
+    summary, p_mean, p_std = with_stats(rows.groupBy(*KEY).agg(*aggs), profile_stats, num_cols, "_pst")
     x_num = F.array(*[
         ((F.coalesce(F.col("p")[c].cast("double"), F.lit(0.0)) - p_mean[i]) / p_std[i]) for i, c in enumerate(num_cols)
     ]).cast("array<float>")
     x_cat = F.array(*[md5_bucket(F.col("p")[c], buckets).cast("bigint") for c in cat_cols])
     label = F.col("label").cast("int") if has_label else F.lit(0)
     profile = summary.select(*KEY, x_num.alias("x_num"), x_cat.alias("x_cat"), label.alias("label"))
-    seqs = padded_events(truncate_history(rows, max_seq_len, keep), event_cols, e_mean, e_std, max_seq_len)
+    kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats, event_cols, "_est")
+    seqs = padded_events(kept, event_cols, e_mean, e_std, max_seq_len)
     return profile.join(seqs, KEY).select(*KEY, "x_num", "x_cat", "events", "seq_len", "label")
 
 

@@ -112,16 +112,15 @@ def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per joined, timed payment: the 20 event features standardized with train statistics."""
     rows = prepared_rows(spark, data_dir)
     stats = Fe.feature_stats(rows.where(F.col(C.SPLIT) == "train"), C.EVENT_FEATURES)
-    mean, std = Fe.stats_vectors(stats, C.EVENT_FEATURES)
-    return rows.select(C.TRANSACTION_ID, C.SPLIT, Fe.standardized(C.EVENT_FEATURES, mean, std).alias("values"))
+    bound, mean, std = Fe.with_stats(rows, stats, C.EVENT_FEATURES, "_st")
+    return bound.select(C.TRANSACTION_ID, C.SPLIT, Fe.standardized(C.EVENT_FEATURES, mean, std).alias("values"))
 
 
 def standardize_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and split: the earliest row's five profile numerics, standardized with train statistics."""
     rows = prepared_rows(spark, data_dir)
     stats = Fe.feature_stats(rows.where(F.col(C.SPLIT) == "train"), C.PROFILE_NUMERIC)
-    mean, std = Fe.stats_vectors(stats, C.PROFILE_NUMERIC)
-    prof = S.first_event_profile(rows, C.PROFILE_NUMERIC, [])
+    prof, mean, std = Fe.with_stats(S.first_event_profile(rows, C.PROFILE_NUMERIC, []), stats, C.PROFILE_NUMERIC, "_st")
     return prof.select(*S.KEY, Fe.standardized(C.PROFILE_NUMERIC, mean, std).alias("x_num"))
 
 
