@@ -128,6 +128,22 @@ def sample_arrays(batch: pa.RecordBatch, cfg: N.NetworkConfig, events_col: str =
     return x_num, x_cat, events, seq_len
 
 
+def by_length(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows ordered by sequence length, so that chunks hold sequences of similar length."""
+    lengths = batch.column(batch.schema.names.index("seq_len")).to_numpy(zero_copy_only=False)
+    return batch.take(pa.array(np.argsort(lengths, kind="stable")))
+
+
+def real_length(seq_len: np.ndarray) -> int:
+    """Positions a chunk needs: its longest real sequence (at least 1).
+
+    Padded keys are masked in attention and padded outputs are never pooled
+    or scored, so positions past every real event cannot change any real
+    output; dropping them is exact.
+    """
+    return int(max(1, seq_len.max())) if len(seq_len) else 1
+
+
 # ---- bulk passes --------------------------------------------------------------------------------------
 
 OUTPUTS = {
@@ -162,9 +178,12 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     def run(batches):
         P = bc.value
         for batch in batches:
+            batch = by_length(batch)
             for start in range(0, batch.num_rows, chunk):
                 b = batch.slice(start, chunk)
                 x_num, x_cat, events, seq_len = sample_arrays(b, cfg, events_col)
+                if kind != "reconstruct":
+                    events = events[:, : real_length(seq_len)]
                 cols = [b.column(i) for i in keep_idx]
                 if kind == "profile":
                     prof, _ = N.encode_profile(x_num, x_cat, P, cfg)
@@ -186,6 +205,22 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     return src.mapInArrow(run, out_schema)
 
 
+def project_events(rows: DataFrame, params: dict[str, np.ndarray], col: str, name: str) -> DataFrame:
+    """Adds ``name``: the event input projection ``W e + b`` of each row's event vector ``col``."""
+    W, b = params["event.input.weight"], params["event.input.bias"]
+    bc = rows.sparkSession.sparkContext.broadcast((W, b))
+    out_schema = StructType(rows.schema.fields + StructType.fromDDL(f"{name} array<double>").fields)
+
+    def run(batches):
+        Wb, bb = bc.value
+        for batch in batches:
+            e = _flat(batch.column(batch.schema.names.index(col))).reshape(batch.num_rows, Wb.shape[1])
+            cols = [batch.column(i) for i in range(batch.num_columns)] + [_list_of(e @ Wb.T + bb)]
+            yield pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(out_schema))
+
+    return rows.mapInArrow(run, out_schema)
+
+
 def _arrow_schema(schema: StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(schema)
@@ -210,15 +245,18 @@ GRAD_SCHEMA = "loss double, items long, grads binary"
 def client_objective(cfg: N.NetworkConfig, objective: str):
     """Per-batch gradient function of the client network: ``pretrain`` or ``finetune``."""
 
+    # Both losses read real positions only (masked real events, or the pooled
+    # real events), so each chunk is cut to its longest real sequence.
     def grads(b: pa.RecordBatch, P):
         if objective == "pretrain":
             _, _, masked, seq_len = sample_arrays(b, cfg, "masked")
             _, _, target, _ = sample_arrays(b, cfg, "target")
             mask = _flat(b.column(b.schema.names.index("mask"))).astype(bool).reshape(b.num_rows, -1)
-            return N.pretrain_grads(masked, target, mask, seq_len, P, cfg)
+            L = real_length(seq_len)
+            return N.pretrain_grads(masked[:, :L], target[:, :L], mask[:, :L], seq_len, P, cfg)
         x_num, x_cat, events, seq_len = sample_arrays(b, cfg)
         label = b.column(b.schema.names.index("label")).to_numpy(zero_copy_only=False)
-        return N.finetune_grads(x_num, x_cat, events, seq_len, label, P, cfg)
+        return N.finetune_grads(x_num, x_cat, events[:, : real_length(seq_len)], seq_len, label, P, cfg)
 
     return grads
 
@@ -228,6 +266,8 @@ def _grad_task(bc, grad_fn):
         P = bc.value
         loss, items, acc = 0.0, 0, {}
         for batch in batches:
+            if "seq_len" in batch.schema.names:
+                batch = by_length(batch)
             for start in range(0, batch.num_rows, CHUNK):
                 l, k, g = grad_fn(batch.slice(start, CHUNK), P)
                 loss += l

@@ -127,14 +127,29 @@ def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataF
     has_label = C.LABEL in rows.columns
     if has_label:
         aggs.append(latest_label().alias("label"))
-    summary, p_mean, p_std = with_stats(rows.groupBy(*KEY).agg(*aggs), profile_stats, num_cols, "_pst")
+    summary = rows.groupBy(*KEY).agg(*aggs)
+    if profile_stats is event_stats:
+        # One statistics table for both streams: bind one scalar and read both parts from it.
+        summary, p_mean, p_std = with_stats(summary, profile_stats, list(event_cols) + list(num_cols), "_pst")
+        off = len(event_cols)
+        p_mean = F.slice(p_mean, off + 1, len(num_cols))
+        p_std = F.slice(p_std, off + 1, len(num_cols))
+    else:
+        summary, p_mean, p_std = with_stats(summary, profile_stats, num_cols, "_pst")
     x_num = F.array(*[
         ((F.coalesce(F.col("p")[c].cast("double"), F.lit(0.0)) - p_mean[i]) / p_std[i]) for i, c in enumerate(num_cols)
     ]).cast("array<float>")
     x_cat = F.array(*[md5_bucket(F.col("p")[c], buckets).cast("bigint") for c in cat_cols])
     label = F.col("label").cast("int") if has_label else F.lit(0)
     profile = summary.select(*KEY, x_num.alias("x_num"), x_cat.alias("x_cat"), label.alias("label"))
-    kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats, event_cols, "_est")
+    if profile_stats is event_stats:
+        # Same statistics plan as the profile's, so Spark runs the subquery once.
+        kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats,
+                                         list(event_cols) + list(num_cols), "_est")
+        e_mean = F.slice(e_mean, 1, len(event_cols))
+        e_std = F.slice(e_std, 1, len(event_cols))
+    else:
+        kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats, event_cols, "_est")
     seqs = padded_events(kept, event_cols, e_mean, e_std, max_seq_len)
     return profile.join(seqs, KEY).select(*KEY, "x_num", "x_cat", "events", "seq_len", "label")
 

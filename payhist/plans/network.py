@@ -47,31 +47,24 @@ def _train_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per train client and real position: projected event features plus the position's learned row.
 
-    Runs as Spark array expressions: the 64 x 20 projection and the position
-    table come from the stored checkpoint as one-row scalar subqueries.
+    The 64 x 20 projection runs on executors over Arrow batches (weights
+    broadcast, bounded by the configuration); the position rows (at most the
+    configured 100) are a broadcast join on the position, added element-wise.
     """
     w = stored_weights(spark, data_dir)
-
-    def tensor(name: str):
-        return w.where(F.col("tensor") == name).select(F.col("values").cast("array<double>")).scalar()
-
-    d, k = CONFIG.width, CONFIG.event_dim
-    # One row per position (at most the configured 100): a bounded broadcast side.
+    params = _stored_params(spark, data_dir)
+    d = CONFIG.width
     positions = w.where(F.col("tensor") == "event.position_embedding").select(
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(CONFIG.positions - 1)),
                                  lambda p: F.slice(F.col("values").cast("array<double>"), p * d + 1, d)))
         .alias("pos", "prow"))
     samples = _train_samples(spark, data_dir)
     events = samples.select(C.CLIENT, "seq_len", F.posexplode("events").alias("pos", "e")).where(
-        F.col("pos") < F.col("seq_len"))
-    events = events.withColumns({"_W": tensor("event.input.weight"), "_b": tensor("event.input.bias")})
-    events = events.join(F.broadcast(positions), "pos")
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(d - 1)),
-        lambda j: F.aggregate(F.sequence(F.lit(0), F.lit(k - 1)), F.lit(0.0),
-                              lambda acc, i: acc + F.col("_W")[j * k + i] * F.col("e")[i].cast("double"))
-        + F.col("_b")[j] + F.col("prow")[j])
-    return events.select(C.CLIENT, F.col("pos").cast("int"), vector.alias("vector"))
+        F.col("pos") < F.col("seq_len")).select(C.CLIENT, F.col("pos").cast("int").alias("pos"), "e")
+    projected = Net.project_events(events, params, "e", "proj")
+    joined = projected.join(F.broadcast(positions), "pos")
+    vector = F.zip_with("proj", "prow", lambda a, b: a + b)
+    return joined.select(C.CLIENT, "pos", vector.alias("vector"))
 
 
 def embed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,13 @@ SEED = 42
 
 
 def fitted_stats(rows: DataFrame, by_split: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Event and profile scaling statistics: fitted on train, or (``by_split``) on the rows given."""
+    """Event and profile scaling statistics: fitted on train, or (``by_split``) on the rows given.
+
+    Both come from one aggregate over the 25 columns (one pass over the rows).
+    """
     fit_on = rows if by_split else rows.where(F.col(C.SPLIT) == "train")
-    return Fe.feature_stats(fit_on, C.EVENT_FEATURES), Fe.feature_stats(fit_on, C.PROFILE_NUMERIC)
+    stats = Fe.feature_stats(fit_on, SCALED_COLUMNS)
+    return stats, stats
 
 
 def samples_from_rows(rows: DataFrame, max_seq_len: int = C.MAX_SEQ_LEN, by_split: bool = False) -> DataFrame:
