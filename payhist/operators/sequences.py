@@ -195,3 +195,24 @@ def masked_mean_pool(vectors: Column, seq_len: Column, dim: int) -> Column:
     real = F.slice(vectors, 1, F.greatest(seq_len, F.lit(0)))
     total = F.aggregate(real, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double")))
     return F.transform(total, lambda t: t / F.greatest(seq_len, F.lit(1)).cast("double"))
+
+
+def history_skew(rows: DataFrame, top: int = 10) -> DataFrame:
+    """Per split: clients, rows, the largest history and the share of rows held by the largest ``top`` clients.
+
+    Sizes the skew the client jobs must absorb.  The top clients come from
+    ``row_number() <= top`` over per-client counts, planned as a per-task
+    limit before the shuffle.
+    """
+    groups = client_groups(rows)
+    totals = groups.groupBy(C.SPLIT).agg(
+        F.count(F.lit(1)).alias("clients"), F.sum("n").alias("rows"), F.max("n").alias("largest_client_rows"))
+    w = Window.partitionBy(C.SPLIT).orderBy(F.col("n").desc())
+    top_rows = groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).groupBy(C.SPLIT).agg(
+        F.sum("n").alias("_top"))
+    out = totals.join(top_rows, C.SPLIT)
+    return out.select(
+        C.SPLIT, F.col("clients").cast("bigint"), F.col("rows").cast("bigint"),
+        F.col("largest_client_rows").cast("bigint"),
+        (F.col("largest_client_rows") / F.col("rows")).alias("largest_share"),
+        (F.col("_top") / F.col("rows")).alias(f"top{top}_share"))

@@ -30,7 +30,8 @@ def run_preparation(spark: SparkSession, data_dir: str, out_base: str) -> str:
     Prints the row count of each split, as the job's report.
     """
     rows = prepared_rows(spark, data_dir)
-    path = store.write_splits(rows, out_base)
+    # Client-then-time order inside each file keeps row-group statistics on the key tight.
+    path = store.write_splits(rows.sortWithinPartitions(C.SPLIT, C.CLIENT, C.TIME, C.TRANSACTION_ID), out_base)
     written = spark.read.parquet(path)
     for r in P.split_sizes(written).collect():
         print(f"{r['split']} size: {r['rows']}")

@@ -132,6 +132,11 @@ def masked_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select(*S.KEY, pooled.alias("pooled"))
 
 
+def client_history_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: clients, rows, largest history, and the row shares of the largest and the ten largest clients."""
+    return S.history_skew(prepared_rows(spark, data_dir), 10)
+
+
 # ---- reference SQL -------------------------------------------------------------------------------
 
 L = C.MAX_SEQ_LEN
@@ -253,3 +258,13 @@ MASKED_MEAN_POOL_SQL = f"""
 WITH {SAMPLE_CTES}
 SELECT split, ClientID, list_transform(sums, lambda s: s / greatest(seq_len, 1)) AS pooled FROM samples
 """
+
+CLIENT_HISTORY_SKEW_SQL = f"""
+WITH {PREPARED_CTES},
+g AS (SELECT split, ClientID, count(*) AS n FROM prepared GROUP BY split, ClientID),
+r AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY n DESC) AS k FROM g)
+SELECT split, CAST(count(*) AS BIGINT) AS clients, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(max(n) AS BIGINT) AS largest_client_rows, max(n) / sum(n) AS largest_share,
+       sum(n) FILTER (WHERE k <= 10) / sum(n) AS top10_share
+FROM r GROUP BY split
+"""
