@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from payhist import columns as C
 from payhist.network import model as N
+from payhist.session import ship_package
 from payhist.sources import prepared as store
 
 CHUNK = 64
@@ -167,6 +168,7 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     if kind not in OUTPUTS:
         raise ValueError(f"unknown pass {kind!r}")
     spark = samples.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(params)
     needed = list(keep) + [c for c in ("x_num", "x_cat", events_col, "seq_len") if c in samples.columns]
     needed = list(dict.fromkeys(needed))
@@ -208,6 +210,7 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
 def project_events(rows: DataFrame, params: dict[str, np.ndarray], col: str, name: str) -> DataFrame:
     """Adds ``name``: the event input projection ``W e + b`` of each row's event vector ``col``."""
     W, b = params["event.input.weight"], params["event.input.bias"]
+    ship_package(rows.sparkSession)
     bc = rows.sparkSession.sparkContext.broadcast((W, b))
     out_schema = StructType(rows.schema.fields + StructType.fromDDL(f"{name} array<double>").fields)
 
@@ -308,6 +311,7 @@ def train_adam(spark: SparkSession, epoch_table: Callable[[int], DataFrame], par
     batch with no items (e.g. nothing masked) is skipped.  Returns the
     weights and ``(epoch, batch, loss)`` per step.
     """
+    ship_package(spark)
     opt = N.Adam(lr)
     trainable = set(trainable)
     history: list[tuple[int, int, float | None]] = []

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from payhist.session import checkpoint_dir
+from payhist.session import checkpoint_dir, ship_package
 from pyspark.sql.types import BooleanType, ByteType, IntegerType, LongType, StructField, StructType
 
 PID = "_pid"
@@ -144,6 +144,7 @@ def grouped_prefix_sums(
     whole order take consecutive places in an arbitrary order.
     """
     spark = df.sparkSession
+    ship_package(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_names = [f"_v_{i}" for i in range(len(values))]
     out_names = list(values)

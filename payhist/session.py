@@ -52,3 +52,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output."""
     return f"{checkpoint_dir(spark)}/{WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``payhist`` importable by the Python workers of this Spark context.
+
+    Jobs that run Python on executors (Arrow batch functions) refer to this
+    package's functions, which workers import by name.  The package is zipped
+    once per context and added with ``addPyFile``; Spark copies it to every
+    executor and puts it on the workers' path.  A cluster where the package
+    is already installed loses nothing but one small upload.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="payhist-pkg-")
+    target = os.path.join(folder, "payhist.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
