@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -116,15 +117,30 @@ def _ragged(mat: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), inner)
 
 
-def sample_arrays(batch: pa.RecordBatch, cfg: N.NetworkConfig, events_col: str = "events"):
+def event_matrix(col: pa.Array, width: int, pad_to: int | None = None) -> np.ndarray:
+    """list<list<float>> of event vectors -> ``(n, L, width)`` doubles, zero after each row's own events.
+
+    Rows may hold different numbers of events (unpadded sequences) or the
+    same number (padded ones).  ``L`` is ``pad_to`` when given, else the
+    longest row (at least 1).
+    """
+    n = len(col)
+    lengths = pc.list_value_length(col).to_numpy(zero_copy_only=False).astype(np.int64) if n else np.zeros(0, np.int64)
+    L = pad_to if pad_to is not None else int(max(1, lengths.max())) if n else 1
+    out = np.zeros((n, L, width), dtype=np.float64)
+    if n and lengths.sum():
+        values = _flat(col.flatten()).reshape(-1, width)
+        out[np.arange(L)[None, :] < lengths[:, None]] = values
+    return out
+
+
+def sample_arrays(batch: pa.RecordBatch, cfg: N.NetworkConfig, events_col: str = "events", pad_to: int | None = None):
     n = batch.num_rows
     names = batch.schema.names
     x_num = _flat(batch.column(names.index("x_num"))).reshape(n, cfg.n_num) if "x_num" in names else None
     x_cat = (_flat(batch.column(names.index("x_cat"))).astype(np.int64).reshape(n, len(cfg.cat_tables))
              if "x_cat" in names else None)
-    ev = _flat(batch.column(names.index(events_col)))
-    L = ev.size // max(n * cfg.event_dim, 1) if n else cfg.positions
-    events = ev.reshape(n, L, cfg.event_dim)
+    events = event_matrix(batch.column(names.index(events_col)), cfg.event_dim, pad_to)
     seq_len = batch.column(names.index("seq_len")).to_numpy(zero_copy_only=False).astype(np.int64)
     return x_num, x_cat, events, seq_len
 
@@ -156,14 +172,26 @@ OUTPUTS = {
 }
 
 
+def pass_partitions(spark: SparkSession) -> int:
+    """Tasks for a network pass: at least one per core of the cluster, and no fewer than the shuffle partitions."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.NetworkConfig, kind: str,
-                  keep: Sequence[str], events_col: str = "events", chunk: int = CHUNK) -> DataFrame:
+                  keep: Sequence[str], events_col: str = "events", chunk: int = CHUNK,
+                  partitions: int | None = None) -> DataFrame:
     """Run one network pass over every sample row; keeps ``keep`` columns and adds the pass's outputs.
 
     Kinds: ``profile`` (profile embedding), ``sequence`` (per real event
     vectors and their masked mean), ``client`` (fused embedding), ``score``
     (two logits and the class-1 probability) and ``reconstruct`` (predicted
     features at every position).
+
+    A pass costs far more per row than moving the row, while adaptive
+    execution sizes partitions by bytes and would merge the samples into a
+    few long tasks.  The rows are therefore hash-partitioned by client into
+    ``partitions`` tasks (default :func:`pass_partitions`); one row per
+    client means no partition can be skewed.
     """
     if kind not in OUTPUTS:
         raise ValueError(f"unknown pass {kind!r}")
@@ -172,7 +200,9 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     bc = spark.sparkContext.broadcast(params)
     needed = list(keep) + [c for c in ("x_num", "x_cat", events_col, "seq_len") if c in samples.columns]
     needed = list(dict.fromkeys(needed))
+    n_tasks = partitions or pass_partitions(spark)
     src = samples.select(*needed)
+    src = src.repartition(n_tasks, C.CLIENT) if C.CLIENT in needed else src.repartition(n_tasks)
     keep_schema = StructType([src.schema[c] for c in keep])
     out_schema = StructType(keep_schema.fields + StructType.fromDDL(OUTPUTS[kind]).fields)
     keep_idx = [needed.index(c) for c in keep]
@@ -183,7 +213,8 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
             batch = by_length(batch)
             for start in range(0, batch.num_rows, chunk):
                 b = batch.slice(start, chunk)
-                x_num, x_cat, events, seq_len = sample_arrays(b, cfg, events_col)
+                x_num, x_cat, events, seq_len = sample_arrays(
+                    b, cfg, events_col, cfg.positions if kind == "reconstruct" else None)
                 if kind != "reconstruct":
                     events = events[:, : real_length(seq_len)]
                 cols = [b.column(i) for i in keep_idx]

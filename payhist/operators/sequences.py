@@ -93,17 +93,25 @@ def truncate_history(rows: DataFrame, max_seq_len: int = C.MAX_SEQ_LEN, keep: st
     return kept.withColumn("pos", (kept_n - F.col("_rn")).cast("int")).drop("_rn")
 
 
-def padded_events(truncated: DataFrame, event_cols: Sequence[str], means: Column, stds: Column,
-                  max_seq_len: int = C.MAX_SEQ_LEN) -> DataFrame:
-    """Per client: an ``L x d`` float matrix in time order, zero rows appended after scaling, and ``seq_len``."""
+def event_sequences(truncated: DataFrame, event_cols: Sequence[str], means: Column, stds: Column) -> DataFrame:
+    """Per client: its kept events as standardized float vectors in time order, unpadded, and ``seq_len``.
+
+    Only real events are carried; :func:`pad_events` appends the zero rows
+    where a fixed ``L x d`` matrix is wanted.  Most histories are far shorter
+    than ``L``, so stored and transferred sequences stay proportional to the
+    real events.
+    """
     vec = standardized(event_cols, means, stds).cast("array<float>")
     per_row = truncated.select(*KEY, F.struct(F.col("pos"), vec.alias("v")).alias("e"))
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), len(event_cols))
     g = per_row.groupBy(*KEY).agg(F.array_sort(F.collect_list("e")).alias("es"))
-    seq_len = F.size("es")
-    events = F.concat(F.transform("es", lambda e: e["v"]),
-                      F.array_repeat(zeros, F.lit(max_seq_len) - seq_len))
-    return g.select(*KEY, events.alias("events"), seq_len.cast("int").alias("seq_len"))
+    return g.select(*KEY, F.transform("es", lambda e: e["v"]).alias("events"), F.size("es").cast("int").alias("seq_len"))
+
+
+def pad_events(events: Column, seq_len: Column, n_features: int, max_seq_len: int = C.MAX_SEQ_LEN) -> Column:
+    """The first ``seq_len`` event vectors followed by zero rows up to ``max_seq_len`` (zeros added after scaling)."""
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), n_features)
+    real = F.slice(events, 1, seq_len)
+    return F.concat(real, F.array_repeat(zeros, F.lit(max_seq_len) - seq_len))
 
 
 def padding_mask(seq_len: Column, max_seq_len: int = C.MAX_SEQ_LEN) -> Column:
@@ -114,7 +122,7 @@ def padding_mask(seq_len: Column, max_seq_len: int = C.MAX_SEQ_LEN) -> Column:
 def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataFrame,
                    max_seq_len: int = C.MAX_SEQ_LEN, event_cols: Sequence[str] = C.EVENT_FEATURES,
                    num_cols: Sequence[str] = C.PROFILE_NUMERIC, cat_cols: Sequence[str] = C.PROFILE_CATEGORICAL,
-                   buckets: int = C.HASH_BUCKETS, keep: str = "first") -> DataFrame:
+                   buckets: int = C.HASH_BUCKETS, keep: str = "first", padded: bool = True) -> DataFrame:
     """The model sample of every client and split.
 
     ``x_num``: standardized profile numerics of the earliest row (gaps filled
@@ -122,6 +130,8 @@ def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataF
     ``events``/``seq_len``: padded standardized history; ``label``: latest row's
     label over the whole history, even when the sequence is truncated.
     ``*_stats`` are one-group statistics tables (fitted on train by default).
+    With ``padded=False`` the events hold only the ``seq_len`` real vectors,
+    the form in which samples are stored and fed to the network.
     """
     aggs = [first_row_profile(list(num_cols) + list(cat_cols)).alias("p")]
     has_label = C.LABEL in rows.columns
@@ -150,8 +160,9 @@ def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataF
         e_std = F.slice(e_std, 1, len(event_cols))
     else:
         kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats, event_cols, "_est")
-    seqs = padded_events(kept, event_cols, e_mean, e_std, max_seq_len)
-    return profile.join(seqs, KEY).select(*KEY, "x_num", "x_cat", "events", "seq_len", "label")
+    seqs = event_sequences(kept, event_cols, e_mean, e_std)
+    events = pad_events(F.col("events"), F.col("seq_len"), len(event_cols), max_seq_len) if padded else F.col("events")
+    return profile.join(seqs, KEY).select(*KEY, "x_num", "x_cat", events.alias("events"), "seq_len", "label")
 
 
 def mask_positions(client: Column, seq_len: Column, max_seq_len: int, mask_prob: float, seed: int,

@@ -40,8 +40,8 @@ def _stored_params(spark: SparkSession, data_dir: str) -> dict:
     return params
 
 
-def _train_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_samples(spark, data_dir).where(F.col(C.SPLIT) == "train")
+def _train_samples(spark: SparkSession, data_dir: str, padded: bool = False) -> DataFrame:
+    return build_samples(spark, data_dir, padded=padded).where(F.col(C.SPLIT) == "train")
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,25 +75,28 @@ def embed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and split: contextual vectors of its real events and their mean."""
-    return Net.apply_network(build_samples(spark, data_dir), _stored_params(spark, data_dir), CONFIG, "sequence",
+    return Net.apply_network(build_samples(spark, data_dir, padded=False), _stored_params(spark, data_dir), CONFIG,
+                             "sequence",
                              [C.SPLIT, C.CLIENT, "seq_len"])
 
 
 def embed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and split: the fused 64-wide embedding."""
-    return Net.apply_network(build_samples(spark, data_dir), _stored_params(spark, data_dir), CONFIG, "client",
+    return Net.apply_network(build_samples(spark, data_dir, padded=False), _stored_params(spark, data_dir), CONFIG,
+                             "client",
                              [C.SPLIT, C.CLIENT])
 
 
 def score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and split: two logits, the fraud probability, and the label, with dropout off."""
-    return Net.apply_network(build_samples(spark, data_dir), _stored_params(spark, data_dir), CONFIG, "score",
+    return Net.apply_network(build_samples(spark, data_dir, padded=False), _stored_params(spark, data_dir), CONFIG,
+                             "score",
                              [C.SPLIT, C.CLIENT, "label"])
 
 
 def reconstruct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per masked train client: predicted features at every position, beside the mask and length."""
-    masked = S.mask_events(_train_samples(spark, data_dir), MASK_PROB, SEED, 0)
+    masked = S.mask_events(_train_samples(spark, data_dir, padded=True), MASK_PROB, SEED, 0)
     return Net.apply_network(masked, _stored_params(spark, data_dir), CONFIG, "reconstruct",
                              [C.CLIENT, "seq_len", "mask"], events_col="masked")
 
@@ -107,7 +110,7 @@ def _batches(train: DataFrame, epoch: int) -> DataFrame:
 def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = PRETRAIN_EPOCHS,
              lr: float = PRETRAIN_LR):
     """Masked-event pretraining on the train samples; returns weights and per-step losses."""
-    train = read_samples(spark, samples_base, "train")
+    train = read_samples(spark, samples_base, "train", padded=False)
 
     def epoch_table(e: int) -> DataFrame:
         masked = S.mask_events(train, MASK_PROB, SEED, e)
@@ -119,7 +122,7 @@ def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epo
 def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = FINETUNE_EPOCHS,
              lr: float = FINETUNE_LR, variant: str = "full"):
     """Fraud classification on the train samples; ``variant`` zeroes the events or the profile."""
-    train = ablate(read_samples(spark, samples_base, "train"), variant)
+    train = ablate(read_samples(spark, samples_base, "train", padded=False), variant)
 
     def epoch_table(e: int) -> DataFrame:
         return train.join(_batches(train, e), C.CLIENT)
@@ -132,8 +135,8 @@ def ablate(samples: DataFrame, variant: str) -> DataFrame:
     if variant in ("full", "no_pretraining"):
         return samples
     if variant == "profile_only":
-        zeros = F.array_repeat(F.array_repeat(F.lit(0.0).cast("float"), CONFIG.event_dim), CONFIG.positions)
-        return samples.withColumn("events", zeros)
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), CONFIG.event_dim)
+        return samples.withColumn("events", F.transform("events", lambda e: zeros))
     if variant == "events_only":
         return samples.withColumn("x_num", F.array_repeat(F.lit(0.0).cast("float"), CONFIG.n_num)).withColumn(
             "x_cat", F.array_repeat(F.lit(0).cast("bigint"), len(CONFIG.cat_tables)))
@@ -143,7 +146,7 @@ def ablate(samples: DataFrame, variant: str) -> DataFrame:
 def holdout_auc(spark: SparkSession, samples_base: str, params: dict, variant: str = "full",
                 splits=("val", "test")) -> DataFrame:
     """Exact AUC of client fraud probabilities on each holdout split."""
-    held = ablate(read_samples(spark, samples_base).where(F.col(C.SPLIT).isin(list(splits))), variant)
+    held = ablate(read_samples(spark, samples_base, padded=False).where(F.col(C.SPLIT).isin(list(splits))), variant)
     scored = Net.apply_network(held, params, CONFIG, "score", [C.SPLIT, C.CLIENT, "label"])
     aucs = M.roc_auc(scored.withColumnRenamed("label", C.LABEL), by=[C.SPLIT])
     return aucs.select(C.SPLIT, (F.col("n_pos") + F.col("n_neg")).alias("n_clients"), "auc")
@@ -152,7 +155,7 @@ def holdout_auc(spark: SparkSession, samples_base: str, params: dict, variant: s
 def masked_event_pretraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pretraining job: build and write samples, pretrain from the stored checkpoint, save the result."""
     samples_base = work_path(spark, "samples")
-    write_samples(build_samples(spark, data_dir), samples_base)
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
     start = _stored_params(spark, data_dir)
     params, _ = pretrain(spark, samples_base, start, work_path(spark, "pretrain"))
     path = Net.save_checkpoint(spark, params, CONFIG, work_path(spark, "pretrained-checkpoint"))
@@ -162,7 +165,7 @@ def masked_event_pretraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_fraud_classifier(spark: SparkSession, data_dir: str, pretrained: bool = True) -> DataFrame:
     """Whole fine-tuning job: start from the pretrained checkpoint (or the stored one), tune, report holdout AUC."""
     samples_base = work_path(spark, "samples")
-    write_samples(build_samples(spark, data_dir), samples_base)
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
     start = _stored_params(spark, data_dir)
     if pretrained:
         start, _ = pretrain(spark, samples_base, start, work_path(spark, "pretrain"))
@@ -174,7 +177,7 @@ def finetune_fraud_classifier(spark: SparkSession, data_dir: str, pretrained: bo
 def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of the full model, profile only, events only, and no pretraining - all measured."""
     samples_base = work_path(spark, "samples")
-    write_samples(build_samples(spark, data_dir), samples_base)
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
     stored = _stored_params(spark, data_dir)
     pre, _ = pretrain(spark, samples_base, stored, work_path(spark, "pretrain"))
     out = None

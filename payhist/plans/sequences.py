@@ -32,16 +32,20 @@ def fitted_stats(rows: DataFrame, by_split: bool = False) -> tuple[DataFrame, Da
     return stats, stats
 
 
-def samples_from_rows(rows: DataFrame, max_seq_len: int = C.MAX_SEQ_LEN, by_split: bool = False) -> DataFrame:
-    """Client samples of prepared rows; statistics from train, or per split with ``by_split``."""
+def samples_from_rows(rows: DataFrame, max_seq_len: int = C.MAX_SEQ_LEN, by_split: bool = False,
+                      padded: bool = True) -> DataFrame:
+    """Client samples of prepared rows; statistics from train, or per split with ``by_split``.
+
+    ``padded=False`` keeps only the real events of each sequence.
+    """
     if not by_split:
         ev, pr = fitted_stats(rows)
-        return S.client_samples(rows, ev, pr, max_seq_len)
+        return S.client_samples(rows, ev, pr, max_seq_len, padded=padded)
     parts = []
     for s in C.SPLITS:
         part = rows.where(F.col(C.SPLIT) == s)
         ev, pr = fitted_stats(part, by_split=True)
-        parts.append(S.client_samples(part, ev, pr, max_seq_len))
+        parts.append(S.client_samples(part, ev, pr, max_seq_len, padded=padded))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -49,23 +53,38 @@ def samples_from_rows(rows: DataFrame, max_seq_len: int = C.MAX_SEQ_LEN, by_spli
 
 
 def build_samples(spark: SparkSession, data_dir: str, max_seq_len: int = C.MAX_SEQ_LEN,
-                  by_split: bool = False) -> DataFrame:
+                  by_split: bool = False, padded: bool = True) -> DataFrame:
     """Client samples straight from the raw tables (not written)."""
-    return samples_from_rows(prepared_rows(spark, data_dir), max_seq_len, by_split)
+    return samples_from_rows(prepared_rows(spark, data_dir), max_seq_len, by_split, padded)
 
 
 SAMPLE_COLUMNS = [C.SPLIT, C.CLIENT, "x_num", "x_cat", "events", "seq_len", "label"]
 
 
 def write_samples(samples: DataFrame, base: str) -> str:
-    """Write the sample table partitioned by split (a new current version under ``base``)."""
-    return store.write_version(samples, base, partition_by=[C.SPLIT])
+    """Write the sample table partitioned by split (a new current version under ``base``).
+
+    Sequences are stored without their padding (only the ``seq_len`` real
+    event vectors), so the table grows with the events, not with
+    clients x ``L``; :func:`read_samples` restores the padding.
+    """
+    real = samples.withColumn("events", F.slice(F.col("events"), 1, F.col("seq_len")))
+    return store.write_version(real, base, partition_by=[C.SPLIT])
+
 
+def read_samples(spark: SparkSession, base: str, split: str | None = None, padded: bool = True,
+                 max_seq_len: int = C.MAX_SEQ_LEN) -> DataFrame:
+    """Read the current sample table (one split, or all); refuses input without the client key.
 
-def read_samples(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
-    """Read the current sample table (one split, or all); refuses input without the client key."""
-    df = store.read_split(spark, base, split)
-    return df.select(*SAMPLE_COLUMNS)
+    With ``padded`` (the default) each sequence comes back as the full
+    ``L x d`` matrix; without, only its real events are returned, which is
+    what the network passes read.
+    """
+    df = store.read_split(spark, base, split).select(*SAMPLE_COLUMNS)
+    if padded:
+        events = S.pad_events(F.col("events"), F.col("seq_len"), len(C.EVENT_FEATURES), max_seq_len)
+        df = df.withColumn("events", events)
+    return df
 
 
 def client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +128,7 @@ def padding_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sample table with train statistics, write it per split and read it back."""
     base = work_path(spark, "samples")
-    write_samples(build_samples(spark, data_dir), base)
+    write_samples(build_samples(spark, data_dir, padded=False), base)
     return read_samples(spark, base)
 
 
@@ -127,7 +146,7 @@ def shuffled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and split, the mean of its real standardized event vectors."""
-    samples = build_samples(spark, data_dir)
+    samples = build_samples(spark, data_dir, padded=False)
     pooled = S.masked_mean_pool(F.col("events"), F.col("seq_len"), len(C.EVENT_FEATURES))
     return samples.select(*S.KEY, pooled.alias("pooled"))
 

@@ -120,3 +120,17 @@ def test_adam_leaves_untouched_parameters():
     opt = N.Adam(0.1)
     opt.step(P, {"a": np.array([1.0, -1.0])})
     assert np.allclose(P["a"], [0.9, 1.1]) and np.allclose(P["b"], 1.0)
+
+
+def test_unpadded_samples_score_the_same(spark, sf_small):
+    params = Np._stored_params(spark, sf_small)
+    ragged = Np.build_samples(spark, sf_small, padded=False)
+    assert ragged.where(F.size("events") != F.col("seq_len")).count() == 0
+    scores = {}
+    for padded in (True, False):
+        samples = Np.build_samples(spark, sf_small, padded=padded)
+        out = Net.apply_network(samples, params, Np.CONFIG, "score", ["split", "ClientID"]).collect()
+        scores[padded] = {(r["split"], r["ClientID"]): (r["logit0"], r["logit1"]) for r in out}
+    assert scores[True].keys() == scores[False].keys() and len(scores[True]) > 0
+    for k, v in scores[True].items():
+        assert np.allclose(v, scores[False][k])

@@ -68,3 +68,12 @@ def test_batches_cover_every_client_once(spark, samples_base):
     b = S.shuffled_batches(train, 32, 42, (0, 1))
     assert b.count() == 2 * train.count()
     assert b.groupBy("ClientID", "epoch").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stored_samples_hold_real_events_only(spark, sf_small, samples_base):
+    from payhist.sources import prepared as store
+    stored = spark.read.parquet(store.current_version(spark, samples_base))
+    assert stored.count() > 0 and stored.where(F.size("events") != F.col("seq_len")).count() == 0
+    back = read_samples(spark, samples_base)
+    built = build_samples(spark, sf_small).select(*back.columns)
+    assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
