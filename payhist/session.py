@@ -62,12 +62,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (Arrow batch functions) refer to this
     package's functions, which workers import by name.  The package is zipped
-    once per context and added with ``addPyFile``; Spark copies it to every
-    executor and puts it on the workers' path.  A cluster where the package
-    is already installed loses nothing but one small upload.
+    in memory once per context, written under the shared checkpoint folder
+    through Hadoop's file system (local, HDFS or object store alike), and
+    added with ``addPyFile``; Spark copies it to every executor and puts it
+    on the workers' path.  A cluster where the package is already installed
+    loses nothing but one small upload.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -75,13 +77,20 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="payhist-pkg-")
-    target = os.path.join(folder, "payhist.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
+    target = f"{work_path(spark, 'package')}/payhist.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()))
     _SHIPPED.add(key)
