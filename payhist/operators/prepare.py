@@ -173,6 +173,29 @@ def client_split_overlap(prepared: DataFrame) -> DataFrame:
     return flags.groupBy("in_train", "in_val", "in_test").agg(F.count(F.lit(1)).alias("clients"))
 
 
+def repeated_rows(df: DataFrame, id_col: str = C.TRANSACTION_ID) -> DataFrame:
+    """One row, ``repeated_rows``: rows equal in every column to an earlier row (NaN counted as NULL).
+
+    Exact, without shuffling whole rows: only ``(id, 64-bit hash of the row)``
+    is grouped.  Rows whose pair is unique cannot equal another row; the few
+    rows whose pair repeats (true copies, or a hash collision) are compared
+    in full.  Every copy of a row shares its id, so a heavily repeated row
+    costs one partial count per task.
+    """
+    cols = [F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name)
+            if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name) for f in df.schema.fields]
+    rows = df.select(*cols)
+    keyed = rows.select(F.col(id_col).alias("_rid"), F.xxhash64(*rows.columns).alias("_rh"))
+    pairs = keyed.groupBy("_rid", "_rh").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    hashed = rows.withColumn("_rid", F.col(id_col)).withColumn("_rh", F.xxhash64(*rows.columns))
+    p = pairs.select(F.col("_rid").alias("_pid"), F.col("_rh").alias("_ph"))
+    same = hashed["_rid"].eqNullSafe(p["_pid"]) & (hashed["_rh"] == p["_ph"])
+    candidates = hashed.join(p, same, "left_semi").drop("_rid", "_rh")
+    in_pairs = pairs.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("n"))
+    distinct_candidates = candidates.distinct().agg(F.count(F.lit(1)).alias("d"))
+    return in_pairs.select((F.col("n") - distinct_candidates.scalar()).cast("bigint").alias("repeated_rows"))
+
+
 def source_check(raw_transactions: DataFrame, raw_identity: DataFrame, id_col: str = C.TRANSACTION_ID,
                  time_col: str = C.TIME) -> DataFrame:
     """Input report before preparation, one ``(check_name, value)`` row per check.
@@ -192,13 +215,7 @@ def source_check(raw_transactions: DataFrame, raw_identity: DataFrame, id_col: s
         nan_cells(raw_transactions).alias("tx_nan"),
     )
     id_nan = raw_identity.agg(nan_cells(raw_identity).alias("id_nan"))
-    # Rows equal in every column: group on all columns (NaN grouped like
-    # NULL), counting groups.  Partial aggregation keeps repeats map-side.
-    distinct_rows = raw_transactions.select(
-        *[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
-          if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
-          for f in raw_transactions.schema.fields]
-    ).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    repeats = repeated_rows(raw_transactions, id_col)
     multi = (
         raw_identity.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("k"))
         .agg(F.count_if(F.col("k") >= 2).alias("multi_identity_ids"))
@@ -213,7 +230,7 @@ def source_check(raw_transactions: DataFrame, raw_identity: DataFrame, id_col: s
     # single exchange instead of joining the rows together.
     checks = [
         check("rows", tx_stats, F.col("rows")),
-        check("repeated_rows", tx_stats, F.col("rows") - distinct_rows.scalar()),
+        check("repeated_rows", tx_stats, F.lit(repeats.scalar())),
         check("missing_time", tx_stats, F.col("missing_time")),
         check("nan_values", tx_stats, F.col("tx_nan") + id_nan.scalar()),
         check("multi_identity_ids", multi, F.col("multi_identity_ids")),

@@ -121,3 +121,26 @@ def test_epoch_loss_skips_missing(spark):
                                "run string, epoch int, batch int, items int, loss double")
     r = M.epoch_loss(df).first()
     assert r["batches"] == 2 and r["loss"] == 2.0
+
+
+def test_repeated_rows_equal_brute_force(spark):
+    nan = float("nan")
+    # Invented rows: exact copies, NaN beside NULL (counted as equal), a NULL id, and two
+    # different rows of one id whose 64-bit hashes are equal because the hash skips NULLs.
+    rows = [
+        (1, None, 5.0), (1, 5.0, None),
+        (2, 1.0, 2.0), (2, 1.0, 2.0), (2, 1.0, 2.0),
+        (3, nan, 4.0), (3, None, 4.0),
+        (4, 1.0, 1.0), (4, 1.0, 2.0),
+        (None, 7.0, 7.0), (None, 7.0, 7.0),
+        (5, None, None),
+    ]
+    df = spark.createDataFrame(rows, "TransactionID long, a double, b double")
+    a = df.where(F.col("TransactionID") == 1).select(F.xxhash64("TransactionID", "a", "b").alias("h")).distinct()
+    assert a.count() == 1
+    seen, want = set(), 0
+    for r in rows:
+        key = tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r)
+        want += key in seen
+        seen.add(key)
+    assert P.repeated_rows(df).first()["repeated_rows"] == want == 4
