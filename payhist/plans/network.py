@@ -103,29 +103,33 @@ def reconstruct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- training jobs --------------------------------------------------------------------------------
 
-def _batches(train: DataFrame, epoch: int) -> DataFrame:
-    return S.shuffled_batches(train.select(C.CLIENT), BATCH_SIZE, SEED, (epoch,)).select(C.CLIENT, "batch")
+def _batches(train: DataFrame, epoch: int, batch_size: int = BATCH_SIZE) -> DataFrame:
+    return S.shuffled_batches(train.select(C.CLIENT), batch_size, SEED, (epoch,)).select(C.CLIENT, "batch")
 
 
 def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = PRETRAIN_EPOCHS,
-             lr: float = PRETRAIN_LR):
-    """Masked-event pretraining on the train samples; returns weights and per-step losses."""
+             lr: float = PRETRAIN_LR, batch_size: int = BATCH_SIZE):
+    """Masked-event pretraining on the train samples; returns weights and per-step losses.
+
+    ``batch_size`` is the number of clients per optimizer step (about that
+    many; batches come from a hash).
+    """
     train = read_samples(spark, samples_base, "train", padded=False)
 
     def epoch_table(e: int) -> DataFrame:
         masked = S.mask_events(train, MASK_PROB, SEED, e)
-        return masked.join(_batches(train, e), C.CLIENT)
+        return masked.join(_batches(train, e, batch_size), C.CLIENT)
 
     return Net.train(spark, epoch_table, dict(start), CONFIG, "pretrain", epochs, lr, work)
 
 
 def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = FINETUNE_EPOCHS,
-             lr: float = FINETUNE_LR, variant: str = "full"):
+             lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE):
     """Fraud classification on the train samples; ``variant`` zeroes the events or the profile."""
     train = ablate(read_samples(spark, samples_base, "train", padded=False), variant)
 
     def epoch_table(e: int) -> DataFrame:
-        return train.join(_batches(train, e), C.CLIENT)
+        return train.join(_batches(train, e, batch_size), C.CLIENT)
 
     return Net.train(spark, epoch_table, dict(start), CONFIG, "finetune", epochs, lr, work)
 

@@ -77,3 +77,10 @@ def test_stored_samples_hold_real_events_only(spark, sf_small, samples_base):
     back = read_samples(spark, samples_base)
     built = build_samples(spark, sf_small).select(*back.columns)
     assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
+
+
+def test_batch_size_sets_the_steps(spark, sf_small, samples_base):
+    start = Np._stored_params(spark, sf_small)
+    _, history = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
+                             batch_size=10**6)
+    assert [(e, b) for e, b, _ in history] == [(0, 0)]
