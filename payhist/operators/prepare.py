@@ -165,6 +165,21 @@ def split_client_fraud_summary(prepared: DataFrame) -> DataFrame:
     )
 
 
+def key_collisions(keyed: DataFrame, key_cols: Sequence[str] = C.KEY_PARTS, name: str = C.CLIENT) -> DataFrame:
+    """Client keys that more than one distinct tuple of filled key parts renders to.
+
+    The key joins its parts with a separator, so a part that holds the
+    separator can make two different tuples render alike and merge two
+    clients.  Returns ``name, key_tuples, rows`` for every such key.  Both
+    steps are aggregates combined map-side, so a dominant client costs one
+    partial row per task.
+    """
+    per_tuple = keyed.groupBy(name, *key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_tuple.groupBy(name).agg(
+        F.count(F.lit(1)).alias("key_tuples"), F.sum("_n").cast("bigint").alias("rows"))
+    return per_key.where(F.col("key_tuples") >= 2).select(name, F.col("key_tuples").cast("bigint"), "rows")
+
+
 def client_split_overlap(prepared: DataFrame) -> DataFrame:
     """How many clients occur in each combination of splits."""
     flags = prepared.groupBy(C.CLIENT).agg(

@@ -94,6 +94,21 @@ def score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
                              [C.SPLIT, C.CLIENT, "label"])
 
 
+def score_clients_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC per split of the stored checkpoint's client fraud scores, with the client count.
+
+    The starting point that pretraining and fine-tuning must improve on.
+    Clients are ranked by the logit margin ``logit1 - logit0``, a strictly
+    increasing function of the fraud probability, so ties are exactly those
+    of the probability's ranking without rounding in ``exp``.
+    """
+    scored = score_clients(spark, data_dir)
+    margin = scored.select(C.SPLIT, (F.col("logit1") - F.col("logit0")).alias("score"),
+                           F.col("label").alias(C.LABEL))
+    aucs = M.roc_auc(margin, by=[C.SPLIT])
+    return aucs.select(C.SPLIT, (F.col("n_pos") + F.col("n_neg")).alias("n_clients"), "auc")
+
+
 def reconstruct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per masked train client: predicted features at every position, beside the mask and length."""
     masked = S.mask_events(_train_samples(spark, data_dir, padded=True), MASK_PROB, SEED, 0)

@@ -99,6 +99,27 @@ SELECT TransactionID, {CLIENT_KEY} AS ClientID FROM f
 """
 
 
+def client_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo client keys shared by different filled key-part tuples, with the tuple and row counts.
+
+    Measures how often the separator-joined key merges clients that differ
+    in their card, address or mail-domain attributes.
+    """
+    keyed = P.add_client_key(P.fill_key_parts(tables.transactions(spark, data_dir)))
+    return P.key_collisions(keyed)
+
+
+CLIENT_KEY_COLLISIONS_SQL = f"""
+WITH tx AS ({TX_CLEAN}), f AS (SELECT TransactionID, {FILLED_PARTS} FROM tx),
+k AS (SELECT *, {CLIENT_KEY} AS ClientID FROM f),
+g AS (SELECT ClientID, f_card1, f_card2, f_card3, f_card4, f_card5, f_card6, f_addr1, f_addr2, f_P_emaildomain,
+             count(*) AS n
+      FROM k GROUP BY ClientID, f_card1, f_card2, f_card3, f_card4, f_card5, f_card6, f_addr1, f_addr2, f_P_emaildomain)
+SELECT ClientID, CAST(count(*) AS BIGINT) AS key_tuples, CAST(sum(n) AS BIGINT) AS rows
+FROM g GROUP BY ClientID HAVING count(*) >= 2
+"""
+
+
 def time_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The val and test cutoffs at 70% and 85% of the time span."""
     return P.time_cutoffs(tables.transactions(spark, data_dir))

@@ -144,3 +144,19 @@ def test_repeated_rows_equal_brute_force(spark):
         want += key in seen
         seen.add(key)
     assert P.repeated_rows(df).first()["repeated_rows"] == want == 4
+
+
+def test_key_collisions_find_a_separator_inside_a_part(spark):
+    schema = ("TransactionID long, card1 long, card2 double, card3 double, card4 string, card5 double, "
+              "card6 string, addr1 double, addr2 double, P_emaildomain string")
+    # Invented payments: kind "credit" with a missing region (filled -1) renders like kind "credit-" in region 1.
+    rows = [
+        (1, 10, 1.0, 2.0, "visa", 3.0, "credit", None, 87.0, "a.example"),
+        (2, 10, 1.0, 2.0, "visa", 3.0, "credit-", 1.0, 87.0, "a.example"),
+        (3, 10, 1.0, 2.0, "visa", 3.0, "credit-", 1.0, 87.0, "a.example"),
+        (4, 11, 1.0, 2.0, "visa", 3.0, "debit", 5.0, 87.0, None),
+        (5, 11, 1.0, 2.0, "visa", 3.0, "debit", 5.0, 87.0, None),
+    ]
+    keyed = P.add_client_key(P.fill_key_parts(spark.createDataFrame(rows, schema)))
+    got = [tuple(r) for r in P.key_collisions(keyed).collect()]
+    assert got == [("10-1.0-2.0-visa-3.0-credit--1.0-87.0-a.example", 2, 3)]

@@ -134,3 +134,23 @@ def test_unpadded_samples_score_the_same(spark, sf_small):
     assert scores[True].keys() == scores[False].keys() and len(scores[True]) > 0
     for k, v in scores[True].items():
         assert np.allclose(v, scores[False][k])
+
+
+def _auc(scores, labels):
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    if not pos or not neg:
+        return None
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_score_clients_auc_equals_brute_force(spark, sf_small):
+    scored = Np.score_clients(spark, sf_small).collect()
+    got = {r["split"]: r for r in Np.score_clients_auc(spark, sf_small).collect()}
+    assert set(got) == {r["split"] for r in scored}
+    for split, r in got.items():
+        rows = [x for x in scored if x["split"] == split]
+        want = _auc([x["logit1"] - x["logit0"] for x in rows], [x["label"] for x in rows])
+        assert r["n_clients"] == len(rows)
+        assert (r["auc"] is None and want is None) or abs(r["auc"] - want) < 1e-12
