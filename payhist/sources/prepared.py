@@ -40,7 +40,9 @@ def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = (), fm
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    log = df.sparkSession.createDataFrame([(version, time.time_ns())], "version string, written_ns long")
+    # One log row built from literals: the entry is planned and written in the JVM, with no Python worker.
+    log = df.sparkSession.range(1).select(
+        F.lit(version).alias("version"), F.lit(time.time_ns()).cast("long").alias("written_ns"))
     log.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{VERSIONS}")
     return path
 
