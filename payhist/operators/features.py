@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType, StructType
 from payhist import columns as C
 from payhist.functions.expressions import md5_bucket
 from payhist.operators.ordering import row_numbers
+from payhist.sources.literals import literal_frame
 
 
 def numeric_columns(schema: StructType, exclude: Sequence[str] = C.NON_FEATURES,
@@ -40,7 +41,7 @@ def capped_columns(schema: StructType, n_num: int = 20, n_cat: int = 5) -> tuple
 
 def column_list_frame(spark, rows: list[tuple], ddl: str) -> DataFrame:
     """A column listing (one row per chosen column) as a DataFrame."""
-    return spark.createDataFrame(rows, ddl)
+    return literal_frame(spark, rows, ddl)
 
 
 def feature_matrix(df: DataFrame, cols: Sequence[str], label: str = C.LABEL, fill: float = -1.0,

@@ -28,6 +28,7 @@ from payhist import columns as C
 from payhist.network import model as N
 from payhist.session import ship_package
 from payhist.sources import prepared as store
+from payhist.sources.literals import literal_frame
 
 CHUNK = 64
 
@@ -36,7 +37,7 @@ CHUNK = 64
 
 def expected_frame(spark: SparkSession, cfg: N.NetworkConfig) -> DataFrame:
     rows = [(name, list(shape)) for name, shape in cfg.shapes().items()]
-    return spark.createDataFrame(rows, "tensor string, expected_shape array<int>")
+    return literal_frame(spark, rows, "tensor string, expected_shape array<int>")
 
 
 def checkpoint_report(weights: DataFrame, cfg: N.NetworkConfig) -> DataFrame:
@@ -83,7 +84,7 @@ def save_checkpoint(spark: SparkSession, params: dict[str, np.ndarray], cfg: N.N
     """Write the weights (tensor, shape, values) and, beside them, the configuration as JSON."""
     path = store.write_version(checkpoint_frame(spark, params, cfg), base)
     conf = {k: (list(map(list, v)) if k == "cat_tables" else v) for k, v in cfg.__dict__.items() if k != "extra"}
-    spark.createDataFrame([(json.dumps(conf),)], "config string").coalesce(1).write.mode(
+    literal_frame(spark, [(json.dumps(conf),)], "config string").coalesce(1).write.mode(
         "errorifexists").json(path + "-config")
     return path
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from payhist import columns as C
 from payhist.functions.expressions import render_key_part
+from payhist.sources.literals import literal_frame
 
 
 def join_identity(transactions: DataFrame, identity: DataFrame, on: str = C.TRANSACTION_ID) -> DataFrame:
@@ -119,7 +120,7 @@ def prepare(transactions: DataFrame, identity: DataFrame) -> DataFrame:
 
 def split_frame(spark: SparkSession, splits: Sequence[str] = C.SPLITS, name: str = C.SPLIT) -> DataFrame:
     """The fixed list of split names, used to report empty splits as zeros."""
-    return spark.createDataFrame([(s,) for s in splits], f"{name} string")
+    return literal_frame(spark, [(s,) for s in splits], f"{name} string")
 
 
 def split_sizes(prepared: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from payhist.operators import sequences as S
 from payhist.plans.sequences import MASK_PROB, SEED, build_samples, read_samples, write_samples
 from payhist.session import work_path
 from payhist.sources import tables
+from payhist.sources.literals import literal_frame
 
 CONFIG = N.NetworkConfig()
 PRETRAIN_EPOCHS = 2
@@ -207,6 +208,6 @@ def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
         # Each variant's result is a one-row table; collect it so the next
         # variant does not recompute this one's scoring.
         row = auc.collect()
-        part = spark.createDataFrame(row if row else [(variant, None)], "variant string, val_auc double")
+        part = literal_frame(spark, row if row else [(variant, None)], "variant string, val_auc double")
         out = part if out is None else out.unionByName(part)
     return out

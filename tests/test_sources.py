@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payhist.sources import prepared as store
 from payhist.sources import tables
+from payhist.sources.literals import literal_frame
 
 
 def test_nan_read_as_null(spark):
@@ -49,3 +50,15 @@ def test_csv_scan_reads_gaps_as_null(spark):
     assert rows[2]["TransactionAmt"] is None and rows[2]["card4"] is None
     assert rows[3]["TransactionAmt"] is None
     assert math.isclose(rows[1]["TransactionAmt"], 2.5)
+
+
+def test_literal_frame_equals_created_frame(spark):
+    rows = [("a", [1, 2], 0.5), ("b", [], None), (None, None, float("inf"))]
+    ddl = "name string, shape array<int>, x double"
+    got = literal_frame(spark, rows, ddl)
+    want = spark.createDataFrame(rows, ddl)
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert got.collect() == want.collect()
+    empty = literal_frame(spark, [], "split string")
+    assert empty.columns == ["split"] and empty.count() == 0
+    assert "Scan" not in got._jdf.queryExecution().executedPlan().toString()
