@@ -9,6 +9,8 @@ Training is data-parallel: each optimizer step is one Spark job over the
 rows of one batch; tasks return gradient *sums* and counts, which the
 driver adds and divides once before the Adam update.  Each epoch's batch
 table is written partitioned by batch, so a step reads only its own rows.
+For client tables with too many batches for one job per step, per-epoch
+weight averaging runs one job per epoch instead (``sync="epoch"``).
 """
 
 from __future__ import annotations
@@ -296,53 +298,147 @@ def client_objective(cfg: N.NetworkConfig, objective: str):
     return grads
 
 
+def _add_gradient_sums(batch: pa.RecordBatch, grad_fn, P, acc: dict[str, np.ndarray]) -> tuple[float, int]:
+    """Add one Arrow batch's gradient sums to ``acc`` (chunks of ``CHUNK`` clients); returns its loss sum and items."""
+    if "seq_len" in batch.schema.names:
+        batch = by_length(batch)
+    loss, items = 0.0, 0
+    for start in range(0, batch.num_rows, CHUNK):
+        l, k, g = grad_fn(batch.slice(start, CHUNK), P)
+        loss += l
+        items += k
+        for n, v in g.items():
+            acc[n] = acc[n] + v if n in acc else v
+    return loss, items
+
+
 def _grad_task(bc, grad_fn):
     def run(batches):
         P = bc.value
         loss, items, acc = 0.0, 0, {}
         for batch in batches:
-            if "seq_len" in batch.schema.names:
-                batch = by_length(batch)
-            for start in range(0, batch.num_rows, CHUNK):
-                l, k, g = grad_fn(batch.slice(start, CHUNK), P)
-                loss += l
-                items += k
-                for n, v in g.items():
-                    acc[n] = acc[n] + v if n in acc else v
+            l, k = _add_gradient_sums(batch, grad_fn, P, acc)
+            loss += l
+            items += k
         if items or acc:
             yield pa.RecordBatch.from_pydict({"loss": [loss], "items": [items], "grads": [_pack(acc)]})
 
     return run
 
 
+LOCAL_SCHEMA = "kind string, tensor string, idx long, value double, weight long"
+_LOCAL_ARROW = pa.schema([("kind", pa.string()), ("tensor", pa.string()), ("idx", pa.int64()),
+                          ("value", pa.float64()), ("weight", pa.int64())])
+
+
+def _local_rows(kind: str, tensor: str | None, idx: np.ndarray, value: np.ndarray, weight: np.ndarray):
+    n = len(idx)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([kind] * n, pa.string()), pa.array([tensor] * n, pa.string()), pa.array(idx, pa.int64()),
+         pa.array(value, pa.float64(), from_pandas=True), pa.array(weight, pa.int64())], schema=_LOCAL_ARROW)
+
+
+def _local_adam_task(bc, grad_fn, trainable: Sequence[str], per_item: int, lr: float):
+    """Adam over the batches of one task, in batch order, from the broadcast weights.
+
+    Input rows arrive sorted by ``batch``; rows of one batch may span Arrow
+    batches and are gathered before the step.  Emits one ``loss`` row per
+    batch (``idx`` = batch, ``weight`` = items) and, when a step was taken,
+    one ``param`` row per trainable number (``weight`` = items trained on).
+    """
+    names = sorted(trainable)
+
+    def run(batches):
+        P = {n: np.array(v, dtype=np.float64, copy=True) for n, v in bc.value.items()}
+        opt = N.Adam(lr)
+        ids, losses, counts = [], [], []
+
+        def step(parts: list[pa.RecordBatch], batch_id: int) -> None:
+            acc: dict[str, np.ndarray] = {}
+            loss, items = 0.0, 0
+            for part in parts:
+                l, k = _add_gradient_sums(part, grad_fn, P, acc)
+                loss += l
+                items += k
+            ids.append(batch_id)
+            counts.append(items)
+            if items == 0:
+                losses.append(np.nan)
+                return
+            scale = 1.0 / (items * per_item)
+            opt.step(P, {n: g * scale for n, g in acc.items() if n in trainable})
+            losses.append(loss * scale)
+
+        pending: list[pa.RecordBatch] = []
+        current = None
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            b = rb.column(rb.schema.names.index("batch")).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(b[1:] != b[:-1]) + 1
+            for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(b)]):
+                if current is not None and b[s] != current:
+                    step(pending, int(current))
+                    pending = []
+                current = b[s]
+                pending.append(rb.slice(int(s), int(e - s)))
+        if pending:
+            step(pending, int(current))
+        if not ids:
+            return
+        yield _local_rows("loss", None, np.asarray(ids), np.asarray(losses), np.asarray(counts))
+        trained = int(sum(counts))
+        if trained:
+            for n in names:
+                flat = P[n].ravel()
+                yield _local_rows("param", n, np.arange(flat.size), flat, np.full(flat.size, trained))
+
+    return run
+
+
 def train(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
           cfg: N.NetworkConfig, objective: str, epochs: int, lr: float, work_base: str,
-          log: Callable[[str], None] = print) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
-    """Minimize a client-network objective with Adam, one Spark job per batch.
+          log: Callable[[str], None] = print, sync: str = "step", tasks: int | None = None,
+          ) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
+    """Minimize a client-network objective with Adam.
 
     ``objective`` is ``pretrain`` (masked squared error over masked
     positions x features; only event-encoder and reconstruction weights
     move) or ``finetune`` (mean cross-entropy of client labels; every weight
-    but the reconstruction head moves).
+    but the reconstruction head moves).  ``sync`` chooses synchronous steps
+    (one Spark job per batch) or per-epoch weight averaging; see
+    :func:`train_adam`.
     """
     trainable = N.pretrain_params(cfg) if objective == "pretrain" else N.finetune_params(cfg)
     per_item = cfg.event_dim if objective == "pretrain" else 1
     return train_adam(spark, epoch_table, params, client_objective(cfg, objective), trainable, per_item,
-                      epochs, lr, work_base, log, objective)
+                      epochs, lr, work_base, log, objective, sync=sync, tasks=tasks)
 
 
 def train_adam(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
                grad_fn, trainable: Sequence[str], per_item: int, epochs: int, lr: float, work_base: str,
-               log: Callable[[str], None] = print, name: str = "train",
+               log: Callable[[str], None] = print, name: str = "train", sync: str = "step",
+               tasks: int | None = None,
                ) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
-    """Data-parallel Adam: for each epoch and batch, one job sums gradients over the batch's rows.
+    """Data-parallel Adam over the batches of each epoch.
 
     ``epoch_table(e)`` returns the rows of epoch ``e`` with a ``batch`` column;
     ``grad_fn(arrow_batch, params)`` returns (loss sum, item count, gradient
     sums).  The loss and gradients are divided by ``items x per_item``.  A
     batch with no items (e.g. nothing masked) is skipped.  Returns the
-    weights and ``(epoch, batch, loss)`` per step.
+    weights and ``(epoch, batch, loss)`` per batch.
+
+    ``sync="step"`` (the default) is synchronous Adam: one Spark job per
+    batch sums that batch's gradients on executors and the driver takes the
+    step, exactly as single-process training would.  Wall time grows with
+    the number of batches.  ``sync="epoch"`` is for client tables too large
+    for that: see :func:`train_adam_averaged`.
     """
+    if sync == "epoch":
+        return train_adam_averaged(spark, epoch_table, params, grad_fn, trainable, per_item, epochs, lr, work_base,
+                                   log, name, tasks)
+    if sync != "step":
+        raise ValueError(f"sync must be 'step' or 'epoch', not {sync!r}")
     ship_package(spark)
     opt = N.Adam(lr)
     trainable = set(trainable)
@@ -378,3 +474,54 @@ def train_adam(spark: SparkSession, epoch_table: Callable[[int], DataFrame], par
         mean = float(np.mean(losses)) if losses else None
         log(f"{name} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches")
     return params, history
+
+
+def train_adam_averaged(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
+                        grad_fn, trainable: Sequence[str], per_item: int, epochs: int, lr: float, work_base: str,
+                        log: Callable[[str], None] = print, name: str = "train", tasks: int | None = None,
+                        ) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float | None]]]:
+    """Adam with per-epoch weight averaging: one Spark job per epoch, whatever the number of batches.
+
+    Each epoch's rows are hash-partitioned by batch into ``tasks`` tasks
+    (default: the context's parallelism) and sorted by batch within each.
+    Every task starts from the broadcast weights with fresh optimizer state
+    and takes one Adam step per batch it holds, in batch order.  The task
+    outputs (trainable weights and per-batch losses) are written under
+    ``work_base``, so a lost executor costs a retried task rather than the
+    epoch, and the new weights are the average of the tasks' weights,
+    weighted by the items each trained on, computed by a grouped aggregate
+    whose result is bounded by the network's size.  With one task this is
+    the synchronous loop; with many it trades exact synchronous steps for
+    ``tasks`` times fewer sequential steps.
+    """
+    ship_package(spark)
+    trainable = set(trainable)
+    tasks = int(tasks or spark.sparkContext.defaultParallelism)
+    history: list[tuple[int, int, float | None]] = []
+    for epoch in range(epochs):
+        bc = spark.sparkContext.broadcast(params)
+        rows = epoch_table(epoch).repartition(tasks, "batch").sortWithinPartitions("batch")
+        local = rows.mapInArrow(_local_adam_task(bc, grad_fn, trainable, per_item, lr), LOCAL_SCHEMA)
+        path = store.write_version(local, f"{work_base}/epoch-{epoch}-local")
+        bc.destroy()
+        out = spark.read.parquet(path)
+        averaged = (
+            out.where(F.col("kind") == "param").groupBy("tensor", "idx")
+            .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("v"))
+            .groupBy("tensor").agg(F.array_sort(F.collect_list(F.struct("idx", "v"))).alias("vals"))
+        )
+        params = dict(params)
+        for r in averaged.collect():
+            values = np.array([x["v"] for x in r["vals"]], dtype=np.float64)
+            params[r["tensor"]] = values.reshape(np.shape(params[r["tensor"]]))
+        # One loss row per batch, as many as the synchronous loop's history.
+        steps = out.where(F.col("kind") == "loss").select("idx", "value", "weight").orderBy("idx").collect()
+        losses = []
+        for r in steps:
+            loss = None if r["weight"] == 0 or r["value"] is None else float(r["value"])
+            history.append((epoch, int(r["idx"]), loss))
+            if loss is not None:
+                losses.append(loss)
+        mean = float(np.mean(losses)) if losses else None
+        log(f"{name} epoch {epoch}: mean batch loss {mean} over {len(losses)} batches, averaged over {tasks} tasks")
+    return params, history

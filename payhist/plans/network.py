@@ -124,11 +124,13 @@ def _batches(train: DataFrame, epoch: int, batch_size: int = BATCH_SIZE) -> Data
 
 
 def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = PRETRAIN_EPOCHS,
-             lr: float = PRETRAIN_LR, batch_size: int = BATCH_SIZE):
+             lr: float = PRETRAIN_LR, batch_size: int = BATCH_SIZE, sync: str = "step", tasks: int | None = None):
     """Masked-event pretraining on the train samples; returns weights and per-step losses.
 
     ``batch_size`` is the number of clients per optimizer step (about that
-    many; batches come from a hash).
+    many; batches come from a hash).  ``sync="epoch"`` averages per-task
+    weights once per epoch instead of one synchronous job per step, for
+    client tables with very many batches.
     """
     train = read_samples(spark, samples_base, "train", padded=False)
 
@@ -136,18 +138,22 @@ def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epo
         masked = S.mask_events(train, MASK_PROB, SEED, e)
         return masked.join(_batches(train, e, batch_size), C.CLIENT)
 
-    return Net.train(spark, epoch_table, dict(start), CONFIG, "pretrain", epochs, lr, work)
+    return Net.train(spark, epoch_table, dict(start), CONFIG, "pretrain", epochs, lr, work, sync=sync, tasks=tasks)
 
 
 def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = FINETUNE_EPOCHS,
-             lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE):
-    """Fraud classification on the train samples; ``variant`` zeroes the events or the profile."""
+             lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE, sync: str = "step",
+             tasks: int | None = None):
+    """Fraud classification on the train samples; ``variant`` zeroes the events or the profile.
+
+    ``sync`` and ``tasks`` choose the training loop as for :func:`pretrain`.
+    """
     train = ablate(read_samples(spark, samples_base, "train", padded=False), variant)
 
     def epoch_table(e: int) -> DataFrame:
         return train.join(_batches(train, e, batch_size), C.CLIENT)
 
-    return Net.train(spark, epoch_table, dict(start), CONFIG, "finetune", epochs, lr, work)
+    return Net.train(spark, epoch_table, dict(start), CONFIG, "finetune", epochs, lr, work, sync=sync, tasks=tasks)
 
 
 def ablate(samples: DataFrame, variant: str) -> DataFrame:

@@ -84,3 +84,33 @@ def test_batch_size_sets_the_steps(spark, sf_small, samples_base):
     _, history = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
                              batch_size=10**6)
     assert [(e, b) for e, b, _ in history] == [(0, 0)]
+
+
+def test_epoch_averaging_with_one_task_is_synchronous_adam(spark, sf_small, samples_base):
+    start = Np._stored_params(spark, sf_small)
+    step, step_hist = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1)
+    avg, avg_hist = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
+                                sync="epoch", tasks=1)
+    want = {b: loss for _, b, loss in step_hist if loss is not None}
+    got = {b: loss for _, b, loss in avg_hist if loss is not None}
+    assert len(want) > 1 and sorted(got) == sorted(want)
+    assert np.allclose([got[b] for b in sorted(got)], [want[b] for b in sorted(want)], rtol=1e-9, atol=1e-12)
+    for name in start:
+        assert np.allclose(avg[name], step[name], rtol=1e-6, atol=1e-9), name
+
+
+def test_epoch_averaging_over_tasks_trains_each_batch_once(spark, sf_small, samples_base):
+    start = Np._stored_params(spark, sf_small)
+    params, history = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
+                                  sync="epoch", tasks=3)
+    trainable = set(N.finetune_params(Np.CONFIG))
+    for name in start:
+        assert np.all(np.isfinite(params[name])), name
+        if name not in trainable:
+            assert np.array_equal(params[name], start[name]), name
+    assert any(not np.array_equal(params[n], start[n]) for n in trainable)
+    batches = [b for _, b, _ in history]
+    assert len(batches) == len(set(batches)) > 1
+    assert all(loss is not None and np.isfinite(loss) for _, _, loss in history)
+    with pytest.raises(ValueError):
+        Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1, sync="never")
