@@ -236,7 +236,8 @@ def source_check(raw_transactions: DataFrame, raw_identity: DataFrame, id_col: s
         raw_identity.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("k"))
         .agg(F.count_if(F.col("k") >= 2).alias("multi_identity_ids"))
     )
-    tx_ids = raw_transactions.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    # An anti join keeps each identity row at most once, so the ids need no distinct first.
+    tx_ids = raw_transactions.select(id_col).where(F.col(id_col).isNotNull())
     orphans = raw_identity.join(tx_ids, id_col, "left_anti").agg(F.count(F.lit(1)).alias("orphan_identity_rows"))
 
     def check(name: str, df: DataFrame, value) -> DataFrame:
