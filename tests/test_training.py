@@ -114,3 +114,18 @@ def test_epoch_averaging_over_tasks_trains_each_batch_once(spark, sf_small, samp
     assert all(loss is not None and np.isfinite(loss) for _, _, loss in history)
     with pytest.raises(ValueError):
         Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1, sync="never")
+
+
+def test_epoch_averaged_pretraining_with_one_task_is_synchronous_adam(spark, sf_small, samples_base):
+    start = Np._stored_params(spark, sf_small)
+    step, step_hist = Np.pretrain(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-pretrain-"), epochs=1)
+    avg, avg_hist = Np.pretrain(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-pretrain-"), epochs=1,
+                                sync="epoch", tasks=1)
+    want = {b: loss for _, b, loss in step_hist if loss is not None}
+    got = {b: loss for _, b, loss in avg_hist if loss is not None}
+    assert len(want) > 1 and sorted(got) == sorted(want)
+    assert np.allclose([got[b] for b in sorted(got)], [want[b] for b in sorted(want)], rtol=1e-9, atol=1e-12)
+    for name in start:
+        assert np.allclose(avg[name], step[name], rtol=1e-6, atol=1e-9), name
+        if name.startswith(("profile.", "fusion.", "classifier.")):
+            assert np.array_equal(avg[name], start[name]), name
