@@ -117,7 +117,7 @@ def _paragraph_items(docs: DataFrame, units: DataFrame, hashes: DataFrame) -> Da
                         items.append(np.unique(values).view(np.int64))
                 yield pd.DataFrame({"node": pd.Series(hashes, dtype="int64"), "items": items})
 
-    return docs.join(narrow(written(chosen, "paragraphs")), "node").mapInPandas(run, "node long, items array<long>")
+    return docs.join(narrow(written(chosen, "paragraphs"), 50_000), "node").mapInPandas(run, "node long, items array<long>")
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if "removed_words" in docs.columns:
         raise ValueError("the documents already have a column removed_words")
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
-    found = narrow(written(repeated_units(texts), "repeats").withColumnRenamed("node", "_node"))
+    found = narrow(written(repeated_units(texts), "repeats").withColumnRenamed("node", "_node"), 50_000)
 
     @F.pandas_udf("text string, removed_words int")
     def cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payhist.llm.components import connected_components
-from payhist.llm.tables import written
+from payhist.llm.tables import narrow, written
 
-#: Rounds that compare a member of a bucket with one leader only, before all open pairs are compared.
-STAR_ROUNDS = 3
+#: Sets, and numbers in them, that one side of a comparison holds at most.
+BLOCK_SETS, BLOCK_ITEMS = 1_000, 2_000_000
+#: Columns of the incidence matrices that are multiplied at once.
+COLUMNS = 4_096
 
 
 def colliding(buckets: DataFrame) -> DataFrame:
@@ -20,65 +24,90 @@ def colliding(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared.select("key"), "key")
 
 
+def common_items(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of ``a`` with every set of ``b``."""
+    rows = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in [*a, *b]])
+    values, columns = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    left = rows < len(a)
+    # Only what both sides have can be common.
+    both = np.zeros(len(values), dtype=np.int8)
+    both[columns[left]] |= 1
+    both[columns[~left]] |= 2
+    kept = both[columns] == 3
+    rows, columns = rows[kept], (np.cumsum(both == 3) - 1)[columns[kept]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    out = np.zeros((len(a), len(b)), dtype=np.float32)
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        part = slice(*np.searchsorted(columns, [start, start + COLUMNS]))
+        table = np.zeros((len(a) + len(b), COLUMNS), dtype=np.float32)
+        table[rows[part], columns[part] - start] = 1
+        out += table[:len(a)] @ table[len(a):].T
+    return out
+
+
+def _linked(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For the clusters of one group, each linked node with the smallest node that it reaches there."""
+    nodes, lows = [], []
+    for _, rows in frame.groupby("cluster").indices.items():
+        node, side = frame["node"].to_numpy()[rows], frame["side"].to_numpy()[rows]
+        sets = [np.asarray(s) for s in frame["items"].iloc[rows]]
+        # Within one block every set is on both sides.
+        first = np.flatnonzero(side <= 1)
+        second = np.flatnonzero(side != 1)
+        if not len(first) or not len(second):
+            continue
+        size = np.array([len(s) for s in sets])
+        common = common_items([sets[i] for i in first], [sets[i] for i in second])
+        a, b = np.nonzero((100 * common >= percent * (size[first][:, None] + size[second] - common))
+                          & (node[first][:, None] != node[second]))
+        a, b, low = first[a], second[b], np.arange(len(node))
+        order = np.argsort(node, kind="stable")
+        rank = np.empty(len(node), dtype=np.int64)
+        rank[order] = low
+        low = rank.copy()
+        while True:
+            before = low.copy()
+            np.minimum.at(low, a, low[b])
+            np.minimum.at(low, b, low[a])
+            if (low == before).all():
+                break
+        moved = low != rank
+        nodes.append(node[moved])
+        lows.append(node[order[low[moved]]])
+    return pd.DataFrame({"a": np.concatenate(nodes) if nodes else [], "b": np.concatenate(lows) if lows else []})
+
+
 def similar_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int = 75) -> DataFrame:
     """``node, component`` of all nodes that a chain of similar sets links; nodes without links have no row.
 
     ``members`` (``key, node``) holds the colliding rows of all buckets.
     ``load_sets`` takes a table of ``node`` and returns ``node, items`` with each
-    node's whole set as distinct numbers.  Two nodes that share a bucket are
-    linked if ``100 * intersection >= percent * union``.
+    node's whole set as distinct numbers.  Two nodes are linked if
+    ``100 * intersection >= percent * union``.
 
-    A bucket of n near-equal sets needs n comparisons, not n squared: a few
-    rounds compare each node with the smallest node of a bucket only, and what
-    is linked counts as one from then on.  Then every pair that shares a bucket
-    and is still in two components is compared, so no link that could join two
-    components is left out.
+    Nodes that chains of buckets join form a cluster.  Every two sets of a cluster
+    are compared, large clusters in blocks that go to different tasks, so no link is
+    missed because a pair met in no bucket, and no table of pairs is built: a
+    block returns at most one row for each of its nodes.
     """
-    spark = members.sparkSession
-    members = written(members.distinct(), "bucket-members")
-    sets = written(load_sets(members.select("node").distinct()), "sets")
-    links = tested = None
-    components = None
-    for turn in range(STAR_ROUNDS + 1):
-        now = members if components is None else members.join(components, "node", "left")
-        now = now.select("key", "node", (F.col("node") if components is None
-                                         else F.coalesce("component", "node")).alias("component"))
-        open_keys = now.groupBy("key").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"),
-            F.min(F.struct("node", "component")).alias("lead")).where("lo < hi").select("key", "lead")
-        now = now.join(open_keys, "key")
-        if turn < STAR_ROUNDS:
-            pairs = (now.where(F.col("component") != F.col("lead.component"))
-                     .groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
-        else:
-            other = now.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = (now.select("key", F.col("node").alias("a"), "component").join(other, "key")
-                     .where("a < b AND component != other").select("a", "b").distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        if turn < STAR_ROUNDS:
-            # Of its buckets' leaders, each node takes the one that it meets most often.
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
-        found = written(_compare(pairs, sets, percent), "compared")
-        new = found.where("linked").select("a", "b")
-        tested = found.select("a", "b") if tested is None else tested.union(found.select("a", "b"))
-        if new.isEmpty():
-            if turn < STAR_ROUNDS and not found.isEmpty():
-                continue
-            if turn == STAR_ROUNDS:
-                break
-            continue
-        links = new if links is None else links.union(new)
-        components = written(connected_components(links), "components")
-    if components is None:
-        return members.select("node", F.col("node").alias("component")).limit(0)
-    return components
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, linked`` for each pair, on the whole sets."""
-    a = sets.select(F.col("node").alias("a"), F.col("items").alias("items_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("items").alias("items_b"))
-    both = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.join(b, "b").join(a, "a").select(
-        "a", "b", (100 * both >= percent * (F.size("items_a") + F.size("items_b") - both)).alias("linked"))
+    leads = members.groupBy("key").agg(F.min("node").alias("lead"))
+    chains = members.join(leads, "key").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    clusters = written(connected_components(chains).withColumnRenamed("component", "cluster"), "clusters")
+    sets = written(load_sets(clusters.select("node")).join(clusters, "node"), "sets")
+    sizes = written(sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.size("items")).alias("items")).select(
+        "cluster", "items",
+        F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("items") / BLOCK_ITEMS)).cast("int").alias("blocks")),
+        "cluster-sizes")
+    groups = 1 + (sizes.agg(F.sum("items")).first()[0] or 0) // BLOCK_ITEMS
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # A set meets its own block once and every other block once.
+    dealt = (sets.join(narrow(sizes.drop("items")), "cluster").withColumn("own", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
+             .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(
+                 F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")))))
+    node = sets.schema["node"].dataType.simpleString()
+    links = dealt.select("group", "cluster", "node", "side", "items").groupBy("group").applyInPandas(
+        lambda frame: _linked(frame, percent), f"a {node}, b {node}")
+    return written(connected_components(links), "components")
