@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payhist.llm.sampling import fold, labelled_sample
-from payhist.llm.tables import narrow, written
+from payhist.llm.tables import narrow, others, written
 from payhist.llm.words import chunks
 from payhist.session import ship_package
 
@@ -159,7 +159,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     ``score`` is the cosine to the nearest centroid.  Texts that are null or have
     no letter get ``und``, score 0, and are not accepted; nor are texts whose
-    score is far below what documents of the predicted language have.
+    score is far below what documents of the predicted language have.  Columns
+    that have one of the three names are replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -168,7 +169,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts.tolist())
 
-    return docs.withColumn("_found", predict(text_col)).select(*docs.columns, "_found.*")
+    return docs.withColumn("_found", predict(text_col)).select(
+        *others(docs, "lang_pred", "score", "accepted"), "_found.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from payhist.llm.near_documents import half_keys
 from payhist.llm.similar import colliding, similar_components
-from payhist.llm.tables import narrow, written
+from payhist.llm.tables import narrow, others, written
 from payhist.llm.words import Words, hash_words, run_hashes, shingles
 from payhist.session import ship_package
 
@@ -117,7 +117,7 @@ def _paragraph_items(docs: DataFrame, units: DataFrame, hashes: DataFrame) -> Da
                         items.append(np.unique(values).view(np.int64))
                 yield pd.DataFrame({"node": pd.Series(hashes, dtype="int64"), "items": items})
 
-    return docs.join(narrow(written(chosen, "paragraphs"), 50_000), "node").mapInPandas(run, "node long, items array<long>")
+    return docs.join(narrow(written(chosen, "paragraphs")), "node").mapInPandas(run, "node long, items array<long>")
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
@@ -146,23 +146,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     0.75 of their 5-word shingles, sentences if their words are equal.  Short
     repeated lines, and repeats within one document, stay.  Null and empty
     texts stay as they are, with 0 words cut.  Ids must be unique and not null;
-    all other columns pass through.
+    all other columns pass through, but for one named ``removed_words``.
     """
     ship_package(docs.sparkSession)
-    if "removed_words" in docs.columns:
-        raise ValueError("the documents already have a column removed_words")
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
-    found = narrow(written(repeated_units(texts), "repeats").withColumnRenamed("node", "_node"), 50_000)
+    found = written(repeated_units(texts), "repeats").toDF("_node", "_repeats")
 
     @F.pandas_udf("text string, removed_words int")
     def cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(_cut(text.tolist(), repeats.tolist()), columns=["text", "removed_words"])
 
     joined = docs.join(found, F.col(id_col) == F.col("_node"), "left")
-    done = joined.withColumn("_cut", F.when(F.col("repeats").isNotNull(), cut(F.col(text_col), F.col("repeats"))))
+    done = joined.withColumn("_cut", F.when(F.col("_repeats").isNotNull(), cut(F.col(text_col), F.col("_repeats"))))
     return done.select(*[
         F.when(F.col("_cut").isNull(), F.col(c)).otherwise(F.col("_cut.text")).alias(c) if c == text_col else F.col(c)
-        for c in docs.columns], F.coalesce("_cut.removed_words", F.lit(0)).alias("removed_words"))
+        for c in others(docs, "removed_words")], F.coalesce("_cut.removed_words", F.lit(0)).alias("removed_words"))
 
 
 def _cut(texts: list, repeats: list) -> list[tuple]:

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payhist.llm.markup import RAW, Element, parse, pieces
-from payhist.llm.tables import narrow, written
+from payhist.llm.markup import BLOCKS, RAW, Element, parse, pieces
+from payhist.llm.tables import narrow, others, written
 from payhist.session import ship_package
 
 #: Hosts that a task holds before it passes on their wrappers, and groups that first merge a host's wrappers.
@@ -159,7 +159,8 @@ def article_region(wrapper: Part) -> Region:
     template: set[tuple[str, ...]] = set()
 
     def constants(p: Part, below: tuple[str, ...]) -> None:
-        if p.text and p.pages >= max(TEMPLATE_PAGES, 0.9 * wrapper.pages):
+        # Words marked within a sentence are the article's, even if all pages have them.
+        if p.text and p.key.split(" ")[0] in BLOCKS and p.pages >= max(TEMPLATE_PAGES, 0.9 * wrapper.pages):
             template.add(below)
         for q in p.parts:
             constants(q, below + (q.key,))
@@ -266,7 +267,8 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     scripts, styles and reader comments.  Character references are decoded, white
     space is one blank, and blocks are joined by one.  A null or empty page, or one
     without an article, has an empty text.  Pages without a host share one
-    wrapper; a page that does not fit its wrapper is judged by itself.
+    wrapper; a page that does not fit its wrapper is judged by itself.  Columns that
+    are named ``text`` or ``n_chars`` are replaced.
     """
     ship_package(pages.sparkSession)
 
@@ -281,9 +283,10 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
     hosted = pages.withColumn("_host", host(url_col))
     regions = narrow(written(site_regions(hosted.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))),
-                             "site-regions"), 20_000).withColumnRenamed("host", "_site")
+                             "site-regions"), 20_000).toDF("_site", "_region")
     joined = hosted.join(regions, F.col("_host") == F.col("_site"), "left")
-    return (joined.withColumn("text", article(html_col, "region")).select(*pages.columns, "text")
+    return (joined.withColumn("text", article(html_col, "_region")).select(
+        *others(pages, "text", "n_chars"), "text")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -11,6 +11,11 @@ from payhist.session import work_path
 BROADCAST_ROWS = 500_000
 
 
+def others(df: DataFrame, *names: str) -> list[str]:
+    """The columns of ``df`` aside from ``names``, which an operator sets anew; case does not count."""
+    return [c for c in df.columns if c.lower() not in names]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

@@ -44,6 +44,7 @@ def _distinct_share(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray
 
 def document_statistics(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     """A row of statistics for each whole text, for groups of texts in order; all finite, also for empty and null texts."""
+    yield _statistics(next(hash_words([""])))[:0]
     for w in hash_words(texts):
         yield _statistics(w)
 
@@ -95,7 +96,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     id_type = docs.schema[id_col].dataType.simpleString()
     found = sample.mapInPandas(measure, f"id {id_type}, label int, row array<double>").toPandas().sort_values("id")
-    width = len(next(document_statistics([""]))[0])
+    width = next(document_statistics([])).shape[1]
     return fit_trees(np.array(found["row"].tolist()).reshape(len(found), width), found["label"].to_numpy(dtype=float))
 
 
