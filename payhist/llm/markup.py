@@ -13,12 +13,14 @@ _NUMBER = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title".split())
+_RAW_END = {name: re.compile(f"</{name}", re.I) for name in RAW}
 BLOCKS = frozenset("""address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tbody td tfoot th thead tr
     ul""".split())
 #: Elements that end an open paragraph, and those that end an open element of their own kind.
 _ENDS_PARAGRAPH = BLOCKS - {"br", "td", "th", "tr", "tbody", "thead", "tfoot", "option"}
 _ENDS_SAME = frozenset("li option tr td th dd dt".split())
+_ENDS_OTHERS = _ENDS_PARAGRAPH | _ENDS_SAME
 #: Elements that keep such an end from reaching further out.
 _LIMITS = frozenset("ul ol dl table select article section div body button".split())
 #: Depth of the tree; elements further in become neighbours.
@@ -35,6 +37,8 @@ class Element:
 
 def _key(name: str, rest: str) -> str:
     marks = [next(filter(None, m.groups()[1:]), "") for m in _MARK.finditer(rest)] if "=" in rest else []
+    if not marks:
+        return name
     return " ".join([name, *_NUMBER.sub("0", " ".join(marks)).lower().split()])
 
 
@@ -50,26 +54,27 @@ def parse(page: str) -> Element:
         if not m:
             return root
         at = m.end()
-        name = m["name"]
+        end, name, rest = m.groups()
         if not name:
             continue
         name = name.lower()
-        if m["end"]:
+        if end:
             for i in range(len(open_elements) - 1, 0, -1):
                 if open_elements[i].name == name:
                     del open_elements[i:]
                     break
             continue
-        _close(open_elements, name)
-        element = Element(name, _key(name, m["rest"]))
+        if name in _ENDS_OTHERS:
+            _close(open_elements, name)
+        element = Element(name, _key(name, rest))
         open_elements[-1].children.append(element)
         if name in RAW:
-            stop = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
+            stop = _RAW_END[name].search(page, at)
             inside = page[at:stop.start() if stop else len(page)]
             element.children.append(html.unescape(inside) if name in ("title", "textarea") else inside)
             at = page.find(">", stop.end()) + 1 if stop else len(page)
             at = at or len(page)
-        elif name not in VOID and not m["rest"].endswith("/") and len(open_elements) < DEEPEST:
+        elif name not in VOID and not rest.endswith("/") and len(open_elements) < DEEPEST:
             open_elements.append(element)
 
 

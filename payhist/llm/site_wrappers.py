@@ -248,10 +248,10 @@ def site_regions(pages: DataFrame) -> DataFrame:
         yield pd.DataFrame({"host": list(held), "wrapper": [pickle.dumps(w) for w in held.values()]})
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": frame["host"][:1], "wrapper": [pickle.dumps(_merge(frame["wrapper"].tolist()))]})
+        return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [pickle.dumps(_merge(frame["wrapper"].tolist()))]})
 
     def settle(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": frame["host"][:1],
+        return pd.DataFrame({"host": [frame["host"].iloc[0]],
                              "region": [pickle.dumps(article_region(_merge(frame["wrapper"].tolist())))]})
 
     found = pages.mapInPandas(infer, "host string, wrapper binary").withColumn(

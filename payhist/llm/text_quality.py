@@ -92,7 +92,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = np.concatenate([*document_statistics(frame["text"].tolist())])
-            yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "row": list(rows)})
+            yield pd.DataFrame({"id": frame["id"].tolist(), "label": frame["label"].tolist(), "row": list(rows)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     found = sample.mapInPandas(measure, f"id {id_type}, label int, row array<double>").toPandas().sort_values("id")
