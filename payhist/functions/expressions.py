@@ -37,21 +37,33 @@ def md5_uniform(*parts: Column, sep: str = "|") -> Column:
 def render_key_part(c: Column, dtype: DataType) -> Column:
     """Text of one client key part.
 
-    Integers print as digits; whole doubles print with one decimal
-    (``194.0``, ``-1.0``) at any magnitude Spark can hold exactly; other doubles
-    use Spark's own shortest rendering; text is copied unchanged.
+    Integers print as digits; doubles print in their shortest plain decimal form
+    with at least one decimal (``194.0``, ``0.0001``, ``1000000000000000.0``);
+    text is copied unchanged.
     """
     if isinstance(dtype, StringType):
         return c
     if isinstance(dtype, IntegralType):
         return c.cast("string")
     if isinstance(dtype, (DoubleType, FloatType)):
-        d = c.cast("double")
-        whole = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))
-        return F.when(whole, F.concat(d.cast("bigint").cast("string"), F.lit(".0"))).otherwise(d.cast("string"))
+        return plain_decimal(c.cast("double").cast("string"))
     return c.cast("string")
 
 
+def plain_decimal(text: Column) -> Column:
+    """A number's text without an exponent: ``1.25E-4`` becomes ``0.000125``; text without one stays."""
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, power = F.regexp_extract(text, form, 1), F.regexp_extract(text, form, 4).try_cast("int")
+    # Java writes a bare power of ten with a zero after the point, which is no digit of the number.
+    decimals = F.regexp_replace(F.regexp_extract(text, form, 3), "0+$", "")
+    digits = F.concat(F.regexp_extract(text, form, 2), decimals)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    after = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.when(after == "", "0").otherwise(after))
+    return F.when(F.contains(text, F.lit("E")), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
 def class1_probability(logit0: Column, logit1: Column) -> Column:
     """Softmax probability of class 1 from two logits, without overflow."""
     m = F.greatest(logit0, logit1)

@@ -98,15 +98,10 @@ def score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_clients_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC per split of the stored checkpoint's client fraud scores, with the client count.
 
-    The starting point that pretraining and fine-tuning must improve on.
-    Clients are ranked by the logit margin ``logit1 - logit0``, a strictly
-    increasing function of the fraud probability, so ties are exactly those
-    of the probability's ranking without rounding in ``exp``.
+    The starting point that pretraining and fine-tuning must improve on, ranked
+    by fraud probability as theirs is.
     """
-    scored = score_clients(spark, data_dir)
-    margin = scored.select(C.SPLIT, (F.col("logit1") - F.col("logit0")).alias("score"),
-                           F.col("label").alias(C.LABEL))
-    aucs = M.roc_auc(margin, by=[C.SPLIT])
+    aucs = M.roc_auc(score_clients(spark, data_dir).withColumnRenamed("label", C.LABEL), by=[C.SPLIT])
     return aucs.select(C.SPLIT, (F.col("n_pos") + F.col("n_neg")).alias("n_clients"), "auc")
 
 
@@ -124,13 +119,13 @@ def _batches(train: DataFrame, epoch: int, batch_size: int = BATCH_SIZE) -> Data
 
 
 def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = PRETRAIN_EPOCHS,
-             lr: float = PRETRAIN_LR, batch_size: int = BATCH_SIZE, sync: str = "step", tasks: int | None = None):
+             lr: float = PRETRAIN_LR, batch_size: int = BATCH_SIZE, sync: str = "epoch", tasks: int | None = None):
     """Masked-event pretraining on the train samples; returns weights and per-step losses.
 
     ``batch_size`` is the number of clients per optimizer step (about that
-    many; batches come from a hash).  ``sync="epoch"`` averages per-task
-    weights once per epoch instead of one synchronous job per step, for
-    client tables with very many batches.
+    many; batches come from a hash).  By default an epoch is one Spark job
+    whose tasks' weights are averaged; ``sync="step"`` runs one synchronous job
+    per batch, whose number grows with the clients.
     """
     train = read_samples(spark, samples_base, "train", padded=False)
 
@@ -142,7 +137,7 @@ def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epo
 
 
 def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = FINETUNE_EPOCHS,
-             lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE, sync: str = "step",
+             lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE, sync: str = "epoch",
              tasks: int | None = None):
     """Fraud classification on the train samples; ``variant`` zeroes the events or the profile.
 
@@ -171,11 +166,13 @@ def ablate(samples: DataFrame, variant: str) -> DataFrame:
 
 def holdout_auc(spark: SparkSession, samples_base: str, params: dict, variant: str = "full",
                 splits=("val", "test")) -> DataFrame:
-    """Exact AUC of client fraud probabilities on each holdout split."""
+    """Exact AUC of client fraud probabilities on each holdout split; a split without clients has 0 of them and no AUC."""
     held = ablate(read_samples(spark, samples_base, padded=False).where(F.col(C.SPLIT).isin(list(splits))), variant)
     scored = Net.apply_network(held, params, CONFIG, "score", [C.SPLIT, C.CLIENT, "label"])
     aucs = M.roc_auc(scored.withColumnRenamed("label", C.LABEL), by=[C.SPLIT])
-    return aucs.select(C.SPLIT, (F.col("n_pos") + F.col("n_neg")).alias("n_clients"), "auc")
+    names = literal_frame(spark, [(s,) for s in splits], f"{C.SPLIT} string")
+    return names.join(aucs, C.SPLIT, "left").select(
+        C.SPLIT, F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_clients"), "auc")
 
 
 def masked_event_pretraining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +197,22 @@ def finetune_fraud_classifier(spark: SparkSession, data_dir: str, pretrained: bo
     return holdout_auc(spark, samples_base, params)
 
 
+def finetune_fraud_classifier_averaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC of two fine-tunings from the same pretrained weights: one steps batch by batch, one averages weights each epoch.
+
+    The difference is what the cheaper averaging costs on the same test clients.
+    """
+    samples_base = work_path(spark, "samples")
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
+    start, _ = pretrain(spark, samples_base, _stored_params(spark, data_dir), work_path(spark, "pretrain"))
+    rows = []
+    for name, sync, tasks in (("batch", "step", None), ("epoch", "epoch", max(2, spark.sparkContext.defaultParallelism))):
+        params, _ = finetune(spark, samples_base, start, work_path(spark, f"finetune-{name}"), sync=sync, tasks=tasks)
+        held = holdout_auc(spark, samples_base, params, splits=("test",)).first()
+        rows.append((name, held["n_clients"], held["auc"]))
+    return literal_frame(spark, rows, "sync string, n_clients bigint, test_auc double")
+
+
 def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of the full model, profile only, events only, and no pretraining - all measured."""
     samples_base = work_path(spark, "samples")

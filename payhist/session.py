@@ -14,23 +14,25 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "payhist-work"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "payhist") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "payhist") -> SparkSession:
     """Build (or get) a session with AQE on and the UI off.
 
     On a cluster, pass the cluster's master and leave ``spark.checkpoint.dir``
-    to the cluster configuration.
+    to the cluster configuration.  The number of shuffle partitions stays as
+    configured unless it is given.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

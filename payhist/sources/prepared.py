@@ -84,14 +84,6 @@ def read_split(spark: SparkSession, base: str, split: str | None = None,
     return df
 
 
-def require_columns(df: DataFrame, required: Sequence[str] = (C.CLIENT,)) -> DataFrame:
-    """Refuse a table that lacks a required column (by default the client key)."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"input lacks column(s) {missing}; run the preparation job first")
-    return df
-
-
 def write_results_csv(df: DataFrame, base: str) -> str:
     """Write a small results table (one row per model) as one CSV file with a header."""
     return write_version(df.coalesce(1), base, fmt="csv", options={"header": "true"})

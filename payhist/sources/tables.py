@@ -8,13 +8,12 @@ filter pushdown still reach the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from payhist.functions.expressions import nan_to_null
+from payhist.sources.prepared import path_exists
 
 TRANSACTIONS = "transactions"
 IDENTITY = "identity_info"
@@ -38,18 +37,15 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _require(path: str) -> None:
-    # Local paths are checked up front so a missing input fails with its name;
-    # remote paths fail in Spark's own listing with the same effect.
-    if "://" not in path or path.startswith("file:"):
-        local = path.replace("file://", "")
-        if not os.path.exists(local):
-            raise FileNotFoundError(f"input table not found: {path}")
+def _require(spark: SparkSession, path: str) -> None:
+    """Fail with the name of a missing input, looked up where Spark would read it."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input table not found: {path}")
 
 
 def parquet_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read one Parquet table; a missing table is an error."""
-    _require(path)
+    _require(spark, path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -63,7 +59,7 @@ def csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
     data, and a column holding a token such as ``NA`` would be inferred as text.
     Empty fields are missing values.
     """
-    _require(path)
+    _require(spark, path)
     reader = spark.read.option("header", True).option("nullValue", null_value).option("nanValue", "NaN")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return nan_as_null(reader.csv(path))

@@ -88,7 +88,8 @@ def test_batch_size_sets_the_steps(spark, sf_small, samples_base):
 
 def test_epoch_averaging_with_one_task_is_synchronous_adam(spark, sf_small, samples_base):
     start = Np._stored_params(spark, sf_small)
-    step, step_hist = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1)
+    step, step_hist = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
+                                  sync="step")
     avg, avg_hist = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=1,
                                 sync="epoch", tasks=1)
     want = {b: loss for _, b, loss in step_hist if loss is not None}
