@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from payhist.session import ship_package
 
 #: Characters of text whose new words are merged together, and words that a task remembers.
-CHUNK_CHARS = 1 << 23
-REMEMBERED_WORDS = 400_000
+CHUNK_CHARS = 1 << 22
+REMEMBERED_WORDS = 200_000
 #: Control characters that Python's str.split takes for white space and Unicode does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _GAPS = regex.compile(r"\p{White_Space}+")

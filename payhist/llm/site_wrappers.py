@@ -245,7 +245,8 @@ def site_regions(pages: DataFrame) -> DataFrame:
                 if len(held) >= HELD_HOSTS:
                     yield pd.DataFrame({"host": list(held), "wrapper": [pickle.dumps(w) for w in held.values()]})
                     held = {}
-        yield pd.DataFrame({"host": list(held), "wrapper": [pickle.dumps(w) for w in held.values()]})
+        if held:
+            yield pd.DataFrame({"host": list(held), "wrapper": [pickle.dumps(w) for w in held.values()]})
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [pickle.dumps(_merge(frame["wrapper"].tolist()))]})
@@ -274,7 +275,7 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
     @F.pandas_udf("string")
     def host(urls: pd.Series) -> pd.Series:
-        return urls.map(host_of)
+        return pd.Series([host_of(u) for u in urls], dtype=object)
 
     @F.pandas_udf("string")
     def article(texts: pd.Series, regions: pd.Series) -> pd.Series:
