@@ -119,7 +119,7 @@ def test_epoch_averaging_over_tasks_trains_each_batch_once(spark, sf_small, samp
 
 def test_epoch_averaged_pretraining_with_one_task_is_synchronous_adam(spark, sf_small, samples_base):
     start = Np._stored_params(spark, sf_small)
-    step, step_hist = Np.pretrain(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-pretrain-"), epochs=1)
+    step, step_hist = Np.pretrain(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-pretrain-"), epochs=1, sync="step")
     avg, avg_hist = Np.pretrain(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-pretrain-"), epochs=1,
                                 sync="epoch", tasks=1)
     want = {b: loss for _, b, loss in step_hist if loss is not None}
