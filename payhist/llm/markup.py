@@ -111,3 +111,27 @@ def pieces(element: Element, skip=lambda e: e.name in RAW and e.name != "textare
 
     walk(element)
     return out
+
+
+def text_lines(page: str) -> list[str]:
+    """The text of a page, one line for each block, without scripts, styles and titles.
+
+    Reads the tags in one pass and builds no tree, for callers that need no structure.
+    """
+    lines, line, at = [], [], 0
+    while m := _TOKEN.search(page, at):
+        if m.start() > at:
+            line.append(page[at:m.start()])
+        at = m.end()
+        name = (m["name"] or "").lower()
+        if name in BLOCKS:
+            lines.append(line)
+            line = []
+        elif name in RAW and not m["end"]:
+            stop = _RAW_END[name].search(page, at)
+            if name == "textarea":
+                line.append(page[at:stop.start() if stop else len(page)])
+            at = (page.find(">", stop.end()) + 1 if stop else 0) or len(page)
+    lines.append([*line, page[at:]])
+    texts = (" ".join("".join(html.unescape(t) if "&" in t else t for t in line).split()) for line in lines if line)
+    return [text for text in texts if text]

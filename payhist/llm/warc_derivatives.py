@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payhist.llm.markup import parse, pieces
+from payhist.llm.markup import text_lines
 from payhist.session import ship_package
 
 VERSION = "WARC/1.1"
@@ -86,9 +86,7 @@ def body_text(kind: str, body: bytes) -> str:
         page = body.decode("utf-8", "replace")
     if "html" not in kind.lower():
         return page
-    lines = (" ".join(line.split()) for line in "".join(
-        p if p == "\n" else p.replace("\n", " ") for p in pieces(parse(page))).split("\n"))
-    return "\n".join(line for line in lines if line)
+    return "\n".join(text_lines(page))
 
 
 def build_record(kind: str, source_id: str, content_type: str, block: bytes, fields: list[tuple[str, str | None]]) -> tuple[str, bytes]:
