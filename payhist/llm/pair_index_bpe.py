@@ -27,6 +27,8 @@ from payhist.session import ship_package
 
 #: Characters of text whose new words are merged together, and words that a task remembers.
 CHUNK_CHARS = 1 << 22
+#: Positions whose pairs are ranked at once when an index is begun.
+BLOCK = 1 << 18
 REMEMBERED_WORDS = 200_000
 #: Control characters that Python's str.split takes for white space and Unicode does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -63,20 +65,20 @@ class PairIndexEncoder:
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
         characters = _byte_characters()
-        self.inner = np.array([vocab[c] for c in characters], dtype=np.int64)
-        self.final = np.array([vocab[c + end] for c in characters], dtype=np.int64)
+        self.inner = np.array([vocab[c] for c in characters], dtype=np.int32)
+        self.final = np.array([vocab[c + end] for c in characters], dtype=np.int32)
         self.size = len(self.tokens)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         codes = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], dtype=np.int64)
         order = np.argsort(codes, kind="stable")
-        self.codes, self.ranks = codes[order], order
+        self.codes, self.ranks = codes[order], order.astype(np.int32)
         self.pair_of = codes
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; -1 where it has none or a word ends."""
-        code = left * self.size + right
+        code = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
         return np.where((self.codes[at] == code) & (left >= 0) & (right >= 0), self.ranks[at], -1)
 
@@ -86,10 +88,11 @@ class PairIndexEncoder:
         data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
         ends = np.cumsum(lengths + 1) - 1
         # One extra place, so that the last word has a right neighbour; -1 parts the words.
-        symbol = np.append(self.inner[data], -1)
+        symbol = np.append(self.inner[data], np.int32(-1))
         symbol[ends - 1] = self.final[data[ends - 1]]
         symbol[ends] = -1
-        after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+        after = np.arange(1, len(symbol) + 1, dtype=np.int32)
+        before = np.arange(-1, len(symbol) - 1, dtype=np.int32)
         after[-1] = len(symbol) - 1
         index: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -109,7 +112,8 @@ class PairIndexEncoder:
                     index[rank] = [part]
                     heapq.heappush(active, rank)
 
-        note(np.flatnonzero(symbol >= 0))
+        for i in range(0, len(symbol), BLOCK):
+            note((np.flatnonzero(symbol[i:i + BLOCK] >= 0) + i).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             found = index.pop(rank)
@@ -132,6 +136,10 @@ class PairIndexEncoder:
         alive = np.flatnonzero(symbol >= 0)
         return symbol[alive].astype("<u4"), np.append(0, np.searchsorted(alive, ends))
 
+    def _parts(self, text: str) -> list[str]:
+        """Plain text and special tokens by turns; plain text comes first."""
+        return self.special_pattern.split(text) if self.special and "<" in text else [text]
+
     def _words(self, text: str) -> list[str]:
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
@@ -171,14 +179,12 @@ class PairIndexEncoder:
         yield from self._encode(group)
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = []
+        # Texts are split twice: that is cheap, and the words of all of them at once would take much memory.
+        self._learn({w for text in texts for part in self._parts(text)[::2] for w in self._words(part)})
         for text in texts:
-            parts = self.special_pattern.split(text) if self.special and "<" in text else [text]
-            split.append([self.special[p] if i % 2 else self._words(p) for i, p in enumerate(parts)])
-        self._learn(set().union(*(p for parts in split for p in parts if isinstance(p, list))))
-        for parts in split:
-            data = b"".join(b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else p.to_bytes(4, "little")
-                            for p in parts)
+            data = b"".join(self.special[part].to_bytes(4, "little") if i % 2 else
+                            b"".join(map(self.known.__getitem__, self._words(part)))
+                            for i, part in enumerate(self._parts(text)))
             yield np.frombuffer(data, dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> str:
@@ -209,7 +215,7 @@ def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None =
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([x.astype(np.int32) for x in encoder(definition.value).encode(batch.tolist())], dtype=object)
+            yield pd.Series([x.view(np.int32) for x in encoder(definition.value).encode(batch.tolist())], dtype=object)
 
     return docs.withColumn("token_ids", encode(text_col))
 
