@@ -43,7 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Id, source and token ids of each document."""
-    return pair_index_bpe.encode_documents(docs.select("doc_id", "source", "text")).drop("text")
+    return pair_index_bpe.encode_documents(docs.select("doc_id", "source", "text"), keep_text=False)
 
 
 STAGES = [

@@ -16,13 +16,16 @@ import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from payhist.llm.tables import others
 from payhist.session import ship_package
 
 #: Characters of text whose new words are merged together, and words that a task remembers.
@@ -207,17 +210,36 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids``, the token ids of the whole text; none for empty and null texts."""
+def _parts_of(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The batches in parts of about ``CHUNK_CHARS`` bytes of text, so that a batch of long texts is never unpacked whole."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_CHARS)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            part = batch.slice(start, stop - start)
+            yield part, part.column(text_col).to_pylist()
+
+
+def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None = None, keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids``, the token ids of the whole text; none for empty and null texts.
+
+    A column of that name is replaced.  Without ``keep_text`` the text is left out of the result.
+    """
     ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
+    docs = docs.select(*others(docs, "token_ids"))
+    kept = [f for f in docs.schema.fields if keep_text or f.name != text_col]
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([x.view(np.int32) for x in encoder(definition.value).encode(batch.tolist())], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _parts_of(batches, text_col):
+            ids = list(encoder(definition.value).encode(texts))
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            values = np.concatenate([np.empty(0, "<u4"), *ids]).view(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(f.name) for f in kept), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                names=[*(f.name for f in kept), "token_ids"])
 
-    return docs.withColumn("token_ids", encode(text_col))
+    return docs.mapInArrow(encode, StructType([*kept, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def round_trip_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -232,15 +254,19 @@ def round_trip_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in _parts_of(batches, text_col):
             bpe = encoder(definition.value)
-            yield pd.DataFrame(
-                [(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-                 for ids in bpe.encode(batch.tolist())], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(id_col, digest(text_col).alias("found")).select(id_col, "found.*")
+            found = [(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                     for ids in bpe.encode(texts)]
+            counts, of_ids, of_texts = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(id_col), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(id_col, text_col).mapInArrow(digest, StructType([
+        docs.schema[id_col], StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
+        StructField("decoded_sha256", StringType())]))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
