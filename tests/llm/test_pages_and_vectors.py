@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payhist.llm import similar_vectors, site_wrappers, warc_derivatives
+from payhist.llm import markup, similar_vectors, site_wrappers, warc_derivatives
 
 
 def page(i: int, extra: str = "") -> str:
@@ -113,3 +113,9 @@ def test_no_usable_vectors(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [r["n_links"] for r in similar_vectors.near_vectors(empty).collect()] == [0]
     assert similar_vectors.near_vectors(empty.where("false")).count() == 0
+
+
+def test_text_lines_of_odd_markup():
+    assert markup.text_lines("") == []
+    assert markup.text_lines("a<textarea>x<b>&amp;</textarea>y<p>b<script>if(a<b)</script>c</p>d<br>e &lt;p&gt;<title>t") == [
+        "ax<b>&y", "bc", "d", "e <p>"]
