@@ -4,7 +4,10 @@ A paragraph is a line of text.  Paragraphs that collide in a band are compared
 by the exact Jaccard similarity of their word shingles, and what is similar is
 clustered by connected components.  A passage copied into the middle of a
 longer paragraph is not similar to that paragraph as a whole, so the sentences
-of all paragraphs are matched too, by equality of their words.
+of all paragraphs are matched too, by equality of their words.  A passage that
+begins and ends within sentences may hold few whole ones, so runs of a fixed
+number of words are matched as well.  Which runs is decided by their hashes
+alone, so copies give the same runs wherever they stand.
 """
 
 from __future__ import annotations
@@ -25,12 +28,14 @@ from payhist.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: Words in a row that must repeat before they are removed.  A copied passage may begin within a sentence, which is then
-#: not matched: half of a passage of 50 words is enough.
+#: Words in a row that must repeat before they are removed.
 MIN_WORDS = 25
+#: Of so many runs of ``MIN_WORDS`` words that follow each other, at least one is matched.  So a copy of
+#: ``MIN_WORDS + WINDOW - 1`` words is never missed, and the matched runs of a longer one leave no gap.
+WINDOW = 25
 #: Share of pairs just at the threshold that must collide in a band.
 RECALL = 0.99
-_SENTENCE = 0xA0761D6478BD642F
+_SENTENCE, _RUN = 0xA0761D6478BD642F, 0xE7037ED1A0B428DB
 
 
 def tune_bands(threshold: float, recall: float, width: int = 2) -> int:
@@ -39,7 +44,7 @@ def tune_bands(threshold: float, recall: float, width: int = 2) -> int:
 
 
 def sentences(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sentences of a chunk: first word, end, whether a new line starts there, and the place within the text.
+    """Sentences of a chunk: first word, end, whether a new line starts there, and the words before it in its text.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or with its line.
     """
@@ -50,12 +55,53 @@ def sentences(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     new_line = np.concatenate([[True], (lines[1:] != lines[:-1]) | (w.text_of[1:] != w.text_of[:-1])])
     stop = np.isin(w.data[w.ends - 1], np.frombuffer(b".!?", dtype=np.uint8))
     starts = np.flatnonzero(new_line | np.concatenate([[True], stop[:-1]]))
-    firsts = np.searchsorted(w.text_of[starts], w.text_of[starts])
-    return starts, np.append(starts[1:], n), new_line[starts], np.arange(len(starts)) - firsts
+    return starts, np.append(starts[1:], n), new_line[starts], starts - w.bounds()[w.text_of[starts]]
+
+
+def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """``best`` of every ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def chosen_runs(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the runs of ``MIN_WORDS`` words whose hash is the least of any ``WINDOW`` runs in a row."""
+    span = MIN_WORDS + WINDOW - 1
+    if len(w.hashes) < span:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    starts = np.arange(len(w.hashes) - MIN_WORDS + 1)
+    hashes = run_hashes(w.hashes, starts, starts + MIN_WORDS, _RUN)
+    least = _slide(hashes, WINDOW, np.minimum)
+    # Windows that reach into the next text choose nothing.
+    least[w.text_of[:len(least)] != w.text_of[span - 1:]] = 0
+    around = np.concatenate([np.zeros(WINDOW - 1, np.uint64), least, np.zeros(WINDOW - 1, np.uint64)])
+    picked = np.flatnonzero(_slide(around, WINDOW, np.maximum) == hashes)
+    return picked, hashes[picked]
+
+
+def run_units(docs: DataFrame) -> DataFrame:
+    """The chosen runs of ``docs`` (``node, text``): document, first word and hash."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            ids = frame["node"].to_numpy()
+            for w in hash_words(frame["text"].tolist()):
+                starts, hashes = chosen_runs(w)
+                text = w.text_of[starts]
+                yield pd.DataFrame({"node": ids[w.first + text], "place": starts - w.bounds()[text],
+                                    "hash": hashes.view(np.int64)})
+
+    return docs.mapInPandas(run, T.StructType([
+        T.StructField("node", docs.schema["node"].dataType), T.StructField("place", T.IntegerType()),
+        T.StructField("hash", T.LongType())]))
 
 
 def passage_units(docs: DataFrame, bands: int) -> DataFrame:
-    """Sentences and long paragraphs of ``docs`` (``node, text``): document, sentence range, hash, and a paragraph's bands."""
+    """Sentences and long paragraphs of ``docs`` (``node, text``): document, word range, hash, and a paragraph's bands."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -65,7 +111,7 @@ def passage_units(docs: DataFrame, bands: int) -> DataFrame:
                 if not len(starts):
                     continue
                 doc = ids[w.first + w.text_of[starts]]
-                yield pd.DataFrame({"node": doc, "place": place, "last": place, "bands": None,
+                yield pd.DataFrame({"node": doc, "place": place, "end": place + ends - starts, "bands": None,
                                     "hash": run_hashes(w.hashes, starts, ends, _SENTENCE).view(np.int64)})
                 heads = np.flatnonzero(new_line)
                 tails = np.append(heads[1:], len(starts)) - 1
@@ -74,13 +120,14 @@ def passage_units(docs: DataFrame, bands: int) -> DataFrame:
                 if len(heads):
                     values, out = _line_shingles(w, starts[heads], ends[tails])
                     yield pd.DataFrame({
-                        "node": doc[heads], "place": place[heads], "last": place[tails],
+                        "node": doc[heads], "place": place[heads],
+                        "end": place[heads] + ends[tails] - starts[heads],
                         "bands": list(half_keys(values, out, bands, 2).view(np.int64)),
                         "hash": run_hashes(w.hashes, starts[heads], ends[tails], _SENTENCE).view(np.int64)})
 
     return docs.mapInPandas(run, T.StructType([
         T.StructField("node", docs.schema["node"].dataType), T.StructField("place", T.IntegerType()),
-        T.StructField("last", T.IntegerType()), T.StructField("bands", T.ArrayType(T.LongType())),
+        T.StructField("end", T.IntegerType()), T.StructField("bands", T.ArrayType(T.LongType())),
         T.StructField("hash", T.LongType())]))
 
 
@@ -121,7 +168,7 @@ def _paragraph_items(docs: DataFrame, units: DataFrame, hashes: DataFrame) -> Da
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
-    """``node, repeats``: for each document with any, the sentence ranges that a document with a smaller id has too."""
+    """``node, repeats``: for each document with any, the word ranges that a document with a smaller id has too."""
     bands = tune_bands(PERCENT / 100, RECALL)
     units = written(passage_units(docs, bands), "passages")
     keys = (units.where("bands IS NOT NULL").select("hash", F.posexplode("bands").alias("band", "value"))
@@ -133,17 +180,24 @@ def repeated_units(docs: DataFrame) -> DataFrame:
                                                                      F.max("node").alias("final"))
     known = classes.join(near, "hash", "left_anti").select("hash", "first", "final").union(
         near.join(near_classes, "component").select("hash", "first", "final")).where("first < final")
-    return (units.select("node", "place", "last", "hash").join(known, "hash").where("node > first").groupBy("node")
-            .agg(F.collect_list(F.struct("place", "last")).alias("repeats")))
+    runs = run_units(docs)
+    known_runs = runs.groupBy("hash").agg(F.min("node").alias("first"), F.max("node").alias("final")).where("first < final")
+    found = units.select("node", "place", "end", "hash").join(known, "hash").where("node > first").select(
+        "node", "place", "end")
+    found_runs = runs.join(known_runs, "hash").where("node > first").select(
+        "node", "place", (F.col("place") + MIN_WORDS).alias("end"))
+    return found.union(found_runs).groupBy("node").agg(F.collect_list(F.struct("place", "end")).alias("repeats"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, and the number of words cut as ``removed_words``.
 
-    Cut are runs of at least ``MIN_WORDS`` words whose sentences or paragraphs
-    a document with a smaller id has as well; so each passage stays in the first
-    document that has it.  Paragraphs count as the same from a similarity of
-    0.75 of their 5-word shingles, sentences if their words are equal.  Short
+    Cut are runs of at least ``MIN_WORDS`` words whose sentences, paragraphs or
+    runs of words a document with a smaller id has as well; so each passage stays
+    in the first document that has it.  Paragraphs count as the same from a
+    similarity of 0.75 of their 5-word shingles, sentences and runs if their words
+    are equal.  Of a copy that begins or ends within a sentence, fewer than
+    ``WINDOW`` words may stay at that end.  Short
     repeated lines, and repeats within one document, stay.  Null and empty
     texts stay as they are, with 0 words cut.  Ids must be unique and not null;
     all other columns pass through, but for one named ``removed_words``.
@@ -166,22 +220,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 def _cut(texts: list, repeats: list) -> list[tuple]:
     out = []
     for w in hash_words(texts):
-        starts, ends, _, _ = sentences(w)
-        of = np.searchsorted(w.text_of[starts], np.arange(len(w.offsets) + 1))
+        bounds = w.bounds()
         for t in range(len(w.offsets)):
             text, ranges = texts[w.first + t], repeats[w.first + t]
             if text is None or ranges is None:
                 out.append((text, 0))
                 continue
-            lo, hi = of[t], of[t + 1]
-            marked = np.zeros(hi - lo + 2, dtype=np.int8)
-            for one in ranges:
-                marked[one["place"] + 1:one["last"] + 2] = 1
-            edges = np.flatnonzero(np.diff(marked))
+            lo, hi = bounds[t], bounds[t + 1]
+            marks = np.zeros(hi - lo + 2, dtype=np.int64)
+            np.add.at(marks, [one["place"] + 1 for one in ranges], 1)
+            np.add.at(marks, [one["end"] + 1 for one in ranges], -1)
+            edges = np.flatnonzero(np.diff(np.cumsum(marks) > 0))
             begin, stop = w.offsets[t], w.offsets[t + 1] - 1 if t + 1 < len(w.offsets) else len(w.data) - 1
             parts, words, at = [], 0, begin
             for a, b in zip(edges[::2], edges[1::2]):
-                first, end = starts[lo + a], ends[lo + b - 1]
+                first, end = lo + a, lo + b
                 if end - first >= MIN_WORDS:
                     parts.append(w.data[at:w.starts[first]].tobytes())
                     words += int(end - first)

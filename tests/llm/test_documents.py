@@ -96,6 +96,25 @@ def test_repeated_passages_stay_in_one_document(docs):
     assert found[0]["node"] == "clash"
 
 
+def test_passages_within_sentences_are_found(spark):
+    """Copies of 50 words and more that hold no whole sentence, or only short ones, are never missed."""
+    texts = []
+    for i in range(0, 60, 2):
+        words = made_up_words(100 + i, 50 + i).split()
+        if i % 4:
+            words[20] += "."
+            words[30] += "."
+        passage = " ".join(words)
+        texts += [(i, f"{made_up_words(300 + i, 40)} {passage} {made_up_words(400 + i, 40)}"),
+                  (i + 1, f"{made_up_words(500 + i, 33)} {passage} {made_up_words(600 + i, 21)}")]
+    found = rows(repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")))
+    for i in range(0, 60, 2):
+        assert found[i]["removed_words"] == 0 and found[i]["text"] == texts[i][1]
+        assert max(25, i + 2) <= found[i + 1]["removed_words"] <= 50 + i
+        assert found[i + 1]["text"].startswith(made_up_words(500 + i, 33))
+        assert found[i + 1]["text"].endswith(made_up_words(600 + i, 21))
+
+
 def test_fingerprints(docs):
     texts = [(d[0], d[1] or "") for d in made_up_documents()]
     found = rows(ordered_fingerprints.compare_with_edited(docs))
