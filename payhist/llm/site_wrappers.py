@@ -62,11 +62,15 @@ def surrounds(key: str) -> bool:
     return bool(marks) and name not in ("body", "html", "article", "main") and not _MARKS.isdisjoint(_WORD.findall(marks))
 
 
+def own_text(element: Element) -> str:
+    """The text of an element without that of the elements within; white space is one blank."""
+    return " ".join("".join(c for c in element.children if isinstance(c, str)).split()) if element.name not in RAW else ""
+
+
 def page_wrapper(element: Element, in_link: bool = False) -> Part:
     """The wrapper of one page, its repeated groups folded."""
     in_link |= element.name == "a"
-    text = "".join(c for c in element.children if isinstance(c, str)) if element.name not in RAW else ""
-    text = " ".join(text.split())
+    text = own_text(element)
     parts = [page_wrapper(c, in_link) for c in element.children if not isinstance(c, str)]
     return Part(element.key, _fold(parts), text=text, chars=0 if in_link else len(text), linked=len(text) if in_link else 0)
 
@@ -120,12 +124,20 @@ def align(a: Part, b: Part) -> Part:
     return a
 
 
+@dataclass
+class Fixed:
+    """Texts of its own that an element has on all pages, and the same for the elements within, by their keys."""
+
+    texts: set[str] = field(default_factory=set)
+    within: dict[str, Fixed] = field(default_factory=dict)
+
+
 @dataclass
 class Region:
-    """Where a site's articles stand: the keys from the page down, and the keys of template texts within."""
+    """Where a site's articles stand: the keys from the page down, and the template texts within."""
 
     path: tuple[str, ...]
-    template: frozenset[tuple[str, ...]]
+    template: Fixed
 
 
 def article_region(wrapper: Part) -> Region:
@@ -156,18 +168,18 @@ def article_region(wrapper: Part) -> Region:
             if not inner or not inner.parts or weights.get(id(inner), 0) * 10 < 7 * weights[id(part)] or inner.repeated:
                 break
             path, part = path + (inner.key,), inner
-    template: set[tuple[str, ...]] = set()
 
-    def constants(p: Part, below: tuple[str, ...]) -> None:
-        # Words marked within a sentence are the article's, even if all pages have them.
-        if p.text and p.key.split(" ")[0] in BLOCKS and p.pages >= max(TEMPLATE_PAGES, 0.9 * wrapper.pages):
-            template.add(below)
+    def constants(p: Part, fixed: Fixed) -> Fixed:
+        if p.text and p.pages >= max(TEMPLATE_PAGES, 0.9 * wrapper.pages):
+            fixed.texts.add(p.text)
         for q in p.parts:
-            constants(q, below + (q.key,))
+            inner = constants(q, fixed.within.get(q.key) or Fixed())
+            if inner.texts or inner.within:
+                fixed.within[q.key] = inner
+        return fixed
 
-    constants(part, ())
     slots = any(p.text is None for p in _all(part))
-    return Region(path, frozenset(template) if slots else frozenset())
+    return Region(path, constants(part, Fixed()) if slots else Fixed())
 
 
 def _all(part: Part) -> Iterator[Part]:
@@ -186,9 +198,9 @@ def extract(page: str | None, region: Region | None) -> str:
         # The page does not fit its site's wrapper, so its own decides.
         region = article_region(page_wrapper(tree))
         elements = _at(tree, region.path)
-    skipped = _template_elements(elements, region.template) if region.template else set()
-    skip = lambda e: surrounds(e.key) or id(e) in skipped
-    return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, skip)]).split())
+    for e in elements:
+        _drop_template(e, region.template)
+    return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, lambda e: surrounds(e.key))]).split())
 
 
 def _at(tree: Element, path: tuple[str, ...]) -> list[Element]:
@@ -198,19 +210,17 @@ def _at(tree: Element, path: tuple[str, ...]) -> list[Element]:
     return found
 
 
-def _template_elements(elements: list[Element], template: frozenset) -> set[int]:
-    out = set()
-
-    def walk(e: Element, below: tuple[str, ...]) -> None:
-        if below and below in template:
-            out.add(id(e))
-        for c in e.children:
-            if not isinstance(c, str):
-                walk(c, below + (c.key,))
-
-    for e in elements:
-        walk(e, ())
-    return out
+def _drop_template(element: Element, template: Fixed, in_template: bool = False) -> None:
+    """Remove the template's texts within an element; what differs from them stays, wherever it stands."""
+    for c in element.children:
+        if isinstance(c, str) or c.key not in template.within:
+            continue
+        fixed, text = template.within[c.key], own_text(c)
+        # Words marked within a sentence are the article's, even if all pages have them, unless the sentence is the template's.
+        known = text in fixed.texts and (in_template or c.name in BLOCKS)
+        _drop_template(c, fixed, known or (in_template and not text))
+        if known:
+            c.children = [" " if isinstance(x, str) else x for x in c.children]
 
 
 def host_of(url: str | None) -> str:

@@ -45,6 +45,23 @@ def test_alignment_resolves_mismatches():
     assert parts["p"].repeated and parts["p"].text is None and parts["h2"].text == "Same"
 
 
+def site_articles(pages: list[str]) -> list[str]:
+    """The articles of one site's pages."""
+    wrapper = site_wrappers.page_wrapper(site_wrappers.parse(pages[0]))
+    for other in pages[1:]:
+        wrapper = site_wrappers.align(wrapper, site_wrappers.page_wrapper(site_wrappers.parse(other)))
+    region = site_wrappers.article_region(wrapper)
+    return [site_wrappers.extract(p, region) for p in pages]
+
+
+@pytest.mark.parametrize("name", ["p", "div"])
+def test_template_text_beside_articles_of_its_kind(name):
+    """A note that all pages have goes; text in elements of the same kind stays, and so does text within the note's element."""
+    pages = [f"<article><{name}>Same <b>note</b></{name}><h1>Head {i}</h1><{name}>Body <b>note</b> {i}</{name}>"
+             f"<section>Label<p>Part {i}</p></section></article>" for i in range(12)]
+    assert site_articles(pages) == [f"Head {i} Body note {i} Part {i}" for i in range(12)]
+
+
 def warc(body: bytes, headers: str = "Content-Type: text/html; charset=latin-1", kind: str = "response") -> bytes:
     http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
     head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/\r\n"
