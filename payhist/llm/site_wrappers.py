@@ -138,15 +138,44 @@ class Region:
 
     path: tuple[str, ...]
     template: Fixed
+    #: Keys of containers that hold the article although their marks name surroundings, as in ``has-sidebar``.
+    holders: frozenset[str] = frozenset()
+
+
+def article_holders(wrapper: Part) -> frozenset[str]:
+    """Keys of elements that are marked as surroundings and yet hold the article, or most text outside links."""
+    marked: list[tuple[int, str]] = []
+    articles: list[tuple[int, bool, int, tuple[str, ...]]] = []
+
+    def weigh(part: Part, around: tuple[str, ...]) -> int:
+        name = part.key.split(" ")[0]
+        if name in _SURROUNDINGS:
+            return 0
+        is_marked = surrounds(part.key)
+        inside = (*around, part.key) if is_marked else around
+        own = part.chars + sum(weigh(p, inside) for p in part.parts)
+        if is_marked:
+            marked.append((own, part.key))
+        if name in ("article", "main") and own:
+            articles.append((-len(around), not part.repeated, own, around))
+        return own
+
+    total = weigh(wrapper, ())
+    # Reader comments and teasers can be articles too, but they stand in more marked containers, or repeat.
+    _, _, size, around = max(articles, key=lambda a: a[:3], default=(0, False, 0, None))
+    if around is not None and size * 4 >= total:
+        return frozenset(around)
+    return frozenset(key for own, key in marked if own and own * 10 >= 7 * total and (around is None or key in around))
 
 
 def article_region(wrapper: Part) -> Region:
     """The element that holds the articles of a wrapper's pages."""
     found: list[tuple[int, int, tuple[str, ...], Part]] = []
+    holders = article_holders(wrapper)
 
     def weigh(part: Part, path: tuple[str, ...]) -> int:
         """Characters outside links and surroundings; notes elements that say that they hold the article."""
-        if surrounds(part.key) or (part.key.startswith("header") and not found):
+        if (surrounds(part.key) and part.key not in holders) or (part.key.startswith("header") and not found):
             return 0
         own = part.chars + sum(weigh(p, path + (p.key,)) for p in part.parts)
         kind = part.key.split(" ")[0]
@@ -179,7 +208,7 @@ def article_region(wrapper: Part) -> Region:
         return fixed
 
     slots = any(p.text is None for p in _all(part))
-    return Region(path, constants(part, Fixed()) if slots else Fixed())
+    return Region(path, constants(part, Fixed()) if slots else Fixed(), holders)
 
 
 def _all(part: Part) -> Iterator[Part]:
@@ -200,7 +229,8 @@ def extract(page: str | None, region: Region | None) -> str:
         elements = _at(tree, region.path)
     for e in elements:
         _drop_template(e, region.template)
-    return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, lambda e: surrounds(e.key))]).split())
+    skip = lambda e: surrounds(e.key) and e.key not in region.holders
+    return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, skip)]).split())
 
 
 def _at(tree: Element, path: tuple[str, ...]) -> list[Element]:

@@ -62,6 +62,23 @@ def test_template_text_beside_articles_of_its_kind(name):
     assert site_articles(pages) == [f"Head {i} Body note {i} Part {i}" for i in range(12)]
 
 
+@pytest.mark.parametrize("marks", ["layout has-sidebar", "no-sidebar", "comments-open", "header-fixed"])
+@pytest.mark.parametrize("name", ["article", "div"])
+def test_containers_named_after_surroundings(marks, name):
+    """A container that holds the article is none of its surroundings; what it holds beside the article still is."""
+    pages = [f'<body><div class="{marks}"><{name}><h1>Head {i}</h1><p>{"word " * 40}{i}</p></{name}><div class="sidebar">Side {i}</div>'
+             f'<div class="comments"><article>I disagree {i}</article></div></div></body>' for i in range(3)]
+    expected = [f"Head {i} {'word ' * 40}{i}" for i in range(3)]
+    assert site_articles(pages) == expected and [site_wrappers.extract(p, None) for p in pages] == expected
+
+
+@pytest.mark.parametrize("marks", ["content", "has-sidebar"])
+def test_long_comments_are_no_article(marks):
+    pages = [f'<body><div class="{marks}"><article><p>Short {i}</p></article><div class="comments"><article>{"no " * 99}{i}</article>'
+             f'<article>{"yes " * 99}{i}</article></div></div></body>' for i in range(3)]
+    assert site_articles(pages) == [f"Short {i}" for i in range(3)]
+
+
 def warc(body: bytes, headers: str = "Content-Type: text/html; charset=latin-1", kind: str = "response") -> bytes:
     http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
     head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/\r\n"
