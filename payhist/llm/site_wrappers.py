@@ -13,6 +13,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -27,7 +28,7 @@ from payhist.session import ship_package
 HELD_HOSTS, FIRST_GROUPS = 500, 16
 #: Pages of a host before a text that all have counts as the template's.
 TEMPLATE_PAGES = 10
-#: Longest repeated group of elements, and most alternatives kept side by side within one element.
+#: Longest repeated group of elements, and alternatives within one element from which the rare ones are joined.
 LONGEST_GROUP, MOST_PARTS = 4, 200
 #: Elements that are never part of an article.
 _SURROUNDINGS = frozenset("nav footer aside form button select dialog noscript iframe svg template head".split()) | RAW
@@ -36,6 +37,9 @@ _MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb brea
     disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 _WORD = re.compile(r"[a-z]+")
+#: Elements whose headers are their own, not the site's.
+_SECTIONS = frozenset("article main section".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(slots=True)
@@ -62,6 +66,35 @@ def surrounds(key: str) -> bool:
     return bool(marks) and name not in ("body", "html", "article", "main") and not _MARKS.isdisjoint(_WORD.findall(marks))
 
 
+@lru_cache(maxsize=100_000)
+def general_key(key: str) -> str:
+    """One key for all elements of a name that differ in class, id or role; surroundings and named articles stay apart."""
+    name, _, marks = key.partition(" ")
+    kind = next((f" {k}" for k in ("main", "article") if f" {k}" in key), "")
+    if surrounds(key):
+        kind = " " + min(_MARKS.intersection(_WORD.findall(marks)), default="")
+    return f"{name} *{kind}".rstrip()
+
+
+def join_alternatives(parts: list[Part], fewest: float) -> list[Part]:
+    """``parts`` with those on fewer than ``fewest`` pages joined to one general part for each general key."""
+    groups: dict[str, list[Part]] = {}
+    for part in parts:
+        key = general_key(part.key)
+        if part.pages < fewest or part.key == key:
+            groups.setdefault(key, []).append(part)
+    joined: dict[int, Part | None] = {}
+    for key, group in groups.items():
+        if len(group) > 1:
+            joined |= {id(p): None for p in group}
+            first = group[0]
+            for other in group[1:]:
+                first = align(first, other)
+            first.key, first.optional = key, True
+            joined[id(first)] = first
+    return [p for p in parts if joined.get(id(p), p) is not None]
+
+
 def own_text(element: Element) -> str:
     """The text of an element without that of the elements within; white space is one blank."""
     return " ".join("".join(c for c in element.children if isinstance(c, str)).split()) if element.name not in RAW else ""
@@ -120,7 +153,11 @@ def align(a: Part, b: Part) -> Part:
         at = same + 1
     for skipped in a.parts[at:]:
         skipped.optional = True
-    a.parts = _fold(merged + a.parts[at:])[:MOST_PARTS]
+    a.parts = _fold(merged + a.parts[at:])
+    if len(a.parts) > MOST_PARTS:
+        a.parts = join_alternatives(a.parts, a.pages / 4)
+        if len(a.parts) > MOST_PARTS:
+            a.parts = join_alternatives(a.parts, float("inf"))
     return a
 
 
@@ -140,6 +177,12 @@ class Region:
     template: Fixed
     #: Keys of containers that hold the article although their marks name surroundings, as in ``has-sidebar``.
     holders: frozenset[str] = frozenset()
+    #: Keys with a part of their own beside a general part that would fit them too.
+    apart: frozenset[str] = frozenset()
+
+    def fits(self, key: str, part: str) -> bool:
+        """Whether an element with this key is the part's."""
+        return key == part or (key not in self.apart and general_key(key) == part)
 
 
 def article_holders(wrapper: Part) -> frozenset[str]:
@@ -171,6 +214,10 @@ def article_holders(wrapper: Part) -> frozenset[str]:
 def article_region(wrapper: Part) -> Region:
     """The element that holds the articles of a wrapper's pages."""
     found: list[tuple[int, int, tuple[str, ...], Part]] = []
+    for p in _all(wrapper):
+        p.parts = join_alternatives(p.parts, wrapper.pages / 4)
+    keys = {p.key for p in _all(wrapper)}
+    apart = frozenset(k for k in keys if general_key(k) != k and general_key(k) in keys)
     holders = article_holders(wrapper)
 
     def weigh(part: Part, path: tuple[str, ...]) -> int:
@@ -198,17 +245,27 @@ def article_region(wrapper: Part) -> Region:
                 break
             path, part = path + (inner.key,), inner
 
-    def constants(p: Part, fixed: Fixed) -> Fixed:
-        if p.text and p.pages >= max(TEMPLATE_PAGES, 0.9 * wrapper.pages):
+    def constants(p: Part, fixed: Fixed, fewest: int, in_section: bool) -> Fixed:
+        name = p.key.split(" ")[0]
+        in_section |= name in _SECTIONS
+        if name == "header" and not in_section:
+            # What two pages have in such a header is the site's.
+            fewest = 2
+        if p.text and p.pages >= max(fewest, 0.9 * wrapper.pages):
             fixed.texts.add(p.text)
         for q in p.parts:
-            inner = constants(q, fixed.within.get(q.key) or Fixed())
+            inner = constants(q, fixed.within.get(q.key) or Fixed(), fewest, in_section)
             if inner.texts or inner.within:
                 fixed.within[q.key] = inner
         return fixed
 
     slots = any(p.text is None for p in _all(part))
-    return Region(path, constants(part, Fixed()) if slots else Fixed(), holders)
+    template = constants(part, Fixed(), TEMPLATE_PAGES, _in_section(path)) if slots else Fixed()
+    return Region(path, template, holders, apart)
+
+
+def _in_section(path: tuple[str, ...]) -> bool:
+    return any(key.split(" ")[0] in _SECTIONS for key in path)
 
 
 def _all(part: Part) -> Iterator[Part]:
@@ -222,33 +279,64 @@ def extract(page: str | None, region: Region | None) -> str:
     if not page:
         return ""
     tree = parse(page)
-    elements = _at(tree, region.path) if region else []
+    elements = _at(tree, region) if region else []
     if not elements:
         # The page does not fit its site's wrapper, so its own decides.
         region = article_region(page_wrapper(tree))
-        elements = _at(tree, region.path)
+        elements = _at(tree, region)
     for e in elements:
-        _drop_template(e, region.template)
-    skip = lambda e: surrounds(e.key) and e.key not in region.holders
+        _drop_template(e, region)
+    headers = set() if _in_section(region.path) else _site_headers(elements)
+    skip = lambda e: id(e) in headers or (surrounds(e.key) and not any(region.fits(e.key, h) for h in region.holders))
     return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, skip)]).split())
 
 
-def _at(tree: Element, path: tuple[str, ...]) -> list[Element]:
+def _at(tree: Element, region: Region) -> list[Element]:
     found = [tree]
-    for key in path:
-        found = [c for e in found for c in e.children if not isinstance(c, str) and c.key == key]
+    for part in region.path:
+        found = [c for e in found for c in e.children if not isinstance(c, str) and region.fits(c.key, part)]
     return found
 
 
-def _drop_template(element: Element, template: Fixed, in_template: bool = False) -> None:
+def _site_headers(elements: list[Element]) -> set[int]:
+    """Headers outside articles and sections, but for one that holds the only heading of the first rank."""
+    headers: list[tuple[Element, bool]] = []
+    titles = 0
+
+    def titled(e: Element) -> bool:
+        """Whether a heading with text outside links stands within."""
+        return any(not isinstance(c, str) and c.name != "a" and (
+            (c.name in _HEADINGS and bool("".join(pieces(c, lambda x: x.name == "a")).strip())) or titled(c)) for c in e.children)
+
+    def walk(e: Element) -> None:
+        nonlocal titles
+        if e.name == "header":
+            headers.append((e, titled(e)))
+            return
+        titles += e.name == "h1"
+        if e.name not in _SECTIONS:
+            for c in e.children:
+                if not isinstance(c, str):
+                    walk(c)
+
+    for e in elements:
+        walk(e)
+    return {id(e) for e, has_title in headers if titles or not has_title}
+
+
+def _drop_template(element: Element, region: Region, template: Fixed | None = None, in_template: bool = False) -> None:
     """Remove the template's texts within an element; what differs from them stays, wherever it stands."""
-    for c in element.children:
-        if isinstance(c, str) or c.key not in template.within:
+    template = template or region.template
+    for c in element.children if template.within else ():
+        if isinstance(c, str):
+            continue
+        fixed = template.within.get(c.key) or (template.within.get(general_key(c.key)) if c.key not in region.apart else None)
+        if not fixed:
             continue
-        fixed, text = template.within[c.key], own_text(c)
+        text = own_text(c)
         # Words marked within a sentence are the article's, even if all pages have them, unless the sentence is the template's.
         known = text in fixed.texts and (in_template or c.name in BLOCKS)
-        _drop_template(c, fixed, known or (in_template and not text))
+        _drop_template(c, region, fixed, known or (in_template and not text))
         if known:
             c.children = [" " if isinstance(x, str) else x for x in c.children]
 

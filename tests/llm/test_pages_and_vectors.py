@@ -79,6 +79,23 @@ def test_long_comments_are_no_article(marks):
     assert site_articles(pages) == [f"Short {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("n", [3, 7, 40, 450])
+def test_pages_with_marks_of_their_own(n):
+    """Articles and notes are found on sites of any size whose pages name their elements differently."""
+    name = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
+    pages = [f'<body><header>Site</header><div class="top">Welcome</div><div id="x{name(i)}">Hello</div><article id="{name(i)}">'
+             f'<h1>Head {i}</h1><p>{"word " * (20 + i % 9)}{i}</p></article><div id="z{name(i)}">Bye</div></body>' for i in range(n)]
+    assert site_articles(pages) == [f"Head {i} {'word ' * (20 + i % 9)}{i}" for i in range(n)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 9, 12])
+def test_site_headers_go_at_every_size(n):
+    pages = [f"<body><header>Site</header><p>First {i}</p><p>{'word ' * 20}{i}</p></body>" for i in range(n)]
+    assert site_articles(pages) == [f"First {i} {'word ' * 20}{i}" for i in range(n)]
+    titled = [f"<body><header><h1>Head {i}</h1></header><p>{'word ' * 20}{i}</p></body>" for i in range(n)]
+    assert site_articles(titled) == [f"Head {i} {'word ' * 20}{i}" for i in range(n)]
+
+
 def warc(body: bytes, headers: str = "Content-Type: text/html; charset=latin-1", kind: str = "response") -> bytes:
     http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
     head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/\r\n"
