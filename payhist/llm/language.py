@@ -3,7 +3,7 @@
 A text is a normalised TF-IDF vector of its hashed 1- to 3-grams of letters.
 Each language has several centroids, found by clustering, since one language is
 written in several manners.  The nearest centroid by cosine gives the language;
-a text that is too far from it is rejected.
+a text that is too far from it for its length is rejected.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ BUCKETS, LONGEST = 4096, 3
 SAMPLE, CENTROIDS = 600, 4
 #: A text is rejected below this share of the lowest similarity that its language's own sample has, short texts aside.
 REJECT_SHARE = 0.5
-#: Letters below which a text is never rejected: its vector is too sparse to tell.
+#: Letters below which a text is short: its vector is sparse, so it is held against pieces of the sample.
 SHORT_TEXT = 100
+#: Characters of these pieces, and the share of them that may lie below the similarity that a short text needs.
+PIECES, PIECE_SHARE = (2, 4, 8, 16, 32, 64), 0.01
+#: Share of a language's letters from which a range of code points counts as part of its script.
+SCRIPT_SHARE = 0.001
 UNKNOWN = "und"
 
 
@@ -76,6 +80,31 @@ def vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * weights)
 
 
+def letter_ranges(text: str) -> np.ndarray:
+    """For each letter its range of 128 code points; scripts have ranges of their own."""
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    return code[_letters()[code] > 0] >> 7
+
+
+def script_of(texts: Sequence[str]) -> list[int]:
+    """The ranges that the letters of a language's texts come from, strays aside."""
+    seen = np.zeros(0x110000 >> 7, dtype=np.int64)
+    for text in texts:
+        seen += np.bincount(letter_ranges(text), minlength=len(seen))
+    return np.flatnonzero(seen > SCRIPT_SHARE * seen.sum()).tolist()
+
+
+def short_floors(texts: Sequence[str], centres: np.ndarray, weights: np.ndarray) -> list[float]:
+    """Similarity that a short text needs, by length: none for one letter, then one for each size of pieces."""
+    floors = [0.0]
+    for size in PIECES:
+        pieces = [t[i:i + size] for t in texts for i in range(0, len(t) - size + 1, max(size, len(t) // 3))]
+        near = [(vectors(counts[letters > 0], weights) @ centres.T).max(axis=1) for counts, letters in count_ngrams(pieces)]
+        near = np.concatenate(near) if near else np.zeros(0)
+        floors.append(float(np.quantile(near, PIECE_SHARE)) if len(near) else floors[-1])
+    return floors
+
+
 def cluster(rows: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     """``k`` centroids, at most, of unit vectors by spherical k-means; starts from rows that lie far apart."""
     picked = [0]
@@ -95,8 +124,10 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     centroids: np.ndarray
-    #: Similarity below which a text is rejected, for each centroid.
+    #: Similarity below which a text is rejected: a row for each centroid, a column for each range of lengths.
     floors: np.ndarray
+    #: Ranges of code points that the languages are written in.
+    script: list[int]
 
     def predict(self, texts: Sequence[str | None]) -> pd.DataFrame:
         """``lang_pred, score, accepted`` for each text."""
@@ -107,10 +138,13 @@ class LanguageModel:
                 continue
             near = vectors(counts, self.weights) @ self.centroids.T
             best = near.argmax(axis=1)
+            floors = self.floors[best, np.searchsorted([*PIECES, SHORT_TEXT], letters, side="right")]
             for i, (b, n) in enumerate(zip(best, letters)):
                 score = float(np.clip(near[i, b], 0, 1))
-                found.append((self.languages[b], score, bool(n < SHORT_TEXT or score >= self.floors[b])) if n
-                             else (UNKNOWN, 0.0, False))
+                # A few letters of another script can share buckets with known n-grams.
+                accepted = n and score >= floors[i] and (
+                    n >= SHORT_TEXT or np.isin(letter_ranges(texts[len(found)]), self.script).mean() >= 0.5)
+                found.append((self.languages[b], score, bool(accepted)) if n else (UNKNOWN, 0.0, False))
         return pd.DataFrame(found, columns=["lang_pred", "score", "accepted"])
 
 
@@ -142,16 +176,21 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         counts, letters = map(np.concatenate, zip(*count_ngrams(frame["text"].tolist())))
         own = vectors(counts[letters > 0], weights)
         if not len(own):
-            return pd.DataFrame({"lang": [], "centre": [], "floor": []})
+            return pd.DataFrame({"lang": [], "centre": [], "floors": [], "script": []})
         centres = cluster(own, CENTROIDS)
         near = (own @ centres.T).max(axis=1)[letters[letters > 0] >= SHORT_TEXT]
-        floor = REJECT_SHARE * float(near.min()) if len(near) else 0.0
-        return pd.DataFrame({"lang": key[0], "centre": list(centres.astype(np.float64)), "floor": floor})
-
-    found = sample.groupBy("lang").applyInPandas(fit, "lang string, centre array<double>, floor double").orderBy("lang").collect()
+        floors = short_floors(frame["text"].tolist(), centres, weights)
+        floors.append(REJECT_SHARE * float(near.min()) if len(near) else floors[-1])
+        k = len(centres)
+        return pd.DataFrame({"lang": key[0], "centre": list(centres.astype(np.float64)), "floors": [floors] * k,
+                             "script": [script_of(frame["text"])] * k})
+
+    found = sample.groupBy("lang").applyInPandas(
+        fit, "lang string, centre array<double>, floors array<double>, script array<int>").orderBy("lang").collect()
     return LanguageModel([r["lang"] for r in found], weights,
                          np.array([r["centre"] for r in found], dtype=np.float32).reshape(len(found), BUCKETS),
-                         np.array([r["floor"] for r in found]))
+                         np.array([r["floors"] for r in found]).reshape(len(found), len(PIECES) + 2),
+                         sorted({s for r in found for s in r["script"]}))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -159,8 +198,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     ``score`` is the cosine to the nearest centroid.  Texts that are null or have
     no letter get ``und``, score 0, and are not accepted; nor are texts whose
-    score is far below what documents of the predicted language have.  Columns
-    that have one of the three names are replaced.
+    score is far below what texts of that length have in the predicted language,
+    nor short ones in another script.  A few letters in a known script are too
+    few to tell.  Columns that have one of the three names are replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

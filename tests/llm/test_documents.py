@@ -196,6 +196,17 @@ def test_language_by_centroids(spark):
     assert rows(language.identify_languages(asked, empty))[0]["lang_pred"] == "und"
 
 
+def test_short_texts_in_unknown_languages(spark):
+    """Short texts are accepted in the made-up languages that were learned, and in no other."""
+    rng = random.Random(4)
+    write = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    known = [(i, write("abcdefg" if i % 2 else "mnopqrs", 60), "xx" if i % 2 else "yy") for i in range(60)]
+    model = language.fit_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    learned = model.predict([write(letters, n) for letters in ("abcdefg", "mnopqrs") for n in (1, 3, 6, 15) for _ in range(20)])
+    assert learned["accepted"].mean() > 0.95
+    assert not model.predict([write("tuvwxyz", n) for n in (4, 8, 15)] + ["жш", "你好", "жшщъ ыэ"])["accepted"].any()
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(4000, 3))
