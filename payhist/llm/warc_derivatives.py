@@ -25,6 +25,9 @@ _CHARSET = re.compile(rb"charset\s*=\s*[\"']?\s*([\w.:-]+)", re.I)
 _TEXT_TYPES = ("text/", "application/xhtml+xml", "application/xml", "application/json")
 #: Bytes that a compressed body may grow to for each of its own, and at least.
 _GROWTH, _LEAST = 1000, 1 << 20
+#: Compressed bytes that are read at a time.
+_BLOCK = 1 << 16
+_CHUNK_SIZE = re.compile(rb"[0-9a-fA-F]+[ \t]*(;[^\r\n]*)?\r\n")
 OUTPUT = ("record_type string, record_id string, refers_to string, target_uri string, warc_date string, "
           "source_payload_digest string, source_block_digest string, digest_ok boolean, block_digest string, "
           "content_length long, text string, record binary, problem string")
@@ -49,13 +52,33 @@ def _first(fields: list[tuple[str, str]], name: str) -> str | None:
 
 
 def _unchunked(body: bytes) -> bytes:
+    """The joined chunks; a body that does not begin with a chunk's size was joined before it was stored."""
+    if not _CHUNK_SIZE.match(body):
+        return body
     out, at = [], 0
-    while (stop := body.find(b"\r\n", at)) >= 0:
-        size = int(body[at:stop].split(b";")[0], 16)
+    while head := _CHUNK_SIZE.match(body, at):
+        size = int(head[0].split(b";")[0], 16)
         if not size:
-            break
-        out.append(body[stop + 2:stop + 2 + size])
-        at = stop + 4 + size
+            return b"".join(out)
+        out.append(body[head.end():head.end() + size])
+        at = head.end() + size + 2
+    raise ValueError("chunked body is broken or ends early")
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    """All members of a compressed body; what follows them and is no member is left out."""
+    out, at, left = [], 0, max(_LEAST, _GROWTH * len(body))
+    while at < len(body) and (not at or ("gzip" in coding and body.startswith(b"\x1f\x8b", at))):
+        reader = zlib.decompressobj(47 if "gzip" in coding or body[:1] == b"\x78" else -15)
+        while not reader.eof and at < len(body):
+            block = body[at:at + _BLOCK]
+            out.append(reader.decompress(block, max(left, 1)))
+            left -= len(out[-1])
+            if left < 0 or reader.unconsumed_tail:
+                raise ValueError(f"{coding} body grows too large")
+            at += len(block) - len(reader.unused_data)
+        if not reader.eof:
+            raise ValueError(f"{coding} body ends early")
     return b"".join(out)
 
 
@@ -66,12 +89,9 @@ def decoded_body(fields: list[tuple[str, str]], body: bytes) -> bytes:
     coding = (_first(fields, "Content-Encoding") or "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         try:
-            reader = zlib.decompressobj(47 if "gzip" in coding or body[:1] == b"\x78" else -15)
-            body = reader.decompress(body, max(_LEAST, _GROWTH * len(body)))
+            body = _inflated(body, coding)
         except zlib.error as e:
             raise ValueError(f"{coding} body: {e}") from e
-        if reader.unconsumed_tail:
-            raise ValueError(f"{coding} body grows too large")
     elif coding != "identity":
         raise ValueError(f"unsupported encoding {coding}")
     return body

@@ -132,6 +132,17 @@ def test_encoded_broken_and_other_records():
     assert [r["problem"] for x in (None, b"", b"noise") for r in warc_derivatives.derive(x)] == ["not a WARC record"] * 3
 
 
+def test_whole_bodies_or_a_problem():
+    """Bodies in several members, cut short on purpose, or joined before they were stored."""
+    packed = lambda body: warc_derivatives.derive(warc(body, "Content-Type: text/html\r\nContent-Encoding: gzip"))
+    chunked = lambda body: warc_derivatives.derive(warc(body, "Content-Type: text/html\r\nTransfer-Encoding: chunked"))
+    page = gzip.compress(b"<p>one") + gzip.compress(b"<p>two")
+    assert packed(page)[1]["text"] == packed(page + b"\0\0")[1]["text"] == "one\ntwo"
+    assert chunked(b"<p>joined")[1]["text"] == chunked(b"<p>\r\njoined")[1]["text"] == "joined"
+    for cut in (packed(page[:-9]), chunked(b"3\r\n<p>\r\n5\r\nyo")):
+        assert len(cut) == 1 and "ends early" in cut[0]["problem"]
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Groups of close vectors with copies among them, lone vectors, and unusable ones."""
