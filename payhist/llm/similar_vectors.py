@@ -26,6 +26,8 @@ SAMPLE, ROTATIONS, CODE_BITS, TABLE_BITS = 20_000, 2, 64, 16
 CODE_SHARE = 0.27
 #: Queries and members that are compared in one block, and rows that small keys share a group for.
 BLOCK, GROUP_ROWS = 2_000, 8_000
+#: Distinct vectors of one length up to which all are compared, since they are too few to learn a code from.
+FEW = 200
 
 
 def learn_rotations(sample: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +143,14 @@ def _links(vectors: DataFrame) -> DataFrame:
         lambda frame: _compare(frame, bits), "node long, low long, links long")
 
 
+def _links_of_few(vectors: DataFrame) -> DataFrame:
+    """``node, low, links`` as from ``_links``, by comparing all vectors of each length."""
+    both = vectors.select("node", "copies", "vector", F.size("vector").alias("n"), F.lit(0).cast("long").alias("key"),
+                          F.array_repeat(F.lit(0).cast("long"), ROTATIONS).alias("codes"),
+                          F.explode(F.array(F.lit(True), F.lit(False))).alias("asks"))
+    return both.groupBy("n").applyInPandas(lambda frame: _compare(frame, TABLE_BITS), "node long, low long, links long")
+
+
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row for each vector: its id, ``n_links, component_id, kept``.
 
@@ -149,20 +159,24 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     ``component_id`` is the smallest id that links reach, and ``kept`` marks the one
     vector of each component that has it.  Equal vectors are compared once and
     counted as often as they occur.  Vectors that are null, empty or zero, or
-    hold a null or non-finite component, are linked with nothing, nor are
-    those whose length is not the commonest.  Ids are unique, non-null whole numbers.
+    hold a null or non-finite component, are linked with nothing; others only with
+    vectors of their own length.  Ids are unique, non-null whole numbers.
     """
     ship_package(table.sparkSession)
     rows = table.select(F.col(id_col).cast("long").alias("node"), F.col(vector_col).alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
-    length = rows.where(usable).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
+    classes = written(rows.where(usable).groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")),
+                      "vector-classes")
+    lengths = classes.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("distinct")).orderBy("n").collect()
+    if not lengths:
         return rows.select(F.col("node").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("node").alias("component_id"), F.lit(True).alias("kept"))
-    good = rows.where(usable & (F.size("vector") == length["n"]))
-    classes = written(good.groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")), "vector-classes")
-    found = written(_links(classes.select("node", "copies", "vector")), "vector-links")
+    many = [r["n"] for r in lengths if r["distinct"] > FEW]
+    found = _links_of_few(classes.where(~F.size("vector").isin(many)))
+    for n in many:
+        found = found.unionByName(_links(classes.where(F.size("vector") == n).select("node", "copies", "vector")))
+    found = written(found, "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     labels = (classes.join(links, "node", "left").join(components, "node", "left")

@@ -171,6 +171,13 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i, _ in vectors[-7:])
 
 
+def test_vectors_of_several_lengths(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 2 + [[1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [0.9, 0.1], [0.0, 1.0]]
+    found = similar_vectors.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert [(r["n_links"], r["component_id"]) for r in found.orderBy("vec_id").collect()] == [
+        (2, 0), (2, 0), (2, 0), (0, 3), (1, 4), (1, 4), (0, 6)]
+
+
 def test_no_usable_vectors(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [r["n_links"] for r in similar_vectors.near_vectors(empty).collect()] == [0]
