@@ -16,7 +16,8 @@ from pyspark.sql.types import NumericType, StructType
 
 from payhist import columns as C
 from payhist.functions.expressions import md5_bucket
-from payhist.operators.ordering import row_numbers
+from payhist.operators.ordering import grouped_prefix_sums, row_numbers
+from payhist.session import checkpoint_dir
 from payhist.sources.literals import literal_frame
 
 
@@ -182,6 +183,73 @@ def column_stats(train: DataFrame, cols: Sequence[str], accuracy: int = 10000) -
     )
 
 
+def feature_drift(rows: DataFrame, cols: Sequence[str], base: str = "train", others: Sequence[str] = ("val", "test"),
+                  split_col: str = C.SPLIT) -> DataFrame:
+    """How far each column's values in ``others`` lie from those in ``base``: shares of missing values, and ``distance``.
+
+    ``distance`` is the greatest difference between the two cumulative
+    distributions (Kolmogorov-Smirnov), exact over all values; NULL if a side has
+    none.  One pass counts each distinct value by split, combined map-side, and
+    the running counts are cut over tasks however many values a column has.
+    """
+    splits = [base, *others]
+    long = rows.select(split_col, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [split_col], list(cols), "column_name", "value")
+    counts = long.groupBy("column_name", "value").agg(
+        *[F.count_if(F.col(split_col) == s).alias(f"n_{s}") for s in splits])
+    counts = counts.withColumn("_known", F.col("value").isNotNull())
+    running = grouped_prefix_sums(counts, ["column_name", "_known"], ["value"], {f"c_{s}": F.col(f"n_{s}") for s in splits})
+    totals = running.groupBy("column_name").agg(
+        *[F.sum(F.when(F.col("_known") == k, F.col(f"n_{s}"))).alias(f"{name}_{s}")
+          for s in splits for k, name in ((True, "known"), (False, "missing"))])
+    share = lambda s: (F.col(f"c_{s}") + F.col(f"n_{s}")) / F.col(f"known_{s}")
+    # One row for each column: its totals are broadcast, and missing values keep a row for columns without any other.
+    greatest = running.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(*[
+        F.max(F.when(F.col("_known") & (F.col(f"known_{s}") > 0) & (F.col(f"known_{base}") > 0),
+                     F.abs(share(s) - share(base)))).alias(f"distance_{s}") for s in others])
+    names = literal_frame(rows.sparkSession, [(s, c) for s in others for c in cols], f"{split_col} string, column_name string")
+    found = names.join(F.broadcast(totals), "column_name", "left").join(F.broadcast(greatest), "column_name", "left")
+    of = lambda name: F.coalesce(*[F.when(F.col(split_col) == s, F.col(f"{name}_{s}")) for s in others])
+    missing = lambda m, k: F.coalesce(m, F.lit(0)) / F.nullif(F.coalesce(m, F.lit(0)) + F.coalesce(k, F.lit(0)), F.lit(0))
+    return found.select(split_col, "column_name", missing(F.col(f"missing_{base}"), F.col(f"known_{base}")).alias(f"missing_{base}"),
+                        missing(of("missing"), of("known")).alias("missing_split"), of("distance").alias("distance"))
+
+
+def target_encoding(rows: DataFrame, cols: Sequence[str], label: str = C.LABEL, time_col: str = C.TIME,
+                    split_col: str = C.SPLIT, fit_on: str = "train", keep: Sequence[str] = (C.TRANSACTION_ID, C.SPLIT)) -> DataFrame:
+    """``keep..., encoded``: for each text column the share of positives among earlier ``fit_on`` rows with the same value.
+
+    Earlier means a strictly smaller time, so no row sees its own label or one of
+    the same time; NULL is a value of its own, and a value not seen before gets
+    NULL.  Rows outside ``fit_on`` should all be later than it: they use its totals.
+
+    Labels are summed by value and time before running sums are taken, and these
+    are cut over tasks, so a common value's history is never in one task.
+    """
+    checkpoint_dir(rows.sparkSession)
+    # Written once: the number that ties a row's values together must not change between steps.
+    flat = rows.select(*keep, split_col, time_col, F.col(label).cast("int").alias("_y"), *cols) if split_col not in keep else rows.select(
+        *keep, time_col, F.col(label).cast("int").alias("_y"), *cols)
+    flat = flat.checkpoint().withColumn("_row", F.monotonically_increasing_id())
+    position = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    long = unpivot_text(flat, cols, ["_row", split_col, time_col, "_y"]).select(
+        "_row", split_col, time_col, "_y", position[F.col("column_name")].alias("_i"), F.col("value").isNull().alias("_null"),
+        F.coalesce("value", F.lit("")).alias("_v"))
+    value = ["_i", "_null", "_v"]
+    seen = long.where(F.col(split_col) == fit_on).groupBy(*value, time_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_y") == 1).alias("_f"))
+    before = grouped_prefix_sums(seen, value, [time_col], {"_nb": F.col("_n"), "_fb": F.col("_f")}).select(
+        *value, F.col(time_col), F.col("_nb").alias("_n"), F.col("_fb").alias("_f"))
+    total = seen.groupBy(*value).agg(F.sum("_n").alias("_n"), F.sum("_f").alias("_f"))
+    inside = long.where(F.col(split_col) == fit_on).join(before, [*value, time_col])
+    outside = long.where(F.col(split_col) != fit_on).join(total, value, "left")
+    rate = F.col("_f") / F.nullif(F.col("_n"), F.lit(0))
+    coded = inside.select("_row", "_i", rate.alias("_rate")).unionByName(outside.select("_row", "_i", rate.alias("_rate")))
+    # One entry for each column of a row.
+    arrays = coded.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_i", "_rate"))).alias("_rates"))
+    return flat.join(arrays, "_row").select(*keep, F.transform("_rates", lambda r: r["_rate"]).alias("encoded"))
+
+
 def head_subset(rows: DataFrame, caps: dict[str, int], order: Sequence[str] = (C.CLIENT, C.TIME, C.TRANSACTION_ID),
                 split_col: str = C.SPLIT) -> DataFrame:
     """The first ``cap`` rows of each split in ``order``, with a 1-based ``ordinal``.

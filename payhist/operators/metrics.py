@@ -50,6 +50,49 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = C.LABEL,
     return g.select(*by, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), auc.alias("auc"))
 
 
+def _placements(rows: DataFrame, by: Sequence[str], score: str, label: Column) -> DataFrame:
+    """``by..., <score>, <score>_pos, <score>_neg``: for each score, the share of the other class that it places right.
+
+    For a positive that is the share of negatives with lower scores, for a
+    negative the share of positives with higher ones; equal scores count one half.
+    """
+    counts = rows.groupBy(*by, score).agg(F.count_if(label == 1).alias("_p"), F.count_if(label == 0).alias("_n"))
+    totals = counts.groupBy(*by).agg(F.sum("_p").alias("_all_p"), F.sum("_n").alias("_all_n"))
+    below = grouped_prefix_sums(counts, by, [F.col(score).asc()], {"_pb": F.col("_p"), "_nb": F.col("_n")})
+    share = lambda won, tied, of: F.when(F.col(of) > 0, (won + F.col(tied) / 2.0) / F.col(of))
+    return below.join(totals, list(by)).select(
+        *by, score, share(F.col("_nb"), "_n", "_all_n").alias(f"{score}_pos"),
+        share(F.col("_all_p") - F.col("_pb") - F.col("_p"), "_p", "_all_p").alias(f"{score}_neg"))
+
+
+def auc_difference(scored: DataFrame, score: str = "score", label: str = C.LABEL, model: str = "model",
+                   id_col: str = C.TRANSACTION_ID, by: Sequence[str] = (C.SPLIT,)) -> DataFrame:
+    """DeLong's test for each pair of models on the rows that both scored.
+
+    ``by..., model_a, model_b, n_pos, n_neg, auc_diff, std_error, z``, with
+    ``model_a`` before ``model_b``.  A model's AUC is the mean placement of its
+    positives, and how much the models' placements differ from row to row gives
+    the standard error.  Undefined values are NULL.
+    """
+    by = list(by)
+    one = scored.select(*by, id_col, model, F.col(score).alias("_s"), F.col(label).cast("int").alias("_y"))
+    a = one.withColumnsRenamed({model: "model_a", "_s": "_a"})
+    b = one.select(*by, id_col, F.col(model).alias("model_b"), F.col("_s").alias("_b"))
+    # A row meets itself once for each pair of models.
+    rows = a.join(b, [*by, id_col]).where("model_a < model_b").select(*by, "model_a", "model_b", "_a", "_b", "_y")
+    pair = [*by, "model_a", "model_b"]
+    placed = rows.join(_placements(rows, pair, "_a", F.col("_y")), [*pair, "_a"]).join(
+        _placements(rows, pair, "_b", F.col("_y")), [*pair, "_b"])
+    pos, neg = F.when(F.col("_y") == 1, F.col("_a_pos") - F.col("_b_pos")), F.when(F.col("_y") == 0, F.col("_a_neg") - F.col("_b_neg"))
+    g = placed.groupBy(*pair).agg(
+        F.count_if(F.col("_y") == 1).alias("n_pos"), F.count_if(F.col("_y") == 0).alias("n_neg"), F.avg(pos).alias("auc_diff"),
+        F.var_samp(pos).alias("_vp"), F.var_samp(neg).alias("_vn"))
+    error = F.when((F.col("n_pos") >= 2) & (F.col("n_neg") >= 2), F.sqrt(F.col("_vp") / F.col("n_pos") + F.col("_vn") / F.col("n_neg")))
+    return g.withColumn("std_error", error).select(
+        *pair, "n_pos", "n_neg", "auc_diff", "std_error",
+        F.when(F.col("std_error") > 0, F.col("auc_diff") / F.col("std_error")).alias("z"))
+
+
 def cross_entropy(df: DataFrame, logit0: str = "logit0", logit1: str = "logit1", label: str = C.LABEL,
                   by: Sequence[str] = ("model", C.SPLIT)) -> DataFrame:
     """Mean two-class cross-entropy per group, with no class weights."""

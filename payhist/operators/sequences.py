@@ -227,3 +227,35 @@ def history_skew(rows: DataFrame, top: int = 10) -> DataFrame:
         F.col("largest_client_rows").cast("bigint"),
         (F.col("largest_client_rows") / F.col("rows")).alias("largest_share"),
         (F.col("_top") / F.col("rows")).alias(f"top{top}_share"))
+
+
+def client_velocity(payments: DataFrame, hour: int = 3600, day: int = 86_400) -> DataFrame:
+    """Per payment: its client's payments and spending in the last ``hour`` and ``day`` seconds, and the time since the last one.
+
+    ``payments`` has one row for each payment: id, client, time and amount, a
+    missing amount counting as 0.  Only strictly earlier seconds count.
+
+    Payments of one second are summed first, and histories are cut into days;
+    each day's task also gets the day before.  However many payments a client
+    has, a task sees at most two days' seconds of it at once.
+    """
+    t = F.col(C.TIME)
+    amount = F.coalesce(F.col("TransactionAmt"), F.lit(0.0))
+    seconds = payments.groupBy(C.CLIENT, C.TIME).agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_amount")).withColumn(
+        "_day", F.floor(t / day))
+    # Before the day itself, the last payment on any earlier day: one row for each day with payments.
+    days = seconds.groupBy(C.CLIENT, "_day").agg(F.max(C.TIME).alias("_latest"))
+    days = days.select(C.CLIENT, "_day", F.lag("_latest").over(Window.partitionBy(C.CLIENT).orderBy("_day")).alias("_before"))
+    both = seconds.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "_day", F.when(F.col("_own"), F.col("_day")).otherwise(F.col("_day") + 1))
+    history = Window.partitionBy(C.CLIENT, "_day").orderBy(C.TIME)
+    sums = {}
+    for name, length in (("hour", hour), ("day", day)):
+        window = history.rangeBetween(-length, -1)
+        sums |= {f"n_{name}": F.coalesce(F.sum("_n").over(window), F.lit(0)),
+                 f"amount_{name}": F.coalesce(F.sum("_amount").over(window), F.lit(0.0))}
+    last = F.max(F.when(F.col("_own"), t)).over(history.rangeBetween(Window.unboundedPreceding, -1))
+    found = both.withColumns(sums | {"_last": last}).where("_own").join(days, [C.CLIENT, "_day"]).select(
+        C.CLIENT, C.TIME, *sums, (t - F.coalesce("_last", "_before")).alias("since_last"))
+    return payments.select(C.TRANSACTION_ID, C.CLIENT, C.TIME).join(found, [C.CLIENT, C.TIME]).select(
+        C.TRANSACTION_ID, *sums, "since_last")

@@ -288,3 +288,56 @@ picked AS (
 SELECT CAST(position AS INTEGER) AS position, column_name, kind FROM picked
 UNION ALL SELECT CAST((SELECT count(*) FROM picked) + 1 AS INTEGER), 'isFraud', 'label'
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric baseline column has moved from train to val and test."""
+    rows = prepared_rows(spark, data_dir)
+    return Fe.feature_drift(rows, Fe.numeric_columns(rows.schema))
+
+
+_DRIFT_COLUMNS = (["TransactionAmt", "card1", "card2", "card3", "card5", "addr1", "addr2", "dist1"]
+                  + [f"C{i}" for i in range(1, 15)] + [f"D{i}" for i in range(1, 5)] + [f"V{i}" for i in range(1, 25)]
+                  + ["id_01", "id_02", "id_05"])
+_DRIFT_VALUES = ", ".join(f"CAST({'f_' if c in C.KEY_PARTS else ''}{c} AS DOUBLE) AS x_{c}" for c in _DRIFT_COLUMNS)
+
+FEATURE_DRIFT_SQL = f"""
+WITH {PREPARED_CTES},
+wide AS (SELECT split, {_DRIFT_VALUES} FROM prepared),
+long AS (SELECT split, substr(name, 3) AS column_name, v FROM wide UNPIVOT INCLUDE NULLS (v FOR name IN (COLUMNS('x_.*')))),
+names AS (SELECT s.split, c.column_name FROM (VALUES ('val'), ('test')) s(split),
+                 (SELECT unnest([{", ".join(f"'{c}'" for c in _DRIFT_COLUMNS)}]) AS column_name) c),
+miss AS (SELECT split, column_name, count(*) FILTER (WHERE v IS NULL) / count(*) AS m FROM long GROUP BY ALL),
+per AS (SELECT column_name, v, count(*) FILTER (WHERE split = 'train') AS t, count(*) FILTER (WHERE split = 'val') AS a,
+               count(*) FILTER (WHERE split = 'test') AS b FROM long WHERE v IS NOT NULL GROUP BY ALL),
+cum AS (SELECT column_name, sum(t) OVER o / nullif(sum(t) OVER w, 0) AS ft, sum(a) OVER o / nullif(sum(a) OVER w, 0) AS fa,
+               sum(b) OVER o / nullif(sum(b) OVER w, 0) AS fb
+        FROM per WINDOW o AS (PARTITION BY column_name ORDER BY v), w AS (PARTITION BY column_name)),
+far AS (SELECT column_name, max(abs(fa - ft)) AS val, max(abs(fb - ft)) AS test FROM cum GROUP BY column_name)
+SELECT n.split, n.column_name, t.m AS missing_train, s.m AS missing_split, CASE n.split WHEN 'val' THEN far.val ELSE far.test END AS distance
+FROM names n LEFT JOIN miss t ON t.split = 'train' AND t.column_name = n.column_name
+     LEFT JOIN miss s ON s.split = n.split AND s.column_name = n.column_name LEFT JOIN far ON far.column_name = n.column_name
+"""
+
+
+def target_encoded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment, each text column as the fraud rate that its value had in earlier train payments."""
+    rows = prepared_rows(spark, data_dir)
+    return Fe.target_encoding(rows, Fe.other_columns(rows.schema))
+
+
+_ENCODED = (["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"] + [f"M{i}" for i in range(1, 7)]
+            + ["id_12", "id_15", "id_30", "id_31", "id_33", "DeviceType", "DeviceInfo"])
+
+
+def _earlier_rate(c: str) -> str:
+    """Share of fraud among train rows with the same value and a smaller time."""
+    part = f"PARTITION BY {'f_' if c in C.KEY_PARTS else ''}{c} ORDER BY TransactionDT RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (f"count(*) FILTER (WHERE split = 'train' AND isFraud = 1) OVER ({part})"
+            f" / nullif(count(*) FILTER (WHERE split = 'train') OVER ({part}), 0)")
+
+
+TARGET_ENCODED_CATEGORIES_SQL = f"""
+WITH {PREPARED_CTES}
+SELECT TransactionID, split, [{", ".join(_earlier_rate(c) for c in _ENCODED)}] AS encoded FROM prepared
+"""

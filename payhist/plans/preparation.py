@@ -17,6 +17,7 @@ from payhist.plans.sqltext import CLIENT_KEY, FILLED_PARTS, ID_DOUBLES, PREPARED
 from payhist.session import work_path
 from payhist.sources import prepared as store
 from payhist.sources import tables
+from payhist.sources.csv_exports import read_csv_export
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,14 @@ def run_preparation(spark: SparkSession, data_dir: str, out_base: str) -> str:
 
     Prints the row count of each split, as the job's report.
     """
-    rows = prepared_rows(spark, data_dir)
+    return write_prepared(prepared_rows(spark, data_dir), out_base)
+
+
+def write_prepared(rows: DataFrame, out_base: str) -> str:
+    """Write prepared rows by split as the current version under ``out_base``, and print the split sizes."""
     # Client-then-time order inside each file keeps row-group statistics on the key tight.
     path = store.write_splits(rows.sortWithinPartitions(C.SPLIT, C.CLIENT, C.TIME, C.TRANSACTION_ID), out_base)
-    written = spark.read.parquet(path)
+    written = rows.sparkSession.read.parquet(path)
     for r in P.split_sizes(written).collect():
         print(f"{r['split']} size: {r['rows']}")
     return path
@@ -62,6 +67,17 @@ FROM prepared p LEFT JOIN m ON p.TransactionID = m.TransactionID
 """
 
 
+def prepare_splits_from_csv(spark: SparkSession, transactions_csv: str, identity_csv: str, out_base: str | None = None) -> DataFrame:
+    """The preparation job from the two raw CSV exports: read, join, fill, key, split and write; returns the written rows.
+
+    A rerun into the same ``out_base`` replaces what readers see there.
+    """
+    payments = read_csv_export(spark, transactions_csv, required=[C.TRANSACTION_ID, C.TIME, C.LABEL, *C.KEY_PARTS])
+    identity = read_csv_export(spark, identity_csv, required=[C.TRANSACTION_ID])
+    path = write_prepared(P.prepare(payments, identity), out_base or work_path(spark, "prepared"))
+    return spark.read.parquet(path).select(C.TRANSACTION_ID, C.CLIENT, C.SPLIT, C.TIME, "TransactionAmt", "DeviceInfo")
+
+
 def joined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments left-joined to identity records, every payment kept."""
     joined = P.join_identity(tables.transactions(spark, data_dir), tables.identity(spark, data_dir))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from payhist import columns as C
 from payhist.operators import features as Fe
+from payhist.operators import prepare as P
 from payhist.operators import sequences as S
 from payhist.plans.features import SCALED_COLUMNS
 from payhist.plans.preparation import prepared_rows
-from payhist.plans.sqltext import PREPARED_CTES
+from payhist.plans.sqltext import CLIENT_KEY, FILLED_PARTS, PREPARED_CTES, TX_CLEAN
 from payhist.session import work_path
 from payhist.sources import prepared as store
+from payhist.sources import tables
 
 MASK_PROB = 0.15
 SEED = 42
@@ -287,3 +289,23 @@ SELECT split, CAST(count(*) AS BIGINT) AS clients, CAST(sum(n) AS BIGINT) AS row
        sum(n) FILTER (WHERE k <= 10) / sum(n) AS top10_share
 FROM r GROUP BY split
 """
+
+
+def client_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment: how often and how much its client paid in the hour and the day before, over the whole time span."""
+    timed = tables.transactions(spark, data_dir).where(F.col(C.TIME).isNotNull()).dropDuplicates([C.TRANSACTION_ID])
+    return S.client_velocity(P.add_client_key(P.fill_key_parts(timed)).select(C.TRANSACTION_ID, C.CLIENT, C.TIME, "TransactionAmt"))
+
+
+CLIENT_VELOCITY_SQL = f"""
+WITH tx AS ({TX_CLEAN}), f AS (SELECT *, {FILLED_PARTS} FROM tx),
+p AS (SELECT DISTINCT TransactionID, {CLIENT_KEY} AS ClientID, TransactionDT, coalesce(TransactionAmt, 0) AS amount
+      FROM f WHERE TransactionDT IS NOT NULL)
+SELECT TransactionID, CAST(count(*) OVER hour AS BIGINT) AS n_hour, coalesce(sum(amount) OVER hour, 0) AS amount_hour,
+       CAST(count(*) OVER day AS BIGINT) AS n_day, coalesce(sum(amount) OVER day, 0) AS amount_day,
+       TransactionDT - max(TransactionDT) OVER earlier AS since_last
+FROM p
+WINDOW hour AS (PARTITION BY ClientID ORDER BY TransactionDT RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING),
+       day AS (PARTITION BY ClientID ORDER BY TransactionDT RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING),
+       earlier AS (PARTITION BY ClientID ORDER BY TransactionDT RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -22,7 +22,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
