@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payhist.llm.tables import written
@@ -293,11 +293,10 @@ def _ranked(phrases: DataFrame, vocabulary: DataFrame, totals: DataFrame, report
                    " DIV (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))")
     best = (scored.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")).select("lang", "phrase", "a", "n", "best.*"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order))
+    ranked = row_numbers(best, ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], "rank", start=1)
     if reported is not None:
         ranked = ranked.where(F.col("rank") <= reported)
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
