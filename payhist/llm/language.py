@@ -24,6 +24,8 @@ from payhist.session import ship_package
 
 #: Hash buckets of n-grams, and the longest n-gram.
 BUCKETS, LONGEST = 4096, 3
+#: Texts that are counted together at most, since each takes a row of all buckets however short it is.
+TEXTS = 256
 #: Labelled documents used for each language, and centroids fitted to them.
 SAMPLE, CENTROIDS = 600, 4
 #: A text is rejected below this share of the lowest similarity that its language's own sample has, short texts aside.
@@ -50,7 +52,7 @@ def _letters() -> np.ndarray:
 
 def count_ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket counts of the n-grams of each text, and its number of letters, for groups of texts in order."""
-    for _, group in chunks(texts):
+    for _, group in (c for low in range(0, len(texts), TEXTS) for c in chunks(texts[low:low + TEXTS])):
         decoded = [g.decode("utf-8", "surrogatepass") for g in group]
         code = np.frombuffer("\n".join(decoded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         lengths = np.array([len(d) + 1 for d in decoded])
