@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -254,16 +254,15 @@ def head_subset(rows: DataFrame, caps: dict[str, int], order: Sequence[str] = (C
                 split_col: str = C.SPLIT) -> DataFrame:
     """The first ``cap`` rows of each split in ``order``, with a 1-based ``ordinal``.
 
-    Each split is a top-k (``orderBy().limit()``): every task keeps its own
-    best ``cap`` rows and only those are merged, so the table is never
-    sorted as a whole.  Numbering runs on at most ``cap`` rows.
+    Counting rows by the first column of ``order`` tells which of its values the
+    first rows come from, at most ``cap`` for each split.  Only their rows are put in
+    order, across tasks, so neither the table is sorted nor do rows meet in one task.
     """
-    parts = []
-    for split, cap in caps.items():
-        top = rows.where(F.col(split_col) == F.lit(split)).orderBy(*order).limit(int(cap))
-        w = Window.partitionBy(split_col).orderBy(*order)
-        parts.append(top.withColumn("ordinal", F.row_number().over(w).cast("int")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lead = order[0]
+    counts = rows.where(F.col(split_col).isin(list(caps))).groupBy(split_col, lead).agg(F.count(F.lit(1)).alias("_n"))
+    cap = F.create_map(*[x for s, n in caps.items() for x in (F.lit(s), F.lit(int(n)))])[F.col(split_col)]
+    earlier = grouped_prefix_sums(counts, [split_col], [lead], {"_earlier": F.col("_n")})
+    leading = earlier.where(F.col("_earlier") < cap).select(split_col, lead)
+    kept = rows.join(F.broadcast(leading), [split_col, lead], "left_semi")
+    ranked = row_numbers(kept, [split_col], list(order), "ordinal", start=1)
+    return ranked.where(F.col("ordinal") <= cap).withColumn("ordinal", F.col("ordinal").cast("int"))

@@ -33,6 +33,8 @@ from payhist.sources import prepared as store
 from payhist.sources.literals import literal_frame
 
 CHUNK = 64
+#: Optimizer steps that a group of batches takes in an epoch before weights are averaged.
+GROUP_STEPS = 64
 
 
 # ---- checkpoints ----------------------------------------------------------------------------------
@@ -84,13 +86,40 @@ def checkpoint_frame(spark: SparkSession, params: dict[str, np.ndarray], cfg: N.
 
 def save_checkpoint(spark: SparkSession, params: dict[str, np.ndarray], cfg: N.NetworkConfig, base: str) -> str:
     """Write the weights (tensor, shape, values) and, beside them, the configuration as JSON."""
-    path = store.write_version(checkpoint_frame(spark, params, cfg), base)
+    return write_checkpoint(checkpoint_frame(spark, params, cfg), cfg, base)
+
+
+def write_checkpoint(weights: DataFrame, cfg: N.NetworkConfig, base: str) -> str:
+    """Write a weight table and its configuration as a new version under ``base``; returns the version's path."""
+    spark = weights.sparkSession
+    path = store.write_version(weights, base)
     conf = {k: (list(map(list, v)) if k == "cat_tables" else v) for k, v in cfg.__dict__.items() if k != "extra"}
     literal_frame(spark, [(json.dumps(conf),)], "config string").coalesce(1).write.mode(
         "errorifexists").json(path + "-config")
     return path
 
 
+def open_checkpoint(spark: SparkSession, path: str, log: Callable[[str], None] = print,
+                    ) -> tuple[dict[str, np.ndarray], N.NetworkConfig]:
+    """The weights saved at ``path``, checked against the configuration stored beside them, and that configuration.
+
+    A missing checkpoint or configuration, an unknown setting, or a tensor of
+    the wrong shape is an error.  Absent tensors are reported and start fresh.
+    """
+    for part in (path, path + "-config"):
+        if not store.path_exists(spark, part):
+            raise FileNotFoundError(f"checkpoint not found: {part}")
+    stored = json.loads(spark.read.schema("config string").json(path + "-config").first()["config"])
+    unknown = sorted(set(stored) - set(N.NetworkConfig.__dataclass_fields__))
+    if unknown:
+        raise ValueError(f"checkpoint configuration with unknown settings: {unknown}")
+    cfg = N.NetworkConfig(**stored | {"cat_tables": tuple(map(tuple, stored["cat_tables"]))})
+    params, absent = load_checkpoint(spark.read.parquet(path), cfg)
+    if absent:
+        log(f"tensors absent from the checkpoint start fresh: {absent}")
+    return params, cfg
+
+
 # ---- Arrow helpers ----------------------------------------------------------------------------------
 
 def _flat(col: pa.Array) -> np.ndarray:
@@ -137,12 +166,16 @@ def event_matrix(col: pa.Array, width: int, pad_to: int | None = None) -> np.nda
     return out
 
 
+def profile_arrays(batch: pa.RecordBatch, cfg: N.NetworkConfig) -> tuple[np.ndarray, np.ndarray]:
+    n, names = batch.num_rows, batch.schema.names
+    return (_flat(batch.column(names.index("x_num"))).reshape(n, cfg.n_num),
+            _flat(batch.column(names.index("x_cat"))).astype(np.int64).reshape(n, len(cfg.cat_tables)))
+
+
 def sample_arrays(batch: pa.RecordBatch, cfg: N.NetworkConfig, events_col: str = "events", pad_to: int | None = None):
     n = batch.num_rows
     names = batch.schema.names
-    x_num = _flat(batch.column(names.index("x_num"))).reshape(n, cfg.n_num) if "x_num" in names else None
-    x_cat = (_flat(batch.column(names.index("x_cat"))).astype(np.int64).reshape(n, len(cfg.cat_tables))
-             if "x_cat" in names else None)
+    x_num, x_cat = profile_arrays(batch, cfg) if "x_num" in names else (None, None)
     events = event_matrix(batch.column(names.index(events_col)), cfg.event_dim, pad_to)
     seq_len = batch.column(names.index("seq_len")).to_numpy(zero_copy_only=False).astype(np.int64)
     return x_num, x_cat, events, seq_len
@@ -201,7 +234,8 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     spark = samples.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(params)
-    needed = list(keep) + [c for c in ("x_num", "x_cat", events_col, "seq_len") if c in samples.columns]
+    inputs = ("x_num", "x_cat") if kind == "profile" else ("x_num", "x_cat", events_col, "seq_len")
+    needed = list(keep) + [c for c in inputs if c in samples.columns]
     needed = list(dict.fromkeys(needed))
     n_tasks = partitions or pass_partitions(spark)
     src = samples.select(*needed)
@@ -213,18 +247,20 @@ def apply_network(samples: DataFrame, params: dict[str, np.ndarray], cfg: N.Netw
     def run(batches):
         P = bc.value
         for batch in batches:
-            batch = by_length(batch)
+            batch = batch if kind == "profile" else by_length(batch)
             for start in range(0, batch.num_rows, chunk):
                 b = batch.slice(start, chunk)
+                if kind == "profile":
+                    prof, _ = N.encode_profile(*profile_arrays(b, cfg), P, cfg)
+                    yield pa.RecordBatch.from_arrays([*(b.column(i) for i in keep_idx), _list_of(prof)],
+                                                     schema=_arrow_schema(out_schema))
+                    continue
                 x_num, x_cat, events, seq_len = sample_arrays(
                     b, cfg, events_col, cfg.positions if kind == "reconstruct" else None)
                 if kind != "reconstruct":
                     events = events[:, : real_length(seq_len)]
                 cols = [b.column(i) for i in keep_idx]
-                if kind == "profile":
-                    prof, _ = N.encode_profile(x_num, x_cat, P, cfg)
-                    cols.append(_list_of(prof))
-                elif kind == "sequence":
+                if kind == "sequence":
                     seq, pooled, _ = N.encode_events(events, seq_len, P, cfg)
                     cols += [_ragged(seq, seq_len), _list_of(pooled)]
                 elif kind == "reconstruct":
@@ -476,6 +512,12 @@ def train_adam(spark: SparkSession, epoch_table: Callable[[int], DataFrame], par
     return params, history
 
 
+def averaging_groups(epoch_rows: DataFrame, least: int = 1) -> int:
+    """Groups that the batches of an epoch are trained in: from the number of batches alone, so that any cluster gives the same."""
+    last = epoch_rows.agg(F.max("batch")).first()[0]
+    return max(least, -(-(0 if last is None else int(last) + 1) // GROUP_STEPS))
+
+
 def train_adam_averaged(spark: SparkSession, epoch_table: Callable[[int], DataFrame], params: dict[str, np.ndarray],
                         grad_fn, trainable: Sequence[str], per_item: int, epochs: int, lr: float, work_base: str,
                         log: Callable[[str], None] = print, name: str = "train", tasks: int | None = None,
@@ -483,7 +525,8 @@ def train_adam_averaged(spark: SparkSession, epoch_table: Callable[[int], DataFr
     """Adam with per-epoch weight averaging: one Spark job per epoch, whatever the number of batches.
 
     Each epoch's rows are hash-partitioned by batch into ``tasks`` tasks
-    (default: the context's parallelism) and sorted by batch within each.
+    (default: :func:`averaging_groups`, so that each takes enough steps and the
+    result does not depend on the cluster) and sorted by batch within each.
     Every task starts from the broadcast weights with fresh optimizer state
     and takes one Adam step per batch it holds, in batch order.  The task
     outputs (trainable weights and per-batch losses) are written under
@@ -496,7 +539,7 @@ def train_adam_averaged(spark: SparkSession, epoch_table: Callable[[int], DataFr
     """
     ship_package(spark)
     trainable = set(trainable)
-    tasks = int(tasks or spark.sparkContext.defaultParallelism)
+    tasks = int(tasks or averaging_groups(epoch_table(0)))
     history: list[tuple[int, int, float | None]] = []
     for epoch in range(epochs):
         bc = spark.sparkContext.broadcast(params)

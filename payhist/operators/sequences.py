@@ -119,6 +119,28 @@ def padding_mask(seq_len: Column, max_seq_len: int = C.MAX_SEQ_LEN) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(max_seq_len - 1)), lambda i: i >= seq_len)
 
 
+def client_profiles(rows: DataFrame, stats: DataFrame, num_cols: Sequence[str] = C.PROFILE_NUMERIC,
+                    cat_cols: Sequence[str] = C.PROFILE_CATEGORICAL, buckets: int = C.HASH_BUCKETS,
+                    other_stats: Sequence[str] = ()) -> DataFrame:
+    """The profile part of every client's sample, from aggregates alone: ``split, ClientID, x_num, x_cat, label``.
+
+    ``other_stats`` are columns that share the statistics table; naming them lets
+    Spark run its subquery once where it is also read for them.
+    """
+    aggs = [first_row_profile(list(num_cols) + list(cat_cols)).alias("p")]
+    has_label = C.LABEL in rows.columns
+    if has_label:
+        aggs.append(latest_label().alias("label"))
+    summary, mean, std = with_stats(rows.groupBy(*KEY).agg(*aggs), stats, list(other_stats) + list(num_cols), "_pst")
+    off = len(other_stats)
+    x_num = F.array(*[
+        ((F.coalesce(F.col("p")[c].cast("double"), F.lit(0.0)) - mean[off + i]) / std[off + i]) for i, c in enumerate(num_cols)
+    ]).cast("array<float>")
+    x_cat = F.array(*[md5_bucket(F.col("p")[c], buckets).cast("bigint") for c in cat_cols])
+    label = F.col("label").cast("int") if has_label else F.lit(0)
+    return summary.select(*KEY, x_num.alias("x_num"), x_cat.alias("x_cat"), label.alias("label"))
+
+
 def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataFrame,
                    max_seq_len: int = C.MAX_SEQ_LEN, event_cols: Sequence[str] = C.EVENT_FEATURES,
                    num_cols: Sequence[str] = C.PROFILE_NUMERIC, cat_cols: Sequence[str] = C.PROFILE_CATEGORICAL,
@@ -133,25 +155,7 @@ def client_samples(rows: DataFrame, event_stats: DataFrame, profile_stats: DataF
     With ``padded=False`` the events hold only the ``seq_len`` real vectors,
     the form in which samples are stored and fed to the network.
     """
-    aggs = [first_row_profile(list(num_cols) + list(cat_cols)).alias("p")]
-    has_label = C.LABEL in rows.columns
-    if has_label:
-        aggs.append(latest_label().alias("label"))
-    summary = rows.groupBy(*KEY).agg(*aggs)
-    if profile_stats is event_stats:
-        # One statistics table for both streams: bind one scalar and read both parts from it.
-        summary, p_mean, p_std = with_stats(summary, profile_stats, list(event_cols) + list(num_cols), "_pst")
-        off = len(event_cols)
-        p_mean = F.slice(p_mean, off + 1, len(num_cols))
-        p_std = F.slice(p_std, off + 1, len(num_cols))
-    else:
-        summary, p_mean, p_std = with_stats(summary, profile_stats, num_cols, "_pst")
-    x_num = F.array(*[
-        ((F.coalesce(F.col("p")[c].cast("double"), F.lit(0.0)) - p_mean[i]) / p_std[i]) for i, c in enumerate(num_cols)
-    ]).cast("array<float>")
-    x_cat = F.array(*[md5_bucket(F.col("p")[c], buckets).cast("bigint") for c in cat_cols])
-    label = F.col("label").cast("int") if has_label else F.lit(0)
-    profile = summary.select(*KEY, x_num.alias("x_num"), x_cat.alias("x_cat"), label.alias("label"))
+    profile = client_profiles(rows, profile_stats, num_cols, cat_cols, buckets, list(event_cols) if profile_stats is event_stats else [])
     if profile_stats is event_stats:
         # Same statistics plan as the profile's, so Spark runs the subquery once.
         kept, e_mean, e_std = with_stats(truncate_history(rows, max_seq_len, keep), event_stats,

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from payhist import columns as C
 from payhist.network import model as N
+from payhist.operators import features as Fe
 from payhist.operators import metrics as M
 from payhist.operators import network as Net
 from payhist.operators import sequences as S
+from payhist.plans.evaluation import labelled_predictions
+from payhist.plans.preparation import prepared_rows
 from payhist.plans.sequences import MASK_PROB, SEED, build_samples, read_samples, write_samples
 from payhist.session import work_path
 from payhist.sources import tables
@@ -70,7 +73,9 @@ def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 64-wide profile embedding per train client from the stored checkpoint."""
-    return Net.apply_network(_train_samples(spark, data_dir), _stored_params(spark, data_dir), CONFIG, "profile",
+    train = prepared_rows(spark, data_dir).where(F.col(C.SPLIT) == "train")
+    profiles = S.client_profiles(train, Fe.feature_stats(train, C.PROFILE_NUMERIC))
+    return Net.apply_network(profiles, _stored_params(spark, data_dir), CONFIG, "profile",
                              [C.CLIENT])
 
 
@@ -138,8 +143,8 @@ def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epo
 
 def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = FINETUNE_EPOCHS,
              lr: float = FINETUNE_LR, variant: str = "full", batch_size: int = BATCH_SIZE, sync: str = "epoch",
-             tasks: int | None = None):
-    """Fraud classification on the train samples; ``variant`` zeroes the events or the profile.
+             tasks: int | None = None, cfg: N.NetworkConfig = CONFIG):
+    """Classification of the train samples by their label; ``variant`` zeroes the events or the profile.
 
     ``sync`` and ``tasks`` choose the training loop as for :func:`pretrain`.
     """
@@ -148,7 +153,7 @@ def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epo
     def epoch_table(e: int) -> DataFrame:
         return train.join(_batches(train, e, batch_size), C.CLIENT)
 
-    return Net.train(spark, epoch_table, dict(start), CONFIG, "finetune", epochs, lr, work, sync=sync, tasks=tasks)
+    return Net.train(spark, epoch_table, dict(start), cfg, "finetune", epochs, lr, work, sync=sync, tasks=tasks)
 
 
 def ablate(samples: DataFrame, variant: str) -> DataFrame:
@@ -205,14 +210,91 @@ def finetune_fraud_classifier_averaged(spark: SparkSession, data_dir: str) -> Da
     samples_base = work_path(spark, "samples")
     write_samples(build_samples(spark, data_dir, padded=False), samples_base)
     start, _ = pretrain(spark, samples_base, _stored_params(spark, data_dir), work_path(spark, "pretrain"))
+    groups = Net.averaging_groups(_batches(read_samples(spark, samples_base, "train", padded=False), 0), least=2)
     rows = []
-    for name, sync, tasks in (("batch", "step", None), ("epoch", "epoch", max(2, spark.sparkContext.defaultParallelism))):
+    for name, sync, tasks in (("batch", "step", None), ("epoch", "epoch", groups)):
         params, _ = finetune(spark, samples_base, start, work_path(spark, f"finetune-{name}"), sync=sync, tasks=tasks)
         held = holdout_auc(spark, samples_base, params, splits=("test",)).first()
         rows.append((name, held["n_clients"], held["auc"]))
     return literal_frame(spark, rows, "sync string, n_clients bigint, test_auc double")
 
 
+def finetune_saved_checkpoint(spark: SparkSession, data_dir: str, checkpoint: str) -> DataFrame:
+    """Fine-tune from the checkpoint saved at ``checkpoint``, save the result, and score every val and test client with it.
+
+    ``split, ClientID, label, score``, with the fraud probability as ``score``.
+    """
+    start, cfg = Net.open_checkpoint(spark, checkpoint)
+    samples_base = work_path(spark, "samples")
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
+    params, _ = finetune(spark, samples_base, start, work_path(spark, "finetune"), cfg=cfg)
+    tuned, cfg = Net.open_checkpoint(spark, Net.save_checkpoint(spark, params, cfg, work_path(spark, "finetuned-checkpoint")))
+    held = read_samples(spark, samples_base, padded=False).where(F.col(C.SPLIT) != "train")
+    return Net.apply_network(held, tuned, cfg, "score", [C.SPLIT, C.CLIENT, "label"]).select(C.SPLIT, C.CLIENT, "label", "score")
+
+
+def churn_labels(samples: DataFrame) -> DataFrame:
+    """Train and val samples whose label is 1 if the client has no payment in the next split, else 0."""
+    later = samples.select(F.when(F.col(C.SPLIT) == "val", "train").when(F.col(C.SPLIT) == "test", "val").alias(C.SPLIT),
+                           C.CLIENT, F.lit(0).alias("_back")).where(F.col(C.SPLIT).isNotNull())
+    rows = samples.where(F.col(C.SPLIT) != "test").join(later, [C.SPLIT, C.CLIENT], "left")
+    return rows.withColumn("label", F.coalesce("_back", F.lit(1))).select(samples.columns)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of each val client: ``ClientID, churned, score``.
+
+    The pretrained client network learns which train clients make no payment in
+    val; test payments only decide the ``churned`` column.  Prints the AUC.
+    """
+    samples_base, labelled_base = work_path(spark, "samples"), work_path(spark, "churn-samples")
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
+    write_samples(churn_labels(read_samples(spark, samples_base, padded=False)), labelled_base)
+    start, _ = pretrain(spark, samples_base, _stored_params(spark, data_dir), work_path(spark, "pretrain"))
+    params, _ = finetune(spark, labelled_base, start, work_path(spark, "churn"))
+    Net.save_checkpoint(spark, params, CONFIG, work_path(spark, "churn-checkpoint"))
+    print(f"churn AUC on val clients: {holdout_auc(spark, labelled_base, params, splits=('val',)).first()['auc']}")
+    return Net.apply_network(read_samples(spark, labelled_base, "val", padded=False), params, CONFIG, "score", [C.CLIENT, "label"]).select(
+        C.CLIENT, F.col("label").alias("churned"), "score")
+
+
+def compare_on_same_clients(clients: DataFrame, scores: DataFrame, splits=("val", "test")) -> DataFrame:
+    """``model, split, n_clients, n_fraud, auc, f1`` over the clients that every model scored.
+
+    ``clients`` has ``split, ClientID, label``; ``scores`` one ``score`` for each ``model`` and client.
+    """
+    models = scores.select("model").distinct()
+    complete = scores.groupBy(C.SPLIT, C.CLIENT).agg(F.count(F.lit(1)).alias("_models")).where(
+        F.col("_models") == models.agg(F.count(F.lit(1))).scalar())
+    shared = clients.join(complete.drop("_models"), [C.SPLIT, C.CLIENT]).withColumnRenamed("label", C.LABEL)
+    rows = scores.join(shared, [C.SPLIT, C.CLIENT])
+    found = M.roc_auc(rows).join(M.threshold_metrics(rows).select("model", C.SPLIT, "f1"), ["model", C.SPLIT])
+    # Every model has a row for each split, also without clients.
+    every = models.withColumn(C.SPLIT, F.explode(F.array(*map(F.lit, splits))))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return every.join(found, ["model", C.SPLIT], "left").select(
+        "model", C.SPLIT, count(F.col("n_pos") + F.col("n_neg")).alias("n_clients"), count(F.col("n_pos")).alias("n_fraud"), "auc", "f1")
+
+
+def same_client_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and F1 of the payment models and the fine-tuned client network on the same holdout clients and labels.
+
+    A payment model scores a client by its latest payment in the split, which also gives the label.
+    """
+    samples_base = work_path(spark, "samples")
+    write_samples(build_samples(spark, data_dir, padded=False), samples_base)
+    start, _ = pretrain(spark, samples_base, _stored_params(spark, data_dir), work_path(spark, "pretrain"))
+    params, _ = finetune(spark, samples_base, start, work_path(spark, "finetune"))
+    held = read_samples(spark, samples_base, padded=False).where(F.col(C.SPLIT) != "train")
+    network = Net.apply_network(held, params, CONFIG, "score", [C.SPLIT, C.CLIENT]).select(
+        F.lit("client_network").alias("model"), C.SPLIT, C.CLIENT, "score")
+    latest = prepared_rows(spark, data_dir).groupBy(C.SPLIT, C.CLIENT).agg(
+        F.max(F.struct(C.TIME, C.TRANSACTION_ID))[C.TRANSACTION_ID].alias(C.TRANSACTION_ID))
+    payments = labelled_predictions(spark, data_dir).select("model", C.TRANSACTION_ID, "score").join(latest, C.TRANSACTION_ID).where(
+        F.col(C.SPLIT) != "train").select("model", C.SPLIT, C.CLIENT, "score")
+    return compare_on_same_clients(held.select(C.SPLIT, C.CLIENT, "label"), payments.unionByName(network))
+
+
 def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of the full model, profile only, events only, and no pretraining - all measured."""
     samples_base = work_path(spark, "samples")
