@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text that are hashed together; bounds the memory of a task whatever the batch.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
 _U = np.uint64
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
