@@ -4,7 +4,8 @@ The pages of one host share a template.  Their element streams are aligned one
 after the other.  Where they differ, the wrapper is generalised: elements that
 only some pages have become optional, elements that follow each other in kind
 become a repeated group, and texts that differ become slots.  The slots show
-where a site puts its articles; what never changes is the template's own.
+where a site puts its articles; boxes beside them that never change are the
+template's own.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payhist.llm.markup import BLOCKS, RAW, Element, parse, pieces
+from payhist.llm.markup import RAW, Element, parse, pieces
 from payhist.llm.tables import narrow, others, written
 from payhist.session import ship_package
 
 #: Hosts that a task holds before it passes on their wrappers, and groups that first merge a host's wrappers.
 HELD_HOSTS, FIRST_GROUPS = 500, 16
-#: Pages of a host before a text that all have counts as the template's.
-TEMPLATE_PAGES = 10
 #: Longest repeated group of elements, and alternatives within one element from which the rare ones are joined.
 LONGEST_GROUP, MOST_PARTS = 4, 200
 #: Elements that are never part of an article.
 _SURROUNDINGS = frozenset("nav footer aside form button select dialog noscript iframe svg template head".split()) | RAW
-#: Words in a class, id or role that mark menus, notices, adverts, forms and reader comments.
-_MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words in a class, id or role that mark adverts, notices, forms and reader comments, whatever element they name.
+_ADDED = frozenset("""ad ads advert advertisement adverts comment comments consent cookie cookies disqus footer gdpr masthead
+    newsletter notice popup promo replies signup sponsor sponsored subscribe""".split())
+#: Those and words that mark menus and the like, but on a paragraph may say what it is about.
+_MARKS = _ADDED | frozenset("""banner breadcrumb breadcrumbs header login menu modal nav navbar navigation pager pagination
+    related responses search share sharing sidebar social toolbar widget""".split())
+#: Elements that hold text rather than parts of a page.
+_TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote td th pre figcaption span em strong b i".split())
 _WORD = re.compile(r"[a-z]+")
 #: Elements whose headers are their own, not the site's.
 _SECTIONS = frozenset("article main section".split())
@@ -161,21 +164,13 @@ def align(a: Part, b: Part) -> Part:
     return a
 
 
-@dataclass
-class Fixed:
-    """Texts of its own that an element has on all pages, and the same for the elements within, by their keys."""
-
-    texts: set[str] = field(default_factory=set)
-    within: dict[str, Fixed] = field(default_factory=dict)
-
-
 @dataclass
 class Region:
-    """Where a site's articles stand: the keys from the page down, and the template texts within."""
+    """Where a site's articles stand: the keys from the page down."""
 
     path: tuple[str, ...]
-    template: Fixed
-    #: Keys of containers that hold the article although their marks name surroundings, as in ``has-sidebar``.
+    #: Keys of elements that belong to the article although their marks name surroundings: containers of all of
+    #: it, as in ``has-sidebar``, and paragraphs in it, as in ``menu-item``.
     holders: frozenset[str] = frozenset()
     #: Keys with a part of their own beside a general part that would fit them too.
     apart: frozenset[str] = frozenset()
@@ -238,30 +233,50 @@ def article_region(wrapper: Part) -> Region:
         path, part = best[2:]
     else:
         path, part = (), wrapper
+        slots = slot_chars(wrapper, holders)
         while True:
-            inner = max(part.parts, key=lambda p: weights.get(id(p), 0), default=None)
-            # Go on while one container has most of the text; paragraphs are no containers.
-            if not inner or not inner.parts or weights.get(id(inner), 0) * 10 < 7 * weights[id(part)] or inner.repeated:
+            inner = max(part.parts, key=lambda p: slots.get(id(p), 0), default=None)
+            # Go on while one container has all the text that is a page's own; paragraphs are no containers.
+            if not inner or not inner.parts or slots.get(id(inner), 0) < slots[id(part)] or inner.repeated:
                 break
             path, part = path + (inner.key,), inner
+    return Region(path, holders | marked_paragraphs(part), apart)
+
+
+def slot_chars(wrapper: Part, holders: frozenset[str]) -> dict[int, int]:
+    """For each part outside surroundings, the characters of its pages' own texts, by the part's ``id``.
+
+    Own are texts that differ between pages or that only some have; of a single
+    page, or of equal ones, all texts count.
+    """
+    held: dict[int, int] = {}
+
+    def weigh(part: Part, every: bool) -> int:
+        if surrounds(part.key) and part.key not in holders:
+            return 0
+        own = part.chars if every or part.text is None or part.pages < wrapper.pages else 0
+        held[id(part)] = own + sum(weigh(p, every) for p in part.parts)
+        return held[id(part)]
 
-    def constants(p: Part, fixed: Fixed, fewest: int, in_section: bool) -> Fixed:
-        name = p.key.split(" ")[0]
-        in_section |= name in _SECTIONS
-        if name == "header" and not in_section:
-            # What two pages have in such a header is the site's.
-            fewest = 2
-        if p.text and p.pages >= max(fewest, 0.9 * wrapper.pages):
-            fixed.texts.add(p.text)
-        for q in p.parts:
-            inner = constants(q, fixed.within.get(q.key) or Fixed(), fewest, in_section)
-            if inner.texts or inner.within:
-                fixed.within[q.key] = inner
-        return fixed
-
-    slots = any(p.text is None for p in _all(part))
-    template = constants(part, Fixed(), TEMPLATE_PAGES, _in_section(path)) if slots else Fixed()
-    return Region(path, template, holders, apart)
+    if not weigh(wrapper, wrapper.pages == 1):
+        weigh(wrapper, True)
+    return held
+
+
+def marked_paragraphs(article: Part) -> frozenset[str]:
+    """Keys of text elements in an article whose marks name menus and the like, but which are no links."""
+
+    def totals(part: Part) -> tuple[int, int]:
+        inner = [totals(p) for p in part.parts]
+        return part.chars + sum(c for c, _ in inner), part.linked + sum(n for _, n in inner)
+
+    marked: dict[str, list[Part]] = {}
+    for p in _all(article):
+        name, _, marks = p.key.partition(" ")
+        if name in _TEXTS and marks and surrounds(p.key) and _ADDED.isdisjoint(_WORD.findall(marks)):
+            marked.setdefault(p.key, []).append(p)
+    sums = {key: [sum(n) for n in zip(*map(totals, parts))] for key, parts in marked.items()}
+    return frozenset(key for key, (chars, linked) in sums.items() if chars > linked)
 
 
 def _in_section(path: tuple[str, ...]) -> bool:
@@ -284,8 +299,6 @@ def extract(page: str | None, region: Region | None) -> str:
         # The page does not fit its site's wrapper, so its own decides.
         region = article_region(page_wrapper(tree))
         elements = _at(tree, region)
-    for e in elements:
-        _drop_template(e, region)
     headers = set() if _in_section(region.path) else _site_headers(elements)
     skip = lambda e: id(e) in headers or (surrounds(e.key) and not any(region.fits(e.key, h) for h in region.holders))
     return " ".join("".join(t for e in elements for t in ["\n", *pieces(e, skip)]).split())
@@ -324,23 +337,6 @@ def _site_headers(elements: list[Element]) -> set[int]:
     return {id(e) for e, has_title in headers if titles or not has_title}
 
 
-def _drop_template(element: Element, region: Region, template: Fixed | None = None, in_template: bool = False) -> None:
-    """Remove the template's texts within an element; what differs from them stays, wherever it stands."""
-    template = template or region.template
-    for c in element.children if template.within else ():
-        if isinstance(c, str):
-            continue
-        fixed = template.within.get(c.key) or (template.within.get(general_key(c.key)) if c.key not in region.apart else None)
-        if not fixed:
-            continue
-        text = own_text(c)
-        # Words marked within a sentence are the article's, even if all pages have them, unless the sentence is the template's.
-        known = text in fixed.texts and (in_template or c.name in BLOCKS)
-        _drop_template(c, region, fixed, known or (in_template and not text))
-        if known:
-            c.children = [" " if isinstance(x, str) else x for x in c.children]
-
-
 def host_of(url: str | None) -> str:
     """The host of an address in lower case; empty if there is none."""
     try:
