@@ -9,6 +9,8 @@ What the tables return is ranked by the cosine of the original vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,57 +22,109 @@ from payhist.llm.tables import narrow, written
 from payhist.session import ship_package
 
 COSINE = 0.95
-#: Vectors that the rotations are learned from, rotations, bits of each code at most, and bits of a substring.
-SAMPLE, ROTATIONS, CODE_BITS, TABLE_BITS = 20_000, 2, 64, 16
-#: Share of differing bits up to which two codes count as candidates: twice the angle at the threshold, and some more.
-CODE_SHARE = 0.27
+#: Vectors that the rotations are learned from, and bits of each code at most.
+SAMPLE, CODE_BITS = 20_000, 64
+#: Bits of a substring and numbers of rotations to choose from, the most selective first.  Two substrings of one bit
+#: always meet, so the last choice compares all vectors.
+WIDTHS, ROTATIONS = (16, 12, 10, 8, 6, 4, 1), (2, 4, 8)
+#: Share of pairs just at the threshold that must meet in a table, and pairs that are made up to measure it.
+RECALL, TRIALS = 0.99, 4_000
+#: Bits of a key that hold a substring; the rest holds the number of its table.
+KEY_BITS = 16
 #: Queries and members that are compared in one block, and rows that small keys share a group for.
 BLOCK, GROUP_ROWS = 2_000, 8_000
-#: Distinct vectors of one length up to which all are compared, since they are too few to learn a code from.
-FEW = 200
 
 
-def learn_rotations(sample: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """The mean, and a projection for each code, from unit vectors."""
+@dataclass(frozen=True)
+class Index:
+    """How vectors are coded, and which substrings of their codes are keys of tables."""
+
+    mean: np.ndarray
+    #: A projection for each code.
+    rotations: np.ndarray
+    width: int
+    #: Differing bits in all codes up to which two vectors count as candidates.
+    radius: int
+
+    def encode(self, unit: np.ndarray) -> np.ndarray:
+        """One column of codes for each rotation."""
+        places = np.uint64(1) << np.arange(self.rotations.shape[2], dtype=np.uint64)
+        return np.stack([((unit - self.mean) @ r >= 0) @ places for r in self.rotations], axis=1).astype(np.uint64)
+
+    def substrings(self, codes: np.ndarray) -> np.ndarray:
+        """The value of each table's substring, one column for each table."""
+        if self.width == 1:
+            return codes[:, :1] & np.uint64(1)
+        bits = self.rotations.shape[2]
+        shifts = np.arange(0, bits - self.width + 1, self.width, dtype=np.uint64)
+        return ((codes[:, :, None] >> shifts) & np.uint64(2**self.width - 1)).reshape(len(codes), -1)
+
+    def finds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each row of ``a`` and the same row of ``b`` meet in a table: one bit of a substring may differ."""
+        a, b = self.encode(a), self.encode(b)
+        meet = np.bitwise_count(self.substrings(a) ^ self.substrings(b)).min(axis=1) <= 1
+        return meet & (np.bitwise_count(a ^ b).sum(axis=1) <= self.radius)
+
+
+def learn_rotation(reduced: np.ndarray, seed: int, rounds: int = 40) -> np.ndarray:
+    """A rotation after which the signs of ``reduced`` lose little, from a random start."""
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(reduced.shape[1],) * 2))
+    for _ in range(rounds):
+        left, _, right = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
+        rotation = (left @ right).T
+    return rotation
+
+
+def threshold_pairs(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample, each with one made up at the threshold: half of them moved as others differ, half anyhow."""
+    rng = np.random.default_rng(3)
+    start, one, two = sample[rng.integers(0, len(sample), (3, TRIALS))]
+    move = rng.normal(size=start.shape)
+    move[::2] = np.where((one != two).any(axis=1, keepdims=True), one - two, move)[::2]
+    move -= (move * start).sum(axis=1, keepdims=True) * start
+    length = np.linalg.norm(move, axis=1, keepdims=True)
+    return start, COSINE * start + np.sqrt(1 - COSINE**2) * move / np.maximum(length, 1e-12)
+
+
+def fit_index(sample: np.ndarray) -> Index:
+    """The most selective tables in which pairs at the threshold meet, for unit vectors like those of ``sample``.
+
+    The more alike all vectors are, the less tells near ones from others, and
+    the more and shorter substrings it takes.
+    """
     mean = sample.mean(axis=0)
-    centred = sample - mean
     bits = min(CODE_BITS, sample.shape[1])
-    _, axes = np.linalg.eigh(centred.T @ centred)
+    _, axes = np.linalg.eigh((sample - mean).T @ (sample - mean))
     axes = axes[:, ::-1][:, :bits]
-    reduced = centred @ axes
-    found = []
-    for i in range(ROTATIONS):
-        rotation, _ = np.linalg.qr(np.random.default_rng(i).normal(size=(bits, bits)))
-        for _ in range(rounds):
-            left, _, right = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
-            rotation = (left @ right).T
-        found.append(axes @ rotation)
-    return mean, np.stack(found)
-
-
-def encode(unit: np.ndarray, mean: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """One column of codes for each rotation."""
-    places = np.uint64(1) << np.arange(rotations.shape[2], dtype=np.uint64)
-    return np.stack([((unit - mean) @ r >= 0) @ places for r in rotations], axis=1).astype(np.uint64)
-
-
-def _unit(values: list) -> np.ndarray:
+    a, b = threshold_pairs(sample)
+    rotations: list[np.ndarray] = []
+    for width in WIDTHS:
+        for n in ROTATIONS if 1 < width <= bits else ROTATIONS[:1] if width == 1 else ():
+            while len(rotations) < n:
+                rotations.append(axes @ learn_rotation((sample - mean) @ axes, len(rotations)))
+            index = Index(mean, np.stack(rotations[:n]), width, n * bits)
+            if width == 1:
+                return index
+            apart = np.bitwise_count(index.encode(a) ^ index.encode(b)).sum(axis=1)
+            index = replace(index, radius=int(np.quantile(apart, 0.999)))
+            found = index.finds(a, b)
+            if min(found[::2].mean(), found[1::2].mean()) >= RECALL:
+                return index
+    raise AssertionError("the last width always fits")
+
+
+def unit_rows(values: list) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
     rows = np.array([np.asarray(v, dtype=np.float64) for v in values])
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _substrings(codes: np.ndarray, bits: int) -> np.ndarray:
-    """The value of each table's substring, one column for each table."""
-    shifts = np.arange(0, bits, TABLE_BITS, dtype=np.uint64)
-    return ((codes[:, :, None] >> shifts) & np.uint64(2**TABLE_BITS - 1)).reshape(len(codes), -1)
-
-
-def _compare(frame: pd.DataFrame, bits: int) -> pd.DataFrame:
+def _compare(frame: pd.DataFrame, index: Index) -> pd.DataFrame:
     """For a group of keys: how many members each query links, and the smallest node of its component there."""
     out = []
-    unit, codes = _unit(frame["vector"].tolist()), np.array(frame["codes"].tolist()).reshape(len(frame), -1).view(np.uint64)
-    sub, node, copies = _substrings(codes, bits), frame["node"].to_numpy(), frame["copies"].to_numpy()
+    unit, codes = unit_rows(frame["vector"].tolist()), np.array(frame["codes"].tolist()).reshape(len(frame), -1).view(np.uint64)
+    sub, node, copies = index.substrings(codes), frame["node"].to_numpy(), frame["copies"].to_numpy()
     asks = frame["asks"].to_numpy()
     for key, rows in frame.groupby("key").indices.items():
         q, m = rows[asks[rows]], rows[~asks[rows]]
@@ -82,7 +136,7 @@ def _compare(frame: pd.DataFrame, bits: int) -> pd.DataFrame:
         # A pair counts in the first table in which it meets.
         a, b = np.nonzero(near)
         meets = np.bitwise_count(sub[q[a]] ^ sub[m[b]]) <= 1
-        counted = meets.argmax(axis=1) == key >> TABLE_BITS
+        counted = meets.argmax(axis=1) == key >> KEY_BITS
         links = np.bincount(a, copies[m[b]] * counted, len(q)).astype(np.int64)
         low_q, low_m = node[q].copy(), node[m].copy()
         while True:
@@ -101,30 +155,30 @@ def _links(vectors: DataFrame) -> DataFrame:
     """``node, low, links`` from every block of every table; ``vectors`` has distinct ``vector``s with ``node, copies``."""
     spark = vectors.sparkSession
     rows = vectors.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()
-    unit = _unit(rows["vector"].tolist())
-    mean, rotations = learn_rotations(unit)
-    bits = rotations.shape[2]
-    shared = spark.sparkContext.broadcast((mean, rotations))
+    fitted = fit_index(unit_rows(rows["vector"].tolist()))
+    shared = spark.sparkContext.broadcast(fitted)
 
     def add_codes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            codes = encode(_unit(frame["vector"].tolist()), *shared.value) if len(frame) else np.zeros((0, 2), np.uint64)
-            sub = _substrings(codes, bits).astype(np.int64)
+            if frame.empty:
+                continue
+            codes = shared.value.encode(unit_rows(frame["vector"].tolist()))
+            sub = shared.value.substrings(codes).astype(np.int64)
             frame["codes"] = list(codes.view(np.int64))
-            frame["keys"] = list(sub + (np.arange(sub.shape[1]) << TABLE_BITS))
+            frame["keys"] = list(sub + (np.arange(sub.shape[1]) << KEY_BITS))
             yield frame
 
     coded = written(vectors.mapInPandas(
         add_codes, f"node long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}, "
                    "codes array<long>, keys array<long>"), "codes")
     index = coded.select(F.explode("keys").alias("key"), "node", "codes")
-    flips = F.array(*[F.lit(0), *[F.lit(1 << i) for i in range(min(TABLE_BITS, bits))]])
+    flips = F.array(*[F.lit(0), *[F.lit(1 << i) for i in range(fitted.width)]])
     probes = index.select(F.explode(F.transform(flips, lambda f: F.col("key").bitwiseXOR(f))).alias("key"), "node", "codes")
     a, b = probes.alias("a"), index.alias("b")
-    apart = sum((F.bit_count(F.expr(f"a.codes[{i}] ^ b.codes[{i}]")) for i in range(ROTATIONS)), F.lit(0))
+    apart = sum((F.bit_count(F.expr(f"a.codes[{i}] ^ b.codes[{i}]")) for i in range(len(fitted.rotations))), F.lit(0))
     # Most probes meet nobody near; only those that do are given their vectors.
     asked = written(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
-                           & (apart <= int(CODE_SHARE * bits * ROTATIONS)), "left_semi").select("key", "node"), "probes")
+                           & (apart <= fitted.radius), "left_semi").select("key", "node"), "probes")
     sizes = asked.groupBy("key").agg(F.count("*").alias("queries")).join(
         index.groupBy("key").agg(F.count("*").alias("members")), "key")
     groups = 1 + asked.count() // GROUP_ROWS
@@ -140,15 +194,7 @@ def _links(vectors: DataFrame) -> DataFrame:
         F.xxhash64("key", "i", "j"))
     both = asks.select("key", "node", "i", "j", "q", "m", "asks").unionByName(told).withColumn("group", group)
     return both.select("group", "key", "node", "asks").join(coded.drop("keys"), "node").groupBy("group").applyInPandas(
-        lambda frame: _compare(frame, bits), "node long, low long, links long")
-
-
-def _links_of_few(vectors: DataFrame) -> DataFrame:
-    """``node, low, links`` as from ``_links``, by comparing all vectors of each length."""
-    both = vectors.select("node", "copies", "vector", F.size("vector").alias("n"), F.lit(0).cast("long").alias("key"),
-                          F.array_repeat(F.lit(0).cast("long"), ROTATIONS).alias("codes"),
-                          F.explode(F.array(F.lit(True), F.lit(False))).alias("asks"))
-    return both.groupBy("n").applyInPandas(lambda frame: _compare(frame, TABLE_BITS), "node long, low long, links long")
+        lambda frame: _compare(frame, shared.value), "node long, low long, links long")
 
 
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -168,15 +214,12 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     classes = written(rows.where(usable).groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies")),
                       "vector-classes")
-    lengths = classes.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("distinct")).orderBy("n").collect()
+    lengths = [r["n"] for r in classes.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
     if not lengths:
         return rows.select(F.col("node").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("node").alias("component_id"), F.lit(True).alias("kept"))
-    many = [r["n"] for r in lengths if r["distinct"] > FEW]
-    found = _links_of_few(classes.where(~F.size("vector").isin(many)))
-    for n in many:
-        found = found.unionByName(_links(classes.where(F.size("vector") == n).select("node", "copies", "vector")))
-    found = written(found, "vector-links")
+    found = written(reduce(DataFrame.unionByName, [
+        _links(classes.where(F.size("vector") == n).select("node", "copies", "vector")) for n in lengths]), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     labels = (classes.join(links, "node", "left").join(components, "node", "left")

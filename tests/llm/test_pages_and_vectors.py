@@ -54,12 +54,43 @@ def site_articles(pages: list[str]) -> list[str]:
     return [site_wrappers.extract(p, region) for p in pages]
 
 
+SIZES = pytest.mark.parametrize("n", [1, 9, 12, 450])
+
+
+@SIZES
 @pytest.mark.parametrize("name", ["p", "div"])
-def test_template_text_beside_articles_of_its_kind(name):
-    """A note that all pages have goes; text in elements of the same kind stays, and so does text within the note's element."""
-    pages = [f"<article><{name}>Same <b>note</b></{name}><h1>Head {i}</h1><{name}>Body <b>note</b> {i}</{name}>"
-             f"<section>Label<p>Part {i}</p></section></article>" for i in range(12)]
-    assert site_articles(pages) == [f"Head {i} Body note {i} Part {i}" for i in range(12)]
+def test_text_that_all_articles_share(name, n):
+    """Notes, labels and author lines within articles stay, even if every page of the site has them."""
+    pages = [f"<article><{name}>Same <b>note</b></{name}><h1>Head {i}</h1><p>By Ann Lee</p><{name}>Body <b>note</b> {i}</{name}>"
+             f"<h2>Ingredients</h2><section>Label<p>Part {i}</p></section></article>" for i in range(n)]
+    assert site_articles(pages) == [f"Same note Head {i} By Ann Lee Body note {i} Ingredients Label Part {i}" for i in range(n)]
+
+
+@SIZES
+@pytest.mark.parametrize("closing", ["Thanks for reading", "Closing {i}"])
+def test_pages_without_an_article_element(closing, n):
+    """Title, lead and closing line stand beside the container with most of the text."""
+    long = "word " * 80
+    pages = [f'<body><nav><a href="/">Home</a></nav><div class="page"><h1>Head {i}</h1><p>Lead {i}</p><div class="body"><p>{long}{i}</p>'
+             f'<p>{long}</p></div><p>{closing.format(i=i)}</p></div><footer>Imprint</footer></body>' for i in range(n)]
+    assert site_articles(pages) == [f"Head {i} Lead {i} {long}{i} {long}{closing.format(i=i)}" for i in range(n)]
+
+
+@SIZES
+@pytest.mark.parametrize("marks", ["menu-item", "related"])
+def test_marked_paragraphs_of_an_article(marks, n):
+    """What a paragraph is about does not make it a menu; links and adverts still go."""
+    pages = [f'<article><h1>Head {i}</h1><p class="{marks}">Soup {i}</p><p>{"word " * 9}{i}</p><p class="share"><a>Share {i}</a></p>'
+             f'<p class="advert">Buy {i}</p></article>' for i in range(n)]
+    assert site_articles(pages) == [f"Head {i} Soup {i} {'word ' * 9}{i}" for i in range(n)]
+
+
+@pytest.mark.parametrize("n", [2, 12])
+def test_boxes_that_never_change(n):
+    """Without an article element, the smallest container of all that differs between pages is the article."""
+    pages = [f'<body><div id="top">Welcome</div><div id="text"><h1>Head {i}</h1><p>By Ann Lee</p><p>Text {i}</p></div><div id="end">Bye</div></body>'
+             for i in range(n)]
+    assert site_articles(pages) == [f"Head {i} By Ann Lee Text {i}" for i in range(n)]
 
 
 @pytest.mark.parametrize("marks", ["layout has-sidebar", "no-sidebar", "comments-open", "header-fixed"])
@@ -171,6 +202,21 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"] for i, _ in vectors[-7:])
 
 
+@pytest.mark.parametrize("size", [16, 64, 384])
+@pytest.mark.parametrize("shared", [0.0, 0.8, 0.9])
+def test_tables_fit_vectors_with_a_common_direction(size, shared):
+    """At least 98% of the links are between vectors that meet in a table, however alike all vectors are."""
+    rng = np.random.default_rng(size)
+    own = similar_vectors.unit_rows(list(rng.normal(size=(2000, size))))
+    common = np.eye(size)[0]
+    rows = similar_vectors.unit_rows(list(np.sqrt(shared) * common + np.sqrt(1 - shared) * own))
+    noise = similar_vectors.unit_rows(list(rng.normal(size=rows.shape)))
+    close = similar_vectors.unit_rows(list(rows + rng.uniform(0.1, 0.33, size=(len(rows), 1)) * noise))
+    linked = (rows * close).sum(axis=1) >= similar_vectors.COSINE
+    index = similar_vectors.fit_index(np.concatenate([rows, close]))
+    assert linked.sum() > 500 and index.finds(rows[linked], close[linked]).mean() >= 0.98
+
+
 def test_vectors_of_several_lengths(spark):
     vectors = [[1.0, 0.0, 0.0]] * 2 + [[1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [0.9, 0.1], [0.0, 1.0]]
     found = similar_vectors.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
