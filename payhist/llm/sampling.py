@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payhist.llm.tables import narrow, written
+
 
 def labelled_sample(rows: DataFrame, id_col: str, group: str, size: int) -> DataFrame:
     """``id_col, group`` of at most ``size`` rows of each group, the same ones on every run.
@@ -15,7 +17,8 @@ def labelled_sample(rows: DataFrame, id_col: str, group: str, size: int) -> Data
     of any size orders little more than the sample.
     """
     draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / float(1 << 53)
-    counts = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
+    # Groups are few, as a rule; then no row is moved before most are left out, however many one group has.
+    counts = narrow(written(rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows")), "group-sizes"))
     near = rows.withColumn("_draw", draw).join(counts, F.col(group) == F.col("_group")).where(
         F.col("_draw") * F.col("_rows") <= 1.25 * size + 10)
     order = Window.partitionBy(group).orderBy("_draw", id_col)
