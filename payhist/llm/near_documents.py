@@ -25,8 +25,8 @@ from payhist.session import ship_package
 SHINGLE_WORDS = 5
 PERCENT = 75
 #: Half keys on each side, and minima in each.  Sets with a similarity of 0.75 share a table with probability
-#: (1 - (1 - 0.75^2)^12)^2 = 0.9999.
-HALF_KEYS, MINIMA = 12, 2
+#: (1 - (1 - 0.75^4)^16)^2 = 0.995, those with 0.8 with 0.9996, and those with 0.3 with 0.015 only.
+HALF_KEYS, MINIMA = 16, 4
 
 
 def half_keys(values: np.ndarray, bounds: np.ndarray, n: int, width: int) -> np.ndarray:
