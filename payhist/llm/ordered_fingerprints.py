@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 KMER_WORDS = 2
 #: Components of a fingerprint: 2 ** SLOT_BITS.
 SLOT_BITS = 6
-#: Low bits of a packed k-mer that hold its place in the text; the rest holds its hash.
-PLACE_BITS = 26
+#: Low bits of a packed k-mer that hold its place in the text, enough for the longest array that Spark can hold; the
+#: rest holds its hash.
+PLACE_BITS = 28
 #: Ranges of ids for each shuffle partition, so that one range is a small part of a task.
 RANGES_PER_PARTITION = 4
 _WORD_GAP = "[ \\t\\n\\x0B\\f\\r]+"
@@ -33,15 +34,28 @@ def _packed_kmers(text: Column) -> Column:
     return F.flatten(F.transform(F.array(words), lambda w: F.transform(w, lambda x, i: packed(x, i, w))))
 
 
+def _numbered(packed: Column) -> Column:
+    """Packed k-mers, sorted, with each hash replaced by one of the k-mer and its number among its occurrences."""
+    key = lambda x: F.shiftrightunsigned(x, PLACE_BITS)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(PLACE_BITS))])
+
+    def numbered(x: Column, i: Column) -> Column:
+        equal = lambda before: F.coalesce(key(F.get(packed, i - before)) == key(x), F.lit(False))
+        # Occurrences stand together, so a binary search finds how many precede; most k-mers have none.
+        number = F.when(equal(F.lit(1)), F.aggregate(
+            steps, F.lit(0), lambda n, step: n + F.when(equal(n + step), step).otherwise(0))).otherwise(0)
+        return F.shiftleft(F.xxhash64(key(x), number), PLACE_BITS).bitwiseOR(x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+
+    return F.transform(packed, numbered)
+
+
 def with_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
     """``df`` with the fingerprint of ``text`` as ``name``: an array of longs, one for each slot that has a k-mer.
 
-    K-mers are numbered by occurrence and compared by (hash, number).  The top
-    bits of the hash deal them to slots; each slot selects its two smallest,
-    restores their order in the text and hashes the pair, so its value says
-    what stands where relative to what.  Because places sort below hashes, the
-    occurrences of one k-mer follow each other in text order, and one sort of
-    packed numbers gives all slots their choice.
+    K-mers are hashed together with their number among equal ones, so each
+    repeat counts as a k-mer of its own.  The top bits of the hash deal them to slots;
+    each slot selects its two smallest, restores their order in the text and hashes
+    the pair, so its value says what stands where relative to what.
     """
     packed, heads = f"{name}_packed", f"{name}_heads"
 
@@ -51,11 +65,11 @@ def with_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
         one, two = F.shiftrightunsigned(first, PLACE_BITS), F.shiftrightunsigned(second, PLACE_BITS)
         places = F.lit((1 << PLACE_BITS) - 1)
         in_order = first.bitwiseAND(places) < second.bitwiseAND(places)
-        # Of two occurrences of one k-mer the first in the text is also the first selected.
-        value = F.when(~paired, F.xxhash64(one)).when(in_order, F.xxhash64(one, two)).otherwise(F.xxhash64(two, one, F.lit(1)))
+        value = F.when(~paired, F.xxhash64(one)).when(in_order, F.xxhash64(one, two)).otherwise(F.xxhash64(two, one))
         return F.shiftleft(_slot(first), 64 - SLOT_BITS).bitwiseOR(F.shiftrightunsigned(value, SLOT_BITS))
 
     df = df.withColumn(packed, F.sort_array(_packed_kmers(text)))
+    df = df.withColumn(packed, F.sort_array(_numbered(F.col(packed))))
     at = lambda i: F.get(F.col(packed), i)
     starts = F.filter(F.sequence(F.lit(0), F.size(packed) - 1), lambda i: (i == 0) | (_slot(at(i)) != _slot(at(i - 1))))
     df = df.withColumn(heads, F.transform(starts, lambda i: F.struct(at(i).alias("first"), at(i + 1).alias("second"))))

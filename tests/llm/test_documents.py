@@ -6,9 +6,12 @@ import hashlib
 import os
 import random
 import re
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from payhist.llm import (language, near_documents, ordered_fingerprints, pair_index_bpe, repeated_passages, source_mixture,
@@ -128,6 +131,46 @@ def test_fingerprints(docs):
     assert found[170]["near_edited"] > found[170]["near_next"]
 
 
+def fingerprint_by_definition(text: str) -> str:
+    """The fingerprint of a text from sorted lists of its numbered word pairs."""
+    def hashed(*values, mask: int = 2**64 - 1) -> int:
+        seed = 42
+        for v in values:
+            data = v.encode() if isinstance(v, str) else struct.pack("<q" if v[1] == 8 else "<i", v[0])
+            seed = xxhash.xxh64_intdigest(data, seed)
+        return seed & mask
+
+    bits = ordered_fingerprints.PLACE_BITS
+    short, slot_shift = 2**(64 - bits) - 1, 64 - bits - ordered_fingerprints.SLOT_BITS
+    words = re.split("[ \\t\\n\\x0B\\f\\r]+", text)
+    seen, slots = Counter(), {}
+    for place in range(len(words)):
+        pair = hashed(*words[place:place + 2], mask=short)
+        numbered = hashed((pair, 8), (seen[pair], 4), mask=short)
+        seen[pair] += 1
+        slots.setdefault(numbered >> slot_shift, []).append((numbered, place))
+    out = []
+    for slot in sorted(slots, key=lambda s: (s < 2**(ordered_fingerprints.SLOT_BITS - 1), s)):
+        # Numbers of 64 bits have a sign, so the upper half sorts first.
+        chosen = sorted(sorted(slots[slot])[:2], key=lambda x: x[1])
+        out.append(slot << 64 - ordered_fingerprints.SLOT_BITS
+                   | hashed(*[(n, 8) for n, _ in chosen]) >> ordered_fingerprints.SLOT_BITS)
+    return "".join(f"{v:016X}" for v in out)
+
+
+def test_fingerprints_equal_their_definition(docs):
+    found = rows(ordered_fingerprints.compare_with_edited(docs))
+    for doc, text, *_ in made_up_documents():
+        assert found[doc]["fingerprint"] == fingerprint_by_definition(text or "")
+
+
+def test_repeats_change_fingerprints(spark):
+    sentence = made_up_words(9, 12) + " "
+    df = spark.createDataFrame([(0, sentence * 2), (1, sentence * 1000), (2, sentence * 990)], "doc_id long, text string")
+    found = rows(ordered_fingerprints.compare_with_edited(df))
+    assert found[0]["near_next"] < 0.2 and found[1]["near_next"] > 0.8
+
+
 def test_fingerprints_follow_order(spark):
     """Moved halves keep every k-mer but one, and still change an ordered fingerprint."""
     words = made_up_words(6, 400).split()
