@@ -83,25 +83,11 @@ def chosen_runs(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return picked, hashes[picked]
 
 
-def run_units(docs: DataFrame) -> DataFrame:
-    """The chosen runs of ``docs`` (``node, text``): document, first word and hash."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            ids = frame["node"].to_numpy()
-            for w in hash_words(frame["text"].tolist()):
-                starts, hashes = chosen_runs(w)
-                text = w.text_of[starts]
-                yield pd.DataFrame({"node": ids[w.first + text], "place": starts - w.bounds()[text],
-                                    "hash": hashes.view(np.int64)})
-
-    return docs.mapInPandas(run, T.StructType([
-        T.StructField("node", docs.schema["node"].dataType), T.StructField("place", T.IntegerType()),
-        T.StructField("hash", T.LongType())]))
-
-
 def passage_units(docs: DataFrame, bands: int) -> DataFrame:
-    """Sentences and long paragraphs of ``docs`` (``node, text``): document, word range, hash, and a paragraph's bands."""
+    """What is matched of ``docs`` (``node, text``): document, word range, hash, and a long paragraph's bands.
+
+    Sentences, chosen runs and long paragraphs each have a row.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -110,6 +96,11 @@ def passage_units(docs: DataFrame, bands: int) -> DataFrame:
                 starts, ends, new_line, place = sentences(w)
                 if not len(starts):
                     continue
+                first, hashes = chosen_runs(w)
+                text = w.text_of[first]
+                first = first - w.bounds()[text]
+                yield pd.DataFrame({"node": ids[w.first + text], "place": first, "end": first + MIN_WORDS, "bands": None,
+                                    "hash": hashes.view(np.int64)})
                 doc = ids[w.first + w.text_of[starts]]
                 yield pd.DataFrame({"node": doc, "place": place, "end": place + ends - starts, "bands": None,
                                     "hash": run_hashes(w.hashes, starts, ends, _SENTENCE).view(np.int64)})
@@ -172,7 +163,7 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     bands = tune_bands(PERCENT / 100, RECALL)
     units = written(passage_units(docs, bands), "passages")
     keys = (units.where("bands IS NOT NULL").select("hash", F.posexplode("bands").alias("band", "value"))
-            .select(F.xxhash64("band", "value").alias("key"), F.col("hash").alias("node")).distinct())
+            .select(F.xxhash64("band", "value").alias("key"), F.col("hash").alias("node")))
     near = similar_components(colliding(keys), lambda nodes: _paragraph_items(docs, units, nodes), PERCENT)
     near = near.select(F.col("node").alias("hash"), "component")
     classes = units.groupBy("hash").agg(F.min("node").alias("first"), F.max("node").alias("final"))
@@ -180,13 +171,8 @@ def repeated_units(docs: DataFrame) -> DataFrame:
                                                                      F.max("node").alias("final"))
     known = classes.join(near, "hash", "left_anti").select("hash", "first", "final").union(
         near.join(near_classes, "component").select("hash", "first", "final")).where("first < final")
-    runs = run_units(docs)
-    known_runs = runs.groupBy("hash").agg(F.min("node").alias("first"), F.max("node").alias("final")).where("first < final")
-    found = units.select("node", "place", "end", "hash").join(known, "hash").where("node > first").select(
-        "node", "place", "end")
-    found_runs = runs.join(known_runs, "hash").where("node > first").select(
-        "node", "place", (F.col("place") + MIN_WORDS).alias("end"))
-    return found.union(found_runs).groupBy("node").agg(F.collect_list(F.struct("place", "end")).alias("repeats"))
+    found = units.select("node", "place", "end", "hash").join(known, "hash").where("node > first")
+    return found.groupBy("node").agg(F.collect_list(F.struct("place", "end")).alias("repeats"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

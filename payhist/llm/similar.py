@@ -19,9 +19,9 @@ COLUMNS = 4_096
 
 
 def colliding(buckets: DataFrame) -> DataFrame:
-    """Rows of ``buckets`` (``key, node``) whose key another node has too."""
-    shared = buckets.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    return buckets.join(shared.select("key"), "key")
+    """``key, node, lead``: rows of ``buckets`` (``key, node``) whose key another node has too, with its smallest node."""
+    shared = buckets.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("final")).where("lead < final")
+    return buckets.join(shared.drop("final"), "key")
 
 
 def common_items(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -81,7 +81,7 @@ def _linked(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
 def similar_components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int = 75) -> DataFrame:
     """``node, component`` of all nodes that a chain of similar sets links; nodes without links have no row.
 
-    ``members`` (``key, node``) holds the colliding rows of all buckets.
+    ``members`` holds the ``colliding`` rows of all buckets.
     ``load_sets`` takes a table of ``node`` and returns ``node, items`` with each
     node's whole set as distinct numbers.  Two nodes are linked if
     ``100 * intersection >= percent * union``.
@@ -91,8 +91,7 @@ def similar_components(members: DataFrame, load_sets: Callable[[DataFrame], Data
     missed because a pair met in no bucket, and no table of pairs is built: a
     block returns at most one row for each of its nodes.
     """
-    leads = members.groupBy("key").agg(F.min("node").alias("lead"))
-    chains = members.join(leads, "key").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    chains = members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     clusters = written(connected_components(chains).withColumnRenamed("component", "cluster"), "clusters")
     sets = written(load_sets(clusters.select("node")).join(clusters, "node"), "sets")
     sizes = written(sets.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.size("items")).alias("items")).select(
