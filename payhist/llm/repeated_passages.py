@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from payhist.llm.near_documents import half_keys
 from payhist.llm.similar import colliding, similar_components
-from payhist.llm.tables import narrow, others, written
+from payhist.llm.tables import narrow, others, written, written_alone
 from payhist.llm.words import Words, hash_words, run_hashes, shingles
 from payhist.session import ship_package
 
@@ -190,7 +190,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
-    found = written(repeated_units(texts), "repeats").toDF("_node", "_repeats")
+    found = written_alone(lambda: repeated_units(texts), "repeats").toDF("_node", "_repeats")
 
     @F.pandas_udf("text string, removed_words int")
     def cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:

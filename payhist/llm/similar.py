@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payhist.llm.components import connected_components
-from payhist.llm.tables import narrow, written
+from payhist.llm.tables import narrow, written, written_alone
 
 #: Sets, and numbers in them, that one side of a comparison holds at most.
 BLOCK_SETS, BLOCK_ITEMS = 1_000, 2_000_000
@@ -91,6 +91,10 @@ def similar_components(members: DataFrame, load_sets: Callable[[DataFrame], Data
     missed because a pair met in no bucket, and no table of pairs is built: a
     block returns at most one row for each of its nodes.
     """
+    return written_alone(lambda: _components(members, load_sets, percent), "components")
+
+
+def _components(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     chains = members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     clusters = written(connected_components(chains).withColumnRenamed("component", "cluster"), "clusters")
     sets = written(load_sets(clusters.select("node")).join(clusters, "node"), "sets")
@@ -109,4 +113,4 @@ def similar_components(members: DataFrame, load_sets: Callable[[DataFrame], Data
     node = sets.schema["node"].dataType.simpleString()
     links = dealt.select("group", "cluster", "node", "side", "items").groupBy("group").applyInPandas(
         lambda frame: _linked(frame, percent), f"a {node}, b {node}")
-    return written(connected_components(links), "components")
+    return connected_components(links)

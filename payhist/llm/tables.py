@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from payhist.session import work_path
 #: Rows of a few numbers each that a join may broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+#: For each call of ``written_alone`` that runs, the folders that were written within.
+_made: list[list[str]] = []
+
 
 def others(df: DataFrame, *names: str) -> list[str]:
     """The columns of ``df`` aside from ``names``, which an operator sets anew; case does not count."""
@@ -24,9 +29,30 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
+    for within in _made[-1:]:
+        within.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build`` returns, then delete the intermediate tables that it wrote on the way.
+
+    Nothing that outlives the call may read those tables.
+    """
+    _made.append([])
+    try:
+        found = written(build(), name)
+    finally:
+        *passing, last = _made.pop() or [None]
+    spark = found.sparkSession
+    for path in passing:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    for around in _made[-1:]:
+        around.append(last)
+    return found
+
+
 def narrow(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written table of short rows for broadcast if it has at most ``rows`` rows; beyond that, Spark shuffles it."""
     return F.broadcast(df) if df.count() <= rows else df

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from payhist.llm import (language, near_documents, ordered_fingerprints, pair_index_bpe, repeated_passages, source_mixture,
                          text_quality)
 from payhist.llm.boosted_trees import fit_trees
+from payhist.llm.tables import written, written_alone
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, key string"
 
@@ -131,6 +132,20 @@ def test_fingerprints(docs):
     assert found[170]["near_edited"] > found[170]["near_next"]
 
 
+def test_intermediate_tables_are_deleted(spark):
+    """What a step wrote on its way goes, other tables and the results of steps within stay until their reader is done."""
+    kept = written(spark.range(3), "kept")
+    inner = []
+
+    def build():
+        inner.append(written_alone(lambda: written(kept, "first").where("id > 0"), "second"))
+        return inner[0].where("id > 1")
+
+    found = written_alone(build, "third")
+    assert kept.count() == 3 and [r["id"] for r in found.collect()] == [2]
+    assert not os.path.exists(inner[0].inputFiles()[0].removeprefix("file:"))
+
+
 def fingerprint_by_definition(text: str) -> str:
     """The fingerprint of a text from sorted lists of its numbered word pairs."""
     def hashed(*values, mask: int = 2**64 - 1) -> int:
