@@ -117,6 +117,36 @@ def threshold_metrics(scored: DataFrame, threshold: float = 0.5, score: str = "s
     )
 
 
+def tuned_threshold_metrics(scored: DataFrame, models: DataFrame, score: str = "score", label: str = C.LABEL,
+                            tune_on: str = "val", report_on: str = "test") -> DataFrame:
+    """One row per model: the threshold with the best F1 on one split, and what it catches on the other.
+
+    Fraud is flagged when ``score >= threshold``.  Every score of ``tune_on`` is
+    a candidate; among equal F1 the greatest wins.  Without fraud there, all
+    columns but ``model`` are NULL, as is a ratio whose denominator is 0.
+    """
+    y = F.col(label).cast("int") == 1
+    counts = scored.where(F.col(C.SPLIT).isin(tune_on, report_on)).groupBy("model", C.SPLIT, score).agg(
+        F.count_if(y).alias("_p"), F.count_if(~y).alias("_n"))
+    tuning = counts.where(F.col(C.SPLIT) == tune_on)
+    fraud = tuning.groupBy("model").agg(F.sum("_p").alias("_all")).where("_all > 0")
+    above = grouped_prefix_sums(tuning, ["model"], [F.col(score).desc()], {"_pa": F.col("_p"), "_na": F.col("_n")})
+    caught = F.col("_pa") + F.col("_p")
+    f1 = 2 * caught / (caught + F.col("_na") + F.col("_n") + F.col("_all"))
+    best = above.join(fraud, "model").groupBy("model").agg(F.max(F.struct(f1.alias("f1"), F.col(score).alias("at"))).alias("_best"))
+    best = best.select("model", F.col("_best.at").alias("threshold"), F.col("_best.f1").alias("val_f1"))
+    flagged = F.col(score) >= F.col("threshold")
+    found = counts.where(F.col(C.SPLIT) == report_on).join(best, "model").groupBy("model").agg(
+        F.sum(F.when(flagged, F.col("_p"))).alias("tp"), F.sum(F.when(flagged, F.col("_n"))).alias("fp"),
+        F.sum(F.when(~flagged, F.col("_p"))).alias("fn"), F.sum(F.when(~flagged, F.col("_n"))).alias("tn"))
+    cells = {c: F.when(F.col("threshold").isNotNull(), F.coalesce(c, F.lit(0))).cast("bigint") for c in ("tp", "fp", "fn", "tn")}
+    ratio = lambda part, whole: F.when(whole > 0, part / whole)
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return models.join(best, "model", "left").join(found, "model", "left").withColumns(cells).select(
+        "model", "threshold", "val_f1", *cells, ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + fn).alias("recall"),
+        ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 def comparison_table(aucs: DataFrame, models: DataFrame, splits: Sequence[str] = ("val", "test")) -> DataFrame:
     """One row per model: its AUC on each holdout split (NULL where absent)."""
     wide = aucs.groupBy("model").agg(

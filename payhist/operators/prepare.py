@@ -10,13 +10,15 @@ every test payment.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from payhist import columns as C
-from payhist.functions.expressions import render_key_part
+from payhist.functions.expressions import nan_to_null, render_key_part
+from payhist.session import checkpoint_dir
 from payhist.sources.literals import literal_frame
 
 
@@ -181,6 +183,53 @@ def key_collisions(keyed: DataFrame, key_cols: Sequence[str] = C.KEY_PARTS, name
     return per_key.where(F.col("key_tuples") >= 2).select(name, F.col("key_tuples").cast("bigint"), "rows")
 
 
+def link_scattered_clients(payments: DataFrame, key_cols: Sequence[str] = C.KEY_PARTS, id_col: str = C.TRANSACTION_ID,
+                           sep: str = C.KEY_SEPARATOR, unknown: str = C.UNKNOWN, name: str = "linked_id") -> DataFrame:
+    """``id_col, name``: each payment's client key after gaps and spelling no longer split clients.
+
+    Text parts are compared without A-Z case and outer spaces; empty, ``unknown``
+    and -1 count as missing.  A key with missing parts becomes the fullest key
+    that has all its parts, if there is exactly one; where several disagree it
+    stays, since any of them may be the client.  Copies of a payment give one row.
+
+    No two keys are compared: each distinct key is cut down to the sets of parts
+    that other keys have (at most ``2 ** len(key_cols)``, in practice a few
+    patterns of gaps), and equal cuts meet in an aggregate.  So a key that
+    thousands of others extend costs one partial row per task.
+    """
+    spark = payments.sparkSession
+    types = {f.name: f.dataType for f in payments.schema.fields}
+    parts, fills = [], []
+    for c in key_cols:
+        if isinstance(types[c], StringType):
+            text = F.trim(F.translate(F.col(c), ascii_uppercase, ascii_lowercase))
+            parts.append(F.when(~text.isin("", unknown), text))
+            fills.append(unknown)
+        else:
+            value = nan_to_null(F.col(c)) if isinstance(types[c], (DoubleType, FloatType)) else F.col(c)
+            parts.append(F.when(value != -1, render_key_part(value, types[c])))
+            fills.append("-1" if isinstance(types[c], IntegralType) else "-1.0")
+    has = sum((F.when(p.isNotNull(), 1 << i).otherwise(0) for i, p in enumerate(parts)), F.lit(0))
+    rows = payments.select(id_col, F.array(*[F.coalesce(p, F.lit(f)) for p, f in zip(parts, fills)]).alias("_key"),
+                           has.alias("_has")).dropDuplicates([id_col])
+    checkpoint_dir(spark)
+    keys = rows.select("_key", "_has").distinct().checkpoint()
+    patterns = keys.agg(F.collect_set("_has").alias("_sets"))
+
+    def cuts(of: DataFrame) -> DataFrame:
+        """``_cut, _key``: every key under each smaller set of its parts that some key has."""
+        smaller = of.withColumn("_sets", patterns.scalar()).withColumn("_set", F.explode(F.filter(
+            "_sets", lambda s: (s.bitwiseAND(F.col("_has")) == s) & (s != F.col("_has")))))
+        return smaller.select(F.array(*[
+            F.when(F.col("_set").bitwiseAND(F.lit(1 << i)) != 0, F.col("_key")[i]).otherwise(F.lit(f))
+            for i, f in enumerate(fills)]).alias("_cut"), "_key")
+
+    fullest = keys.join(cuts(keys).select(F.col("_cut").alias("_key")).distinct(), "_key", "left_anti")
+    only = cuts(fullest).groupBy("_cut").agg(F.min("_key").alias("_full"), F.max("_key").alias("_other")).where(
+        "_full = _other").select(F.col("_cut").alias("_key"), "_full")
+    return rows.join(only, "_key", "left").select(id_col, F.concat_ws(sep, F.coalesce("_full", "_key")).alias(name))
+
+
 def client_split_overlap(prepared: DataFrame) -> DataFrame:
     """How many clients occur in each combination of splits."""
     flags = prepared.groupBy(C.CLIENT).agg(

@@ -136,6 +136,36 @@ FROM g GROUP BY ClientID HAVING count(*) >= 2
 """
 
 
+def link_scattered_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment's pseudo client key, and the key that rejoins clients scattered by gaps and spelling."""
+    payments = tables.transactions(spark, data_dir)
+    keyed = P.add_client_key(P.fill_key_parts(payments)).select(C.TRANSACTION_ID, C.CLIENT).dropDuplicates([C.TRANSACTION_ID])
+    return keyed.join(P.link_scattered_clients(payments), C.TRANSACTION_ID)
+
+
+_TEXT_PARTS = ["card4", "card6", "P_emaildomain"]
+_TEXT = "trim(translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')"
+_KNOWN_PARTS = ", ".join(f"nullif(nullif({_TEXT.format(c=c)}, ''), '{C.UNKNOWN}') AS {c}" if c in _TEXT_PARTS
+                         else f"nullif({c}, -1) AS {c}" for c in C.KEY_PARTS)
+
+LINK_SCATTERED_CLIENTS_SQL = f"""
+WITH tx AS ({TX_CLEAN}),
+p AS (SELECT DISTINCT TransactionID, {", ".join(C.KEY_PARTS)} FROM tx),
+own AS (SELECT TransactionID, {CLIENT_KEY} AS ClientID FROM (SELECT TransactionID, {FILLED_PARTS} FROM p)),
+known AS (SELECT TransactionID, {_KNOWN_PARTS} FROM p),
+k AS (SELECT *, row_number() OVER () AS id, {CLIENT_KEY} AS text
+      FROM (SELECT *, {FILLED_PARTS} FROM (SELECT DISTINCT {", ".join(C.KEY_PARTS)} FROM known))),
+extends AS (SELECT a.id AS small, b.id AS big FROM k a JOIN k b
+            ON a.id <> b.id AND {" AND ".join(f"(a.{c} IS NULL OR a.{c} = b.{c})" for c in C.KEY_PARTS)}),
+fullest AS (SELECT id, text FROM k WHERE id NOT IN (SELECT small FROM extends)),
+only_one AS (SELECT small, min(text) AS text FROM extends JOIN fullest ON big = fullest.id GROUP BY small HAVING count(*) = 1)
+SELECT own.TransactionID, own.ClientID, coalesce(only_one.text, k.text) AS linked_id
+FROM own JOIN known ON own.TransactionID = known.TransactionID
+JOIN k ON {" AND ".join(f"known.{c} IS NOT DISTINCT FROM k.{c}" for c in C.KEY_PARTS)}
+LEFT JOIN only_one ON k.id = only_one.small
+"""
+
+
 def time_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The val and test cutoffs at 70% and 85% of the time span."""
     return P.time_cutoffs(tables.transactions(spark, data_dir))

@@ -160,3 +160,36 @@ def test_key_collisions_find_a_separator_inside_a_part(spark):
     keyed = P.add_client_key(P.fill_key_parts(spark.createDataFrame(rows, schema)))
     got = [tuple(r) for r in P.key_collisions(keyed).collect()]
     assert got == [("10-1.0-2.0-visa-3.0-credit--1.0-87.0-a.example", 2, 3)]
+
+
+def test_scattered_clients_meet_their_only_full_key(spark):
+    schema = ("TransactionID long, card1 long, card2 double, card3 double, card4 string, card5 double, "
+              "card6 string, addr1 double, addr2 double, P_emaildomain string")
+    # Invented payments: one client spelled in two ways and with gaps, and a card that two clients may own.
+    rows = [
+        (1, 10, 1.0, 2.0, "visa", 3.0, "credit", 5.0, 87.0, "a.example"),
+        (2, 10, 1.0, 2.0, " VISA ", 3.0, "Credit", 5.0, 87.0, "A.example"),
+        (3, 10, None, 2.0, "visa", 3.0, "", 5.0, 87.0, "a.example"),
+        (4, 10, float("nan"), -1.0, "Unknown", None, None, None, None, None),
+        (5, 11, 1.0, 2.0, "visa", 3.0, "debit", 5.0, 87.0, "b.example"),
+        (6, 11, 1.0, 2.0, "visa", 3.0, "debit", 5.0, 87.0, "c.example"),
+        (7, 11, 1.0, 2.0, "visa", 3.0, "debit", 5.0, 87.0, None),
+        (8, None, None, None, None, None, None, None, None, None),
+        (8, None, None, None, None, None, None, None, None, None),
+    ]
+    got = {r[0]: r[1] for r in P.link_scattered_clients(spark.createDataFrame(rows, schema)).collect()}
+    full = "10-1.0-2.0-visa-3.0-credit-5.0-87.0-a.example"
+    assert [got[i] for i in (1, 2, 3, 4)] == [full] * 4
+    assert got[7] == "11-1.0-2.0-visa-3.0-debit-5.0-87.0-unknown"
+    assert got[8] == "-1--1.0--1.0-unknown--1.0-unknown--1.0--1.0-unknown" and len(got) == 8
+    assert P.link_scattered_clients(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_tuned_thresholds(spark):
+    rows = [("m", "val", 0.3, 1), ("m", "val", 0.3, 0), ("m", "val", 0.2, 1), ("m", "val", 0.1, 0), ("m", "test", 0.2, 1),
+            ("m", "test", 0.9, 0), ("m", "test", 0.1, 1), ("m", "test", 0.1, 0), ("only val", "val", 0.4, 1), ("no fraud", "val", 0.4, 0),
+            ("no fraud", "test", 0.4, 1)]
+    scored = spark.createDataFrame(rows, "model string, split string, score double, isFraud int")
+    got = {r["model"]: tuple(r)[1:] for r in M.tuned_threshold_metrics(scored, scored.select("model").distinct()).collect()}
+    assert got == {"m": (0.2, 0.8, 1, 1, 1, 1, 0.5, 0.5, 0.5), "only val": (0.4, 1.0, 0, 0, 0, 0, None, None, None),
+                   "no fraud": (None,) * 9}
