@@ -18,6 +18,8 @@ from payhist.operators.ordering import grouped_prefix_sums, row_numbers
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Words of the mixture for each word of the input, and the most that a source is repeated.
 MIX_SHARE, MOST_EPOCHS = 1.5, 2
+#: Stands for weights that are missing or not above it.
+LEAST_WEIGHT = 1e-9
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,7 +53,7 @@ def source_targets(sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, weight_col: str | None = None) -> DataFrame:
     """For each document: its id, ``size``, ``source_size, target``, and the words ``taken`` by the mixture.
 
     Sizes are words.  Complete epochs of a source come first; of the rest, whole
@@ -59,13 +61,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``taken`` is a multiple of ``size``.  Null texts and texts without words have
     size 0.  Null is a source of its own.  The same input and seed give the same
     mixture.  Ids must be unique and not null.
+
+    ``weight_col`` holds each document's quality, such as a classifier's score: of
+    two documents of a source, one with twice the weight is twice as likely to be
+    drawn next.  Missing, negative and zero weights are drawn last.  Without it, texts
+    with few symbols for each word weigh more.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
-                        F.col(text_col).alias("text"))
+                        F.col(text_col).alias("text"), F.col(weight_col).cast("double").alias("weight") if weight_col
+                        else quality_weight(F.col(text_col), size).alias("weight"))
+    weight = F.greatest(F.lit(LEAST_WEIGHT), F.nanvl("weight", F.lit(LEAST_WEIGHT)))
     draw = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    keyed = written(sized.select("id", "source", "size", (-F.log(draw) / quality_weight(F.col("text"), F.col("size")))
-                                 .alias("key")), "mixture-keys")
+    keyed = written(sized.select("id", "source", "size", (-F.log(draw) / weight).alias("key")), "mixture-keys")
     targets = narrow(written(source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
                      .withColumnRenamed("source", "_source"))
     # Running sums within a source, cut over tasks however large the source is.

@@ -237,6 +237,15 @@ def test_mixture_meets_its_targets(spark):
         assert sum(r["taken"] for i, r in found.items() if source[i] == s) == pytest.approx(target[s], abs=7)
 
 
+def test_mixture_draws_documents_by_the_given_weights(spark):
+    """One source is taken once and a half: what has weight comes again first, missing and zero weights last."""
+    texts = [(i, "four words of text", "a", (1.0, None, 0.5, 0.0, 2.0, float("nan"))[i % 6]) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, score double")
+    found = rows(source_mixture.mix_sources(docs, weight_col="score"))
+    assert {i for i, r in found.items() if r["taken"] == 8} == {i for i in range(600) if i % 2 == 0}
+    assert all(r["taken"] in (4, 8) for r in found.values())
+
+
 def test_language_by_centroids(spark):
     """Two made-up languages with letters of their own; digits alone have no language."""
     rng = random.Random(3)
