@@ -166,12 +166,15 @@ def repeated_units(docs: DataFrame) -> DataFrame:
             .select(F.xxhash64("band", "value").alias("key"), F.col("hash").alias("node")))
     near = similar_components(colliding(keys), lambda nodes: _paragraph_items(docs, units, nodes), PERCENT)
     near = near.select(F.col("node").alias("hash"), "component")
-    classes = units.groupBy("hash").agg(F.min("node").alias("first"), F.max("node").alias("final"))
-    near_classes = units.join(near, "hash").groupBy("component").agg(F.min("node").alias("first"),
-                                                                     F.max("node").alias("final"))
-    known = classes.join(near, "hash", "left_anti").select("hash", "first", "final").union(
-        near.join(near_classes, "component").select("hash", "first", "final")).where("first < final")
-    found = units.select("node", "place", "end", "hash").join(known, "hash").where("node > first")
+    # First and last document of each hash that repeats or has near copies.
+    classes = written_alone(lambda: units.groupBy("hash").agg(F.min("node").alias("first"), F.max("node").alias("final")).join(
+        near, "hash", "left").where("first < final OR component IS NOT NULL"), "classes")
+    alike = classes.where("component IS NOT NULL")
+    spans = alike.groupBy("component").agg(F.min("first").alias("first"), F.max("final").alias("final")).where("first < final")
+    known = classes.where("component IS NULL").select("hash", "first").union(
+        alike.select("hash", "component").join(spans, "component").select("hash", "first"))
+    # These grow with the corpus, so they are never broadcast.
+    found = units.select("node", "place", "end", "hash").join(known.hint("merge"), "hash").where("node > first")
     return found.groupBy("node").agg(F.collect_list(F.struct("place", "end")).alias("repeats"))
 
 

@@ -37,7 +37,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
     """Write what ``build`` returns, then delete the intermediate tables that it wrote on the way.
 
-    Nothing that outlives the call may read those tables.
+    Nothing that outlives the call may read those tables.  Shuffle files of the
+    finished steps go too: Spark deletes them once its driver has collected the
+    plans that used them, which a driver with free memory does late.
     """
     _made.append([])
     try:
@@ -48,6 +50,7 @@ def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
     for path in passing:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    spark._jvm.System.gc()
     for around in _made[-1:]:
         around.append(last)
     return found
