@@ -199,19 +199,21 @@ def link_scattered_clients(payments: DataFrame, key_cols: Sequence[str] = C.KEY_
     """
     spark = payments.sparkSession
     types = {f.name: f.dataType for f in payments.schema.fields}
-    parts, fills = [], []
+    known, parts, fills = [], [], []
     for c in key_cols:
         if isinstance(types[c], StringType):
             text = F.trim(F.translate(F.col(c), ascii_uppercase, ascii_lowercase))
-            parts.append(F.when(~text.isin("", unknown), text))
+            known.append(~text.isin("", unknown))
+            parts.append(text)
             fills.append(unknown)
         else:
             value = nan_to_null(F.col(c)) if isinstance(types[c], (DoubleType, FloatType)) else F.col(c)
-            parts.append(F.when(value != -1, render_key_part(value, types[c])))
+            known.append(value != -1)
+            parts.append(render_key_part(F.col(c), types[c]))
             fills.append("-1" if isinstance(types[c], IntegralType) else "-1.0")
-    has = sum((F.when(p.isNotNull(), 1 << i).otherwise(0) for i, p in enumerate(parts)), F.lit(0))
-    rows = payments.select(id_col, F.array(*[F.coalesce(p, F.lit(f)) for p, f in zip(parts, fills)]).alias("_key"),
-                           has.alias("_has")).dropDuplicates([id_col])
+    key = F.array(*[F.when(k, p).otherwise(f) for k, p, f in zip(known, parts, fills)])
+    has = sum((F.when(k, 1 << i).otherwise(0) for i, k in enumerate(known)), F.lit(0))
+    rows = payments.dropDuplicates([id_col]).select(id_col, key.alias("_key"), has.alias("_has"))
     checkpoint_dir(spark)
     keys = rows.select("_key", "_has").distinct().checkpoint()
     patterns = keys.agg(F.collect_set("_has").alias("_sets"))
