@@ -12,6 +12,7 @@ from payhist.operators import features as Fe
 from payhist.operators import metrics as M
 from payhist.operators import prepare as P
 from payhist.operators import sequences as S
+from payhist.plans.preparation import link_scattered_clients
 
 # Eight invented payments of three clients; times put the cutoffs at 63 - epsilon and 76.5.
 ROWS = [
@@ -185,6 +186,11 @@ def test_scattered_clients_meet_their_only_full_key(spark):
     assert P.link_scattered_clients(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_linking_scattered_clients_broadcasts_no_keys(spark, sf_small):
+    plan = link_scattered_clients(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_tuned_thresholds(spark):
     rows = [("m", "val", 0.3, 1), ("m", "val", 0.3, 0), ("m", "val", 0.2, 1), ("m", "val", 0.1, 0), ("m", "test", 0.2, 1),
             ("m", "test", 0.9, 0), ("m", "test", 0.1, 1), ("m", "test", 0.1, 0), ("only val", "val", 0.4, 1), ("no fraud", "val", 0.4, 0),
