@@ -66,6 +66,22 @@ def test_gradients_match_finite_differences():
     assert _max_rel_error(lambda Q: T.grads(x, [0, 1, 1, 0, 1], Q)[0], Pt, list(Pt), gt, rng) < 1e-5
 
 
+def test_training_computes_real_events_only():
+    rng = np.random.default_rng(7)
+    P = N.init_params(SMALL, 3)
+    x_num, x_cat, ev, sl = _batch(rng, SMALL)
+    rows, cache = N.encode_real_events(ev, sl, P, SMALL)
+    assert len(rows) == sl.sum() and all(len(layer[2]) == sl.sum() for layer in cache[2])
+    # Clients trained together give the sums of those trained alone.
+    label = np.array([1, 0, 1])
+    loss, _, g = N.finetune_grads(x_num, x_cat, ev, sl, label, P, SMALL)
+    alone = [N.finetune_grads(x_num[i:i + 1], x_cat[i:i + 1], ev[i:i + 1, :sl[i]], sl[i:i + 1], label[i:i + 1], P, SMALL)
+             for i in range(3)]
+    assert loss == pytest.approx(sum(a[0] for a in alone))
+    for name in g:
+        assert np.allclose(g[name], sum(a[2][name] for a in alone)), name
+
+
 def test_padding_does_not_change_embeddings():
     rng = np.random.default_rng(5)
     P = N.init_params(SMALL, 2)
