@@ -130,3 +130,33 @@ def test_epoch_averaged_pretraining_with_one_task_is_synchronous_adam(spark, sf_
         assert np.allclose(avg[name], step[name], rtol=1e-6, atol=1e-9), name
         if name.startswith(("profile.", "fusion.", "classifier.")):
             assert np.array_equal(avg[name], start[name]), name
+
+
+def test_synchronous_steps_share_jobs(spark, sf_small, samples_base, monkeypatch):
+    start = Np._stored_params(spark, sf_small)
+    sc = spark.sparkContext
+
+    def run(group):
+        sc.setJobGroup(group, group)
+        try:
+            params, history = Np.finetune(spark, samples_base, start, tempfile.mkdtemp(prefix="payhist-finetune-"), epochs=2,
+                                          batch_size=2, sync="step")
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        return params, history, len(sc.statusTracker().getJobIdsForGroup(group))
+
+    params, history, jobs = run("many-steps-a-job")
+    assert jobs < len(history)
+    # Weights and optimizer are handed on from job to job.
+    monkeypatch.setattr(Net, "SERIAL_STEPS", 20)
+    handed, same, _ = run("few-steps-a-job")
+    assert [h[:2] for h in same] == [h[:2] for h in history]
+    for name in start:
+        assert np.allclose(handed[name], params[name], rtol=1e-6, atol=1e-9), name
+
+
+def test_weights_are_averaged_by_items(spark):
+    rows = [("a", [1.0, 2.0], 1), ("a", [4.0, 8.0], 2), ("b", [5.0], 3)]
+    trained = spark.createDataFrame(rows, "tensor string, values array<double>, weight long").repartition(3)
+    got = {r["tensor"]: (r["values"], r["weight"]) for r in Net.average_weights(trained).collect()}
+    assert got == {"a": ([3.0, 6.0], 3), "b": ([5.0], 3)}
