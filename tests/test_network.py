@@ -82,6 +82,19 @@ def test_training_computes_real_events_only():
         assert np.allclose(g[name], sum(a[2][name] for a in alone)), name
 
 
+def test_reconstruction_attends_to_real_events_only(monkeypatch):
+    rng = np.random.default_rng(9)
+    P = N.init_params(SMALL, 4)
+    _, _, ev, _ = _batch(rng, SMALL)
+    seen, softmax = [], N._softmax
+    monkeypatch.setattr(N, "_softmax", lambda s: seen.append(s.shape[-2:]) or softmax(s))
+    sl = np.array([2, 3, 1])
+    together = N.reconstruct(ev, sl, P, SMALL)
+    assert together.shape == ev.shape and set(seen) == {(6, 3)}
+    for i in range(3):
+        assert np.allclose(N.reconstruct(ev[i:i + 1], sl[i:i + 1], P, SMALL)[0], together[i])
+
+
 def test_padding_does_not_change_embeddings():
     rng = np.random.default_rng(5)
     P = N.init_params(SMALL, 2)
