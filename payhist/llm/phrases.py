@@ -9,12 +9,13 @@ counted.  The counts of all parts of the text are summed by Spark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,12 @@ LEAST, LONGEST, REPORTED = 100, 5, 2000
 VOCABULARY_PART, TRIE_PART = 8_000_000, 2_000_000
 #: Text positions that are counted together.
 POSITIONS = 4_000_000
+#: Places up to which phrases are counted without a pass over buckets, and the most buckets, as a power of 2: 32 MB of bits.
+FEW, MOST_BITS = 1_000_000, 28
 UNKNOWN = "und"
 _BREAKS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _DIGIT_BITS = 6
+_SLICE_BITS = 16
 _BASE = 0x9E3779B97F4A7C15
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(_BREAKS, dtype=np.uint8))
 _IS_GAP = _IS_BREAK | np.isin(np.arange(256), np.frombuffer(_BLANKS, dtype=np.uint8))
@@ -140,7 +144,7 @@ def build_trie(phrases: np.ndarray, largest: int) -> PhraseTrie:
 
 
 def longer_phrases(codes: np.ndarray, trie: PhraseTrie, k: int, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The phrases of ``k`` words in ``codes`` whose first and last ``k - 1`` words are in the trie, and their counts.
+    """Where in ``codes`` phrases of ``k`` words begin whose first and last ``k - 1`` words are in the trie, and a number for each phrase.
 
     With several parts a trie holds the phrases whose first word falls into its
     part; where the rest of a phrase falls into another, its last word must do.
@@ -156,8 +160,55 @@ def longer_phrases(codes: np.ndarray, trie: PhraseTrie, k: int, part: int = 0, p
     rest = accepted[at + 1] | (codes[at + 1] % parts != part)
     kept = rest & (codes[at + k - 1] > 0)
     at, states = at[kept], states[kept]
-    _, first, counts = np.unique(states.astype(np.int64) << 32 | codes[at + k - 1], return_index=True, return_counts=True)
-    return codes[at[first][:, None] + np.arange(k)], counts
+    return at, states.astype(np.int64) << 32 | codes[at + k - 1]
+
+
+def _bucket(phrases: np.ndarray, bits: int) -> np.ndarray:
+    return (mix(phrases.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The codes of many documents at once, with 0 between them."""
+    held, size = [], 0
+    for batch in batches:
+        for codes in batch.column(0).to_pylist():
+            held.append(codes)
+            size += len(codes) // 4 + 1
+            if size >= POSITIONS:
+                yield np.frombuffer(b"\0\0\0\0".join(held), dtype=np.int32)
+                held, size = [], 0
+    if held:
+        yield np.frombuffer(b"\0\0\0\0".join(held), dtype=np.int32)
+
+
+def _full_buckets(coded: DataFrame, find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], bits: int, least: int) -> np.ndarray:
+    """A bit for each of ``2 ** bits`` buckets of phrases: whether its phrases occur ``least`` times in all.
+
+    A phrase in any other bucket is too rare, whatever the rest of the text holds.
+    """
+    width, kind = 2**_SLICE_BITS, np.min_scalar_type(least)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _joined(batches):
+            buckets, n = np.unique(_bucket(find(codes)[1], bits), return_counts=True)
+            places, n = (buckets % width).astype(np.uint16), np.minimum(n, least).astype(kind)
+            bounds = np.searchsorted(buckets, np.arange(0, 2**bits + 1, width))
+            some = np.flatnonzero(np.diff(bounds))
+            cuts = [slice(bounds[i], bounds[i + 1]) for i in some]
+            yield pa.record_batch([pa.array(some, pa.int32()), pa.array([places[c].tobytes() for c in cuts], pa.binary()),
+                                   pa.array([n[c].tobytes() for c in cuts], pa.binary())], ["slice", "places", "n"])
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(width, dtype=np.int64)
+        for places, n in zip(frame["places"], frame["n"]):
+            total[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(n, dtype=kind)
+        return pd.DataFrame({"slice": frame["slice"].iloc[:1], "full": [np.packbits(total >= least).tobytes()]})
+
+    tallies = coded.mapInArrow(tally, "slice int, places binary, n binary")
+    full = np.zeros((2**bits // width, width // 8), dtype=np.uint8)
+    for row in tallies.groupBy("slice").applyInPandas(add, "slice int, full binary").toLocalIterator():
+        full[row["slice"]] = np.frombuffer(row["full"], dtype=np.uint8)
+    return full.ravel()
 
 
 def _word_columns(k: int) -> list[str]:
@@ -195,30 +246,38 @@ def _coded(docs: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
 
 
 def _extended(coded: DataFrame, phrases: DataFrame, k: int, largest: int, least: int) -> DataFrame:
-    """The frequent phrases of ``k`` words as ``w0..., a``, from those with one word less."""
+    """The frequent phrases of ``k`` words as ``w0..., a``, from those with one word less.
+
+    Most sequences of three or more words with frequent parts are rare themselves.
+    So a first pass counts them by bucket, and only those in a bucket that is full
+    are then counted one by one.
+    """
     spark = coded.sparkSession
-    parts = 1 + phrases.count() // TRIE_PART
+    size, places = phrases.agg(F.count(F.lit(1)), F.sum("a")).first()
+    parts = 1 + size // TRIE_PART
     columns = _word_columns(k)
+    # Eight times the buckets that could be full.
+    bits = min(max(int(8 * places // (parts * least)).bit_length(), _SLICE_BITS), MOST_BITS)
     found = None
     for part in range(parts):
         known = phrases.where(F.col("w0") % parts == part).select(*_word_columns(k - 1)).toPandas().to_numpy(dtype=np.int64)
-        shared = spark.sparkContext.broadcast(build_trie(known, largest))
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared, part=part) -> Iterator[pa.RecordBatch]:
-            def counted(held: list[bytes]) -> pa.RecordBatch:
-                words, n = longer_phrases(np.frombuffer(b"\0\0\0\0".join(held), dtype=np.int32), shared.value, k, part, parts)
-                return pa.record_batch([*(pa.array(w) for w in words.T), pa.array(n.astype(np.int64))], [*columns, "a"])
-
-            held, size = [], 0
-            for batch in batches:
-                for codes in batch.column(0).to_pylist():
-                    held.append(codes)
-                    size += len(codes) // 4 + 1
-                    if size >= POSITIONS:
-                        yield counted(held)
-                        held, size = [], 0
-            if held:
-                yield counted(held)
+        trie = spark.sparkContext.broadcast(build_trie(known, largest))
+
+        def find(codes: np.ndarray, trie=trie, part=part) -> tuple[np.ndarray, np.ndarray]:
+            return longer_phrases(codes, trie.value, k, part, parts)
+
+        full = spark.sparkContext.broadcast(_full_buckets(coded, find, bits, least) if k > 2 and places > FEW else None)
+
+        def count(batches: Iterator[pa.RecordBatch], find=find, full=full) -> Iterator[pa.RecordBatch]:
+            for codes in _joined(batches):
+                at, phrase = find(codes)
+                if full.value is not None:
+                    bucket = _bucket(phrase, bits)
+                    kept = (full.value[bucket >> 3] >> (7 - (bucket & 7)) & 1).astype(bool)
+                    at, phrase = at[kept], phrase[kept]
+                _, first, n = np.unique(phrase, return_index=True, return_counts=True)
+                words = codes[at[first][:, None] + np.arange(k)]
+                yield pa.record_batch([*(pa.array(w) for w in words.T), pa.array(n.astype(np.int64))], [*columns, "a"])
 
         rows = coded.mapInArrow(count, ", ".join(f"{c} int" for c in columns) + ", a long")
         found = rows if found is None else found.unionByName(rows)

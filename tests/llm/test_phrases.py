@@ -60,9 +60,26 @@ def test_several_passes_give_the_same(texts, monkeypatch):
     monkeypatch.setattr(phrases, "TRIE_PART", 40)
     monkeypatch.setattr(phrases, "VOCABULARY_PART", 20)
     monkeypatch.setattr(phrases, "POSITIONS", 100)
+    monkeypatch.setattr(phrases, "FEW", 2000)
     assert sorted(map(tuple, phrases.mine_phrases(texts, least=20).collect())) == brute_force(20, 2000)
 
 
+def test_rare_phrases_are_left_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FEW", 0)
+    # Made-up codes: 12 frequent words in random order, and one phrase that is frequent.
+    rng = np.random.default_rng(2)
+    codes = [np.append(rng.integers(1, 13, 200), [7, 8, 9]).astype(np.int32) for _ in range(50)]
+    coded = spark.createDataFrame([(bytearray(c.tobytes()),) for c in codes], "codes binary").repartition(5)
+    triples = Counter(p for c in codes for p in zip(c.tolist(), c[1:].tolist(), c[2:].tolist()))
+    pairs = Counter(p for c in codes for p in zip(c.tolist(), c[1:].tolist()))
+    known = spark.createDataFrame([(*p, a) for p, a in pairs.items()], "w0 int, w1 int, a long")
+    found = phrases._extended(coded, known, 3, 12, 30)
+    assert {(r["w0"], r["w1"], r["w2"]): r["a"] for r in found.collect()} == {p: a for p, a in triples.items() if a >= 30}
+    trie = phrases.build_trie(np.array(list(pairs)), 12)
+    full = phrases._full_buckets(coded, lambda c: phrases.longer_phrases(c, trie, 3), 16, 30)
+    assert np.unpackbits(full).sum() < len(triples) / 100
+
+
 def test_no_texts(texts):
     assert phrases.mine_phrases(texts.limit(0)).count() == 0
     assert phrases.mine_phrases(texts, least=10**6).count() == 0
