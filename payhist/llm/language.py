@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payhist.llm.sampling import fold, labelled_sample
-from payhist.llm.tables import narrow, others, written
+from payhist.llm.tables import narrow, others, text_parts, written
 from payhist.llm.words import chunks
 from payhist.session import ship_package
 
@@ -207,9 +208,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.predict(texts.tolist())
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = text_parts([pa.record_batch([texts], ["text"])])
+        found = pd.concat([shared.value.predict(part.column("text").to_pylist()) for part in parts])
+        return pa.StructArray.from_arrays(
+            [pa.array(found[name], kind, from_pandas=True) for name, kind in
+             (("lang_pred", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_()))], ["lang_pred", "score", "accepted"])
 
     return docs.withColumn("_found", predict(text_col)).select(
         *others(docs, "lang_pred", "score", "accepted"), "_found.*")

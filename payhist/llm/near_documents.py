@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payhist.llm.similar import colliding, similar_components
-from payhist.llm.tables import narrow, written
+from payhist.llm.tables import map_texts, narrow, written
 from payhist.llm.words import hash_words, mix, shingle_sets, shingles
 from payhist.session import ship_package
 
@@ -70,7 +70,7 @@ def sketch_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 yield pd.DataFrame({"node": ids[w.first:w.first + len(sets)], "n_shingles": sizes,
                                     "set_hash": pd.array(hashes, dtype="Int64"), "half_keys": keys})
 
-    return docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).mapInPandas(run, T.StructType([
+    return map_texts(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), run, T.StructType([
         T.StructField("node", id_type), T.StructField("n_shingles", T.LongType()), T.StructField("set_hash", T.LongType()),
         T.StructField("half_keys", T.ArrayType(T.LongType()))]))
 
@@ -101,7 +101,7 @@ def shingle_items(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                                     "items": [s.view(np.int64) for s in shingle_sets(part["text"].tolist(), SHINGLE_WORDS)]})
 
     wanted = narrow(written(nodes, "candidates"))
-    return docs.join(wanted, "node", "left_semi").mapInPandas(run, T.StructType([
+    return map_texts(docs.join(wanted, "node", "left_semi"), run, T.StructType([
         T.StructField("node", docs.schema["node"].dataType), T.StructField("items", T.ArrayType(T.LongType()))]))
 
 

@@ -16,16 +16,14 @@ import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from payhist.llm.tables import others
+from payhist.llm.tables import others, text_parts
 from payhist.session import ship_package
 
 #: Characters of text whose new words are merged together, and words that a task remembers.
@@ -210,16 +208,6 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def _parts_of(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """The batches in parts of about ``CHUNK_CHARS`` bytes of text, so that a batch of long texts is never unpacked whole."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_CHARS)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
-            part = batch.slice(start, stop - start)
-            yield part, part.column(text_col).to_pylist()
-
-
 def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None = None, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``token_ids``, the token ids of the whole text; none for empty and null texts.
 
@@ -231,7 +219,8 @@ def encode_documents(docs: DataFrame, text_col: str = "text", path: str | None =
     kept = [f for f in docs.schema.fields if keep_text or f.name != text_col]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _parts_of(batches, text_col):
+        for part in text_parts(batches, text_col):
+            texts = part.column(text_col).to_pylist()
             ids = list(encoder(definition.value).encode(texts))
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = np.concatenate([np.empty(0, "<u4"), *ids]).view(np.int32)
@@ -255,7 +244,8 @@ def round_trip_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _parts_of(batches, text_col):
+        for part in text_parts(batches, text_col):
+            texts = part.column(text_col).to_pylist()
             bpe = encoder(definition.value)
             found = [(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
                      for ids in bpe.encode(texts)]

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from payhist.llm.near_documents import half_keys
 from payhist.llm.similar import colliding, similar_components
-from payhist.llm.tables import narrow, others, written, written_alone
+from payhist.llm.tables import map_texts, narrow, others, written, written_alone
 from payhist.llm.words import Words, hash_words, run_hashes, shingles
 from payhist.session import ship_package
 
@@ -116,7 +116,7 @@ def passage_units(docs: DataFrame, bands: int) -> DataFrame:
                         "bands": list(half_keys(values, out, bands, 2).view(np.int64)),
                         "hash": run_hashes(w.hashes, starts[heads], ends[tails], _SENTENCE).view(np.int64)})
 
-    return docs.mapInPandas(run, T.StructType([
+    return map_texts(docs, run, T.StructType([
         T.StructField("node", docs.schema["node"].dataType), T.StructField("place", T.IntegerType()),
         T.StructField("end", T.IntegerType()), T.StructField("bands", T.ArrayType(T.LongType())),
         T.StructField("hash", T.LongType())]))

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from payhist.session import work_path
 
 #: Rows of a few numbers each that a join may broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
+#: Bytes of text that a task unpacks at once.
+PART_BYTES = 1 << 22
 
 #: For each call of ``written_alone`` that runs, the folders that were written within.
 _made: list[list[str]] = []
@@ -59,3 +68,23 @@ def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
 def narrow(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written table of short rows for broadcast if it has at most ``rows`` rows; beyond that, Spark shuffles it."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``PART_BYTES`` of text, so that a batch of long texts is never unpacked whole."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: StructType) -> DataFrame:
+    """Like ``mapInPandas`` for tables with a ``text``, but ``run`` gets them in ``text_parts``."""
+    arrow = to_arrow_schema(schema)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in run(part.to_pandas() for part in text_parts(batches)):
+            yield pa.RecordBatch.from_pandas(frame, schema=arrow, preserve_index=False)
+
+    return docs.mapInArrow(parts, schema)

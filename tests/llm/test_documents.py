@@ -10,11 +10,15 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from payhist.llm import (language, near_documents, ordered_fingerprints, pair_index_bpe, repeated_passages, source_mixture,
+from payhist.llm import (language, near_documents, ordered_fingerprints, pair_index_bpe, repeated_passages, source_mixture, tables,
                          text_quality)
 from payhist.llm.boosted_trees import fit_trees
 from payhist.llm.tables import written, written_alone
@@ -132,6 +136,19 @@ def test_fingerprints(docs):
     assert found[170]["near_edited"] > found[170]["near_next"]
 
 
+def test_large_batches_are_unpacked_in_parts(spark):
+    texts = ["x" * 100_000] * 150 + [None]
+    batch = pa.record_batch([pa.array(range(151)), pa.array(texts)], ["id", "text"])
+    parts = list(tables.text_parts([batch]))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert max(p.num_rows for p in parts) <= tables.PART_BYTES // 100_000 + 1
+    # The table arrives as one batch, but no frame holds all of it.
+    rows = spark.range(150).select(F.repeat(F.lit("x"), 100_000).alias("text")).coalesce(1)
+    sizes = tables.map_texts(rows, lambda frames: (pd.DataFrame({"n": [len(f)]}) for f in frames),
+                             StructType([StructField("n", LongType())])).collect()
+    assert sum(r["n"] for r in sizes) == 150 and len(sizes) >= 3
+
+
 def test_intermediate_tables_are_deleted(spark):
     """What a step wrote on its way goes, other tables and the results of steps within stay until their reader is done."""
     kept = written(spark.range(3), "kept")
