@@ -49,3 +49,15 @@ def test_ties_take_consecutive_places(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), ("a", 0)], "g string, t int")
     pos = sorted(r["pos"] for r in row_numbers(df, ["g"], ["t"], "pos", num_partitions=2).collect())
     assert pos == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_peers_do_not_count_one_another(spark, skewed, parts):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        sums = grouped_prefix_sums(skewed, ["g"], ["t"], {"cs": F.col("v"), "n": 1}, parts, peers=True)
+        w = Window.partitionBy("g").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+        ref = skewed.select("id", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("a"), F.count("*").over(w).alias("b"))
+        assert sums.join(ref, "id").where("cs = a AND n = b").count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
