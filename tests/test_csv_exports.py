@@ -45,6 +45,17 @@ def test_fields_survive(spark, tmp_path, end, block):
     assert [tuple(r) for r in found] == [(i, a, float(x), b) for i, a, x, b in rows]
 
 
+def test_lines_are_not_shuffled_to_learn_where_quotes_are_open(spark, tmp_path):
+    write(tmp_path / "a.csv", made_up_rows(50))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_csv_export(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_gaps_and_types(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text('\ufeffTransactionID,DeviceInfo,TransactionAmt,isFraud\n1,,,0\n2,"",NaN,1\n\n3,x,1e3,', encoding="utf-8")
