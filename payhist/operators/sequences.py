@@ -189,6 +189,17 @@ def mask_events(samples: DataFrame, mask_prob: float = 0.15, seed: int = 42, epo
     return with_mask.select(C.CLIENT, masked.alias("masked"), "mask", F.col("events").alias("target"), "seq_len")
 
 
+def batch_count(clients: DataFrame, batch_size: int) -> DataFrame:
+    """One row, ``n_batches``: what the distinct clients fill with about ``batch_size`` in each, at least 1."""
+    n = clients.select(C.CLIENT).distinct().agg(F.count(F.lit(1)).alias("n"))
+    return n.select(F.greatest(F.ceil(F.col("n") / F.lit(float(batch_size))), F.lit(1)).cast("bigint").alias("n_batches"))
+
+
+def batch_of(client: Column, epoch: Column, n_batches: Column, seed: int) -> Column:
+    """A client's batch in an epoch: it follows from the client alone, so that no table of batches need be joined."""
+    return md5_u32(F.concat_ws("|", F.lit(str(seed)), epoch.cast("string"), client)) % n_batches
+
+
 def shuffled_batches(clients: DataFrame, batch_size: int = 32, seed: int = 42,
                      epochs: Sequence[int] = (0, 1)) -> DataFrame:
     """Batch of each client per epoch: MD5 of ``seed|epoch|client`` modulo ``ceil(n / batch_size)``.
@@ -196,12 +207,10 @@ def shuffled_batches(clients: DataFrame, batch_size: int = 32, seed: int = 42,
     Reproducible under retries and repartitioning, with no global sort; batch
     sizes are only about ``batch_size``.
     """
-    n = clients.select(C.CLIENT).distinct().agg(F.count(F.lit(1))).scalar()
-    n_batches = F.greatest(F.ceil(n / F.lit(float(batch_size))), F.lit(1)).cast("bigint")
     per_epoch = clients.select(C.CLIENT).distinct().withColumn(
         "epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
-    text = F.concat_ws("|", F.lit(str(seed)), F.col("epoch").cast("string"), F.col(C.CLIENT))
-    return per_epoch.select(C.CLIENT, F.col("epoch").cast("int"), (md5_u32(text) % n_batches).alias("batch"))
+    batch = batch_of(F.col(C.CLIENT), F.col("epoch"), batch_count(clients, batch_size).scalar(), seed)
+    return per_epoch.select(C.CLIENT, F.col("epoch").cast("int"), batch.alias("batch"))
 
 
 def masked_mean_pool(vectors: Column, seq_len: Column, dim: int) -> Column:

@@ -6,6 +6,8 @@ payment tables and the stored ``model_weights`` checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,9 +121,10 @@ def reconstruct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- training jobs --------------------------------------------------------------------------------
 
-def _batches(train: DataFrame, epoch: int, batch_size: int = BATCH_SIZE) -> DataFrame:
-    # A row for each client: joined by sort-merge, since Spark takes it for small enough to broadcast.
-    return S.shuffled_batches(train.select(C.CLIENT), batch_size, SEED, (epoch,)).select(C.CLIENT, "batch").hint("merge")
+def _batching(train: DataFrame, batch_size: int = BATCH_SIZE) -> Callable[[DataFrame, int], DataFrame]:
+    """Adds the ``batch`` of each client of ``train`` in a given epoch; the clients are counted once."""
+    n = F.lit(S.batch_count(train, batch_size).first()["n_batches"])
+    return lambda rows, epoch: rows.withColumn("batch", S.batch_of(F.col(C.CLIENT), F.lit(epoch), n, SEED))
 
 
 def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epochs: int = PRETRAIN_EPOCHS,
@@ -134,10 +137,10 @@ def pretrain(spark: SparkSession, samples_base: str, start: dict, work: str, epo
     another, which takes time in proportion to the clients on any cluster.
     """
     train = read_samples(spark, samples_base, "train", padded=False)
+    batched = _batching(train, batch_size)
 
     def epoch_table(e: int) -> DataFrame:
-        masked = S.mask_events(train, MASK_PROB, SEED, e)
-        return masked.join(_batches(train, e, batch_size), C.CLIENT)
+        return batched(S.mask_events(train, MASK_PROB, SEED, e), e)
 
     return Net.train(spark, epoch_table, dict(start), CONFIG, "pretrain", epochs, lr, work, sync=sync, tasks=tasks)
 
@@ -150,9 +153,10 @@ def finetune(spark: SparkSession, samples_base: str, start: dict, work: str, epo
     ``sync`` and ``tasks`` choose the training loop as for :func:`pretrain`.
     """
     train = ablate(read_samples(spark, samples_base, "train", padded=False), variant)
+    batched = _batching(train, batch_size)
 
     def epoch_table(e: int) -> DataFrame:
-        return train.join(_batches(train, e, batch_size), C.CLIENT)
+        return batched(train, e)
 
     return Net.train(spark, epoch_table, dict(start), cfg, "finetune", epochs, lr, work, sync=sync, tasks=tasks)
 
@@ -211,7 +215,8 @@ def finetune_fraud_classifier_averaged(spark: SparkSession, data_dir: str) -> Da
     samples_base = work_path(spark, "samples")
     write_samples(build_samples(spark, data_dir, padded=False), samples_base)
     start, _ = pretrain(spark, samples_base, _stored_params(spark, data_dir), work_path(spark, "pretrain"))
-    groups = Net.averaging_groups(_batches(read_samples(spark, samples_base, "train", padded=False), 0), least=2)
+    train = read_samples(spark, samples_base, "train", padded=False)
+    groups = Net.averaging_groups(_batching(train)(train, 0), least=2)
     rows = []
     for name, sync, tasks in (("batch", "step", None), ("epoch", "epoch", groups)):
         params, _ = finetune(spark, samples_base, start, work_path(spark, f"finetune-{name}"), sync=sync, tasks=tasks)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payhist.network import model as N
 from payhist.network import tabular as T
 from payhist.operators import network as Net
+from payhist.operators import sequences as S
 from payhist.plans import network as Np
 
 SMALL = N.NetworkConfig(n_num=3, cat_tables=((7, 2), (5, 3)), event_dim=4, width=8, layers=2, heads=2, ff_width=6,
@@ -183,3 +184,27 @@ def test_score_clients_auc_equals_brute_force(spark, sf_small):
         want = _auc([x["logit1"] - x["logit0"] for x in rows], [x["label"] for x in rows])
         assert r["n_clients"] == len(rows)
         assert (r["auc"] is None and want is None) or abs(r["auc"] - want) < 1e-12
+
+
+def test_pretraining_leaves_out_what_no_masked_event_needs():
+    rng = np.random.default_rng(5)
+    P = N.init_params(SMALL, 2)
+    _, _, ev, sl = _batch(rng, SMALL)
+    mask = np.zeros(ev.shape[:2], dtype=bool)
+    mask[0, 0] = True
+    loss, items, g = N.pretrain_grads(ev, ev + 1, mask, sl, P, SMALL)
+    alone = N.pretrain_grads(ev[:1], ev[:1] + 1, mask[:1], sl[:1], P, SMALL)
+    assert (loss, items) == (pytest.approx(alone[0]), 1) and all(np.allclose(g[n], alone[2][n]) for n in g)
+    # The last layer has a row for the masked event only, the others for all events attended to.
+    rows, cache = N.encode_real_events(ev, sl, P, SMALL, mask)
+    assert len(rows) == 1 and [len(layer[2]) for layer in cache[2]] == [sl.sum()] * (SMALL.layers - 1) + [1]
+    assert np.allclose(rows[0], N.encode_real_events(ev, sl, P, SMALL)[0][0])
+
+
+def test_batches_follow_from_the_clients_without_a_join(spark):
+    clients = spark.createDataFrame([(f"c{i}",) for i in range(100)], "ClientID string")
+    batched = Np._batching(clients, 8)(clients, 1)
+    joined = batched._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in joined and "Aggregate" not in joined
+    want = {r["ClientID"]: r["batch"] for r in S.shuffled_batches(clients, 8, Np.SEED, (1,)).collect()}
+    assert {r["ClientID"]: r["batch"] for r in batched.collect()} == want
