@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,18 @@ def test_network_passes_equal_direct_computation(spark, sf_small, samples_base):
         assert np.allclose(passes["sequence"][r["ClientID"]]["pooled"], pooled[0])
         assert np.allclose(passes["client"][r["ClientID"]]["embedding"], one["fused"][0])
         assert np.allclose(passes["reconstruct"][r["ClientID"]]["reconstruction"][:n], N.reconstruct(events, length, params, Np.CONFIG)[0, :n])
+
+
+def test_ablation_variants_are_tuned_at_the_same_time(spark, sf_small, monkeypatch):
+    together = threading.Barrier(4, timeout=60)
+
+    def finetune(spark, samples_base, start, work, variant):
+        together.wait()
+        return start, []
+
+    monkeypatch.setattr(Np, "finetune", finetune)
+    monkeypatch.setattr(Np, "pretrain", lambda spark, samples_base, start, work: (start, []))
+    rows = Np.ablation_study(spark, sf_small).collect()
+    assert [r["variant"] for r in rows] == ["full", "profile_only", "events_only", "no_pretraining"]
+    # Without any tuning the first and the last variant are the same model.
+    assert rows[0]["val_auc"] == rows[3]["val_auc"] and all(0 <= r["val_auc"] <= 1 for r in rows)
