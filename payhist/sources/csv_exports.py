@@ -77,12 +77,15 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.parquet(kept)
     blocks = lines.groupBy("file", "block").agg(F.count_if("odd").alias("odd"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opened = blocks.select("file", "block", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2 == 1).alias("opened"))
+    # Every later step needs it, so it is kept rather than counted again from the lines.
+    opened = blocks.select("file", "block", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2 == 1).alias("opened")).checkpoint()
     # One row for each block of the files, so it is sent to the lines, which are the whole text.
     lines = lines.join(F.broadcast(opened), ["file", "block"]).withColumn("inside", F.col("within") != F.col("opened"))
     first = (F.col("block") == 0) & (F.col("line") == 0)
     whole = lines.where(~F.col("inside") & ~F.col("odd")).select("value", first.alias("first"))
     parts = lines.where(F.col("inside") | F.col("odd")).select("file", "block", "line", "value", (~F.col("inside")).cast("int").alias("opens"))
+    # Mostly few lines; numbering reads them twice, which would read all lines twice.
+    parts = parts.checkpoint()
     numbered = grouped_prefix_sums(parts, ["file"], ["block", "line"], {"earlier": F.col("opens")}).withColumn(
         "record", F.col("earlier") + F.col("opens"))
     # A group holds the lines of one record.

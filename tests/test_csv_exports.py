@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import random
+import re
 
 import pytest
 
@@ -95,3 +96,36 @@ def test_preparation_from_csv_replaces_earlier_output(spark, tmp_path):
     assert {r["ClientID"] for r in rows} == {"7-1.0--1.0-visa--1.0-debit--1.0--1.0-a,b"}
     assert [r["DeviceInfo"] for r in rows] == [None] * 3 + ['x\n"y"'] + [None] * 7
     assert read_split(spark, str(tmp_path / "out")).count() == 11
+
+
+def test_payments_are_parsed_once(spark, tmp_path, monkeypatch):
+    header = ["isFraud", "TransactionID", "TransactionDT", "card1", "card2", "card3", "card4", "card5", "card6", "addr1", "addr2", "P_emaildomain",
+              "TransactionAmt"]
+    write(tmp_path / "payments.csv", [[0, i, 10 * i, *[""] * 9, 1.5] for i in range(5)], header)
+    write(tmp_path / "identity.csv", [(3, "x")], ["TransactionID", "DeviceInfo"])
+    plans, kept = [], preparation.write_prepared
+
+    def noted(rows, out_base):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return kept(rows, out_base)
+
+    monkeypatch.setattr(preparation, "write_prepared", noted)
+    found = preparation.prepare_splits_from_csv(spark, str(tmp_path / "payments.csv"), str(tmp_path / "identity.csv"))
+    assert found.count() == 5
+    # The join still parses the identity records, which nothing else reads.
+    assert set(re.findall(r"from_csv\(StructField\((\w+)", plans[0])) == {"TransactionID"}
+
+
+def test_preparation_keeps_odd_rows(spark, tmp_path):
+    header = ["TransactionID", "isFraud", "TransactionDT", "card1", "card2", "card3", "card4", "card5", "card6", "addr1", "addr2",
+              "P_emaildomain", "TransactionAmt"]
+    gaps = [""] * 9
+    # Made up: a payment and an identity record that come twice, a payment without id, one without time, and text over two lines.
+    payments = [[1, 0, 0, *gaps, 1], [1, 0, 0, *gaps, 1], ["", 1, 100, *gaps, "NaN"], [2, 0, "", *gaps, 2], [3, 0, 50, *gaps[1:], "a\nb", 3]]
+    write(tmp_path / "payments.csv", payments, header)
+    write(tmp_path / "identity.csv", [(1, "x"), (1, "x"), ("", "y"), (9, "z")], ["TransactionID", "DeviceInfo"])
+    rows = preparation.prepare_splits_from_csv(spark, str(tmp_path / "payments.csv"), str(tmp_path / "identity.csv")).collect()
+    unknown = "-1--1.0--1.0-unknown--1.0-unknown--1.0--1.0-"
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        [(1, f"{unknown}unknown", "train", 0, 1.0, "x")] * 4 + [(3, f"{unknown}a\nb", "train", 50, 3.0, None),
+                                                             (None, f"{unknown}unknown", "test", 100, None, None)], key=repr)
