client_velocity: send each payment once instead of joining payments with payments

Symptom: every payment was copied to the next day, joined with a table of days and joined with the payments again, so the query shuffled about ten times what it read.
Evidence: on 1,164,950 payments 476 MB were shuffled and 532 MB read in 10 exchanges, with 883 CPU seconds a GB; the payments were read and freed of copies more than once.
Fix: payments are cut by client and day into slices. Only a slice's first client has payments elsewhere, so one day of it is copied there, and the last time before the slice comes from one broadcast row for each slice.
Effect: at 1 GB of input CPU 1043 -> 907 s, shuffle 5.03 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 419 MB; at 6 GB of input CPU 3471 -> 3140 s, shuffle 30.59 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 487 MB; with hot keys, at 1 GB of input CPU 914 -> 1147 s, shuffle 5.02 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 419 MB.

@@ -27,6 +27,7 @@ from payhist.functions.expressions import md5_bucket, md5_u32, md5_uniform
 from payhist.operators.features import standardized, with_stats
 from payhist.operators.ordering import row_numbers
 from payhist.operators.prepare import latest_label
+from payhist.session import checkpoint_dir
 
 KEY = [C.SPLIT, C.CLIENT]
 
@@ -248,27 +249,36 @@ def client_velocity(payments: DataFrame, hour: int = 3600, day: int = 86_400) ->
     ``payments`` has one row for each payment: id, client, time and amount, a
     missing amount counting as 0.  Only strictly earlier seconds count.
 
-    Payments of one second are summed first, and histories are cut into days;
-    each day's task also gets the day before.  However many payments a client
-    has, a task sees at most two days' seconds of it at once.
+    Payments are cut into slices by client and day, so a client's history may reach over
+    several.  Only the first client of a slice has payments elsewhere that count: those of
+    the day before are copied to the slice, and of earlier ones it needs the last time.
+    Payments of one second are summed first, so a day has at most ``day`` rows to look back on.
     """
+    spark = payments.sparkSession
+    checkpoint_dir(spark)
     t = F.col(C.TIME)
-    amount = F.coalesce(F.col("TransactionAmt"), F.lit(0.0))
-    seconds = payments.groupBy(C.CLIENT, C.TIME).agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_amount")).withColumn(
-        "_day", F.floor(t / day))
-    # Before the day itself, the last payment on any earlier day: one row for each day with payments.
-    days = seconds.groupBy(C.CLIENT, "_day").agg(F.max(C.TIME).alias("_latest"))
-    days = days.select(C.CLIENT, "_day", F.lag("_latest").over(Window.partitionBy(C.CLIENT).orderBy("_day")).alias("_before"))
-    both = seconds.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "_day", F.when(F.col("_own"), F.col("_day")).otherwise(F.col("_day") + 1))
-    history = Window.partitionBy(C.CLIENT, "_day").orderBy(C.TIME)
+    rows = payments.where(F.col(C.CLIENT).isNotNull() & t.isNotNull()).select(
+        C.TRANSACTION_ID, C.CLIENT, C.TIME, F.coalesce(F.col("TransactionAmt"), F.lit(0.0)).alias("_amount"), F.floor(t / day).alias("_day"))
+    # Written once: range bounds are sampled, and the slices' first and last payments must be those of these very slices.
+    # Slices are smaller than later tasks, so that those of one large client spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(8 * tasks, C.CLIENT, "_day").withColumn("_slice", F.spark_partition_id()).checkpoint()
+    # One row for each slice.
+    slices = rows.groupBy("_slice").agg(F.min(F.struct(C.CLIENT, "_day")).alias("_first"), F.max(F.struct(C.CLIENT, C.TIME)).alias("_last"))
+    slices = slices.select("_slice", "_first", F.lag("_last").over(Window.orderBy("_slice")).alias("_before")).checkpoint()
+    starts = slices.select("_slice", F.col(f"_first.{C.CLIENT}").alias(C.CLIENT), (F.col("_first._day") - 1).alias("_day"))
+    day_before = rows.drop("_slice").join(F.broadcast(starts), [C.CLIENT, "_day"])
+    both = rows.withColumn("_own", F.lit(True)).unionByName(day_before.withColumn("_own", F.lit(False))).repartition(tasks, "_slice", C.CLIENT)
+    seconds = both.groupBy("_slice", C.CLIENT, C.TIME, "_own").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_amount").alias("_amount"), F.collect_list(F.struct(C.TRANSACTION_ID)).alias("_payments"))
+    history = Window.partitionBy("_slice", C.CLIENT).orderBy(C.TIME)
     sums = {}
     for name, length in (("hour", hour), ("day", day)):
         window = history.rangeBetween(-length, -1)
         sums |= {f"n_{name}": F.coalesce(F.sum("_n").over(window), F.lit(0)),
                  f"amount_{name}": F.coalesce(F.sum("_amount").over(window), F.lit(0.0))}
-    last = F.max(F.when(F.col("_own"), t)).over(history.rangeBetween(Window.unboundedPreceding, -1))
-    found = both.withColumns(sums | {"_last": last}).where("_own").join(days, [C.CLIENT, "_day"]).select(
-        C.CLIENT, C.TIME, *sums, (t - F.coalesce("_last", "_before")).alias("since_last"))
-    return payments.select(C.TRANSACTION_ID, C.CLIENT, C.TIME).join(found, [C.CLIENT, C.TIME]).select(
-        C.TRANSACTION_ID, *sums, "since_last")
+    latest = F.max(t).over(history.rangeBetween(Window.unboundedPreceding, -1))
+    found = seconds.withColumns(sums | {"_latest": latest}).where("_own").join(F.broadcast(slices.select("_slice", "_before")), "_slice")
+    elsewhere = F.when(F.col(f"_before.{C.CLIENT}") == F.col(C.CLIENT), F.col(f"_before.{C.TIME}"))
+    return found.select(F.explode("_payments").alias("_payment"), *sums, (t - F.coalesce("_latest", elsewhere)).alias("since_last")).select(
+        f"_payment.{C.TRANSACTION_ID}", *sums, "since_last")
